@@ -91,7 +91,9 @@ def _bracket_pass(data: DataFrame, targets: DataFrame, by: list[str], value: str
     v = F.col(value)
     below = F.col("_lo").isNotNull() & (v < F.col("_lo"))
     above = F.col("_hi").isNotNull() & (v > F.col("_hi"))
-    joined = (data.join(bounds, on=by, how="inner") if by else data.crossJoin(bounds))
+    if not by:
+        data, bounds, by = data.withColumn("_all", F.lit(0)), bounds.withColumn("_all", F.lit(0)), ["_all"]
+    joined = data.join(bounds, on=by, how="inner")
     keyed = joined.where(~above).select(
         *by, "target", "k",
         F.when(below, F.lit(-1)).otherwise(F.lit(0)).alias("_pos"),
