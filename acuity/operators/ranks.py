@@ -38,17 +38,18 @@ def select_ranks(df: DataFrame, by: Sequence[str], value: str,
     of target ranks; ranks outside ``[0, n)`` are skipped.  Rows are ordered by
     ``value`` then ``tiebreak``; NULL values must be filtered out by the caller.
     Each returned dict holds the group columns, ``target`` (index into the rank
-    array), ``rank``, ``n``, ``value`` and, when given, ``tiebreak``.
+    array), ``rank``, ``value`` and, when given, ``tiebreak``.
     """
     by = list(by)
     order_cols = [value] + ([tiebreak] if tiebreak else [])
     data = df.select(*by, *order_cols)
     probes = [i / grid for i in range(grid + 1)]
     stats = data.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(value, probes, accuracy).alias("q"))
-    targets = (stats.select(*by, "n", "q", F.posexplode(ranks(F.col("n"))).alias("target", "k"))
-               .where((F.col("k") >= 0) & (F.col("k") < F.col("n"))))
+        F.count(F.lit(1)).alias("_rk_n"),
+        F.percentile_approx(value, probes, accuracy).alias("_rk_q"))
+    targets = (stats.select(*by, "_rk_n", "_rk_q",
+                            F.posexplode(ranks(F.col("_rk_n"))).alias("_rk_t", "_rk_k"))
+               .where((F.col("_rk_k") >= 0) & (F.col("_rk_k") < F.col("_rk_n"))))
     targets = targets.cache()
     try:
         n_targets = targets.count()
@@ -63,10 +64,10 @@ def select_ranks(df: DataFrame, by: Sequence[str], value: str,
             if len(found) >= n_targets:
                 break
             done = {tuple(r[c] for c in by) + (r["target"],) for r in found}
-            missing = [r for r in pending.select(*by, "target").collect()
+            missing = [r for r in pending.select(*by, "_rk_t").collect()
                        if tuple(r) not in done]
-            keys = pending.sparkSession.createDataFrame(missing, pending.select(*by, "target").schema)
-            pending = targets.join(keys, on=[*by, "target"], how="inner")
+            keys = pending.sparkSession.createDataFrame(missing, pending.select(*by, "_rk_t").schema)
+            pending = targets.join(keys, on=[*by, "_rk_t"], how="inner")
             slack_factor *= 8.0
         return found
     finally:
@@ -76,16 +77,16 @@ def select_ranks(df: DataFrame, by: Sequence[str], value: str,
 def _bracket_pass(data: DataFrame, targets: DataFrame, by: list[str], value: str,
                   tiebreak: str | None, accuracy: int, grid: int, slack_factor: float,
                   unbounded: bool, n_targets: int) -> list[dict]:
-    n, k = F.col("n"), F.col("k")
+    n, k = F.col("_rk_n"), F.col("_rk_k")
     slack = F.ceil(n * F.lit(slack_factor / accuracy)) + F.lit(1)
     lo_idx = F.greatest(F.lit(0), F.floor((k - slack) * F.lit(grid) / n)).cast("int")
     hi_idx = F.least(F.lit(grid), F.ceil((k + 1 + slack) * F.lit(grid) / n)).cast("int")
     if unbounded:
         lo, hi = F.lit(None).cast("double"), F.lit(None).cast("double")
     else:
-        lo = F.when(lo_idx > 0, F.element_at("q", lo_idx + 1))
-        hi = F.when(hi_idx < grid, F.element_at("q", hi_idx + 1))
-    bounds = targets.select(*by, "target", "k", "n", lo.alias("_lo"), hi.alias("_hi"))
+        lo = F.when(lo_idx > 0, F.element_at("_rk_q", lo_idx + 1))
+        hi = F.when(hi_idx < grid, F.element_at("_rk_q", hi_idx + 1))
+    bounds = targets.select(*by, "_rk_t", "_rk_k", lo.alias("_lo"), hi.alias("_hi"))
     if n_targets <= BROADCAST_TARGET_LIMIT:
         bounds = F.broadcast(bounds)
     v = F.col(value)
@@ -95,18 +96,19 @@ def _bracket_pass(data: DataFrame, targets: DataFrame, by: list[str], value: str
         data, bounds, by = data.withColumn("_all", F.lit(0)), bounds.withColumn("_all", F.lit(0)), ["_all"]
     joined = data.join(bounds, on=by, how="inner")
     keyed = joined.where(~above).select(
-        *by, "target", "k",
+        *by, "_rk_t", "_rk_k",
         F.when(below, F.lit(-1)).otherwise(F.lit(0)).alias("_pos"),
         F.when(~below, v).alias("_v"),
         *([F.when(~below, F.col(tiebreak)).alias("_t")] if tiebreak else []))
     key_cols = ["_pos", "_v"] + (["_t"] if tiebreak else [])
-    counted = keyed.groupBy(*by, "target", "k", *key_cols).agg(F.count(F.lit(1)).alias("_c"))
-    w = (Window.partitionBy(*by, "target").orderBy(*key_cols)
+    counted = keyed.groupBy(*by, "_rk_t", "_rk_k", *key_cols).agg(F.count(F.lit(1)).alias("_c"))
+    w = (Window.partitionBy(*by, "_rk_t").orderBy(*key_cols)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     hits = (counted.withColumn("_cum", F.sum("_c").over(w))
-            .where((F.col("_pos") == 0) & (F.col("_cum") - F.col("_c") <= F.col("k"))
-                   & (F.col("k") < F.col("_cum"))))
-    out = hits.select(*by, "target", F.col("k").alias("rank"), F.col("_v").alias("value"),
+            .where((F.col("_pos") == 0) & (F.col("_cum") - F.col("_c") <= F.col("_rk_k"))
+                   & (F.col("_rk_k") < F.col("_cum"))))
+    out = hits.select(*by, F.col("_rk_t").alias("target"), F.col("_rk_k").alias("rank"),
+                      F.col("_v").alias("value"),
                       *([F.col("_t").alias("tiebreak")] if tiebreak else []))
     return [r.asDict() for r in out.collect()]
 

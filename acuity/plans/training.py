@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +29,8 @@ from acuity.plans.features import feature_table
 from acuity.plans.materialize import cached_output, has_output
 from acuity.sources.sinks import path_exists, read_json_document, write_json_document, write_table
 
-SEARCH_PARALLELISM = 4
+SEARCH_PARALLELISM = 8
+ROWS_PER_PARTITION = 50_000
 
 
 def split_table(spark: SparkSession, location: str) -> DataFrame:
@@ -223,28 +225,45 @@ def search_candidates(n_draws: int = P.SEARCH_DRAWS, seed: int = P.SEED) -> list
     return [grid[i] for i in picks]
 
 
-def _fold_auc(train: DataFrame, fold: int, params: dict) -> float:
-    fit_rows = train.where(F.col("fold") != fold)
-    held = train.where(F.col("fold") == fold)
-    enc = TM.fit_encoding(fit_rows)
-    model = TM.fit_pipeline(fit_rows, enc, TM.forest_estimator(params, len(enc.names)))
-    scored = TM.positive_probability(model, held, [P.LABEL])
-    row = E.roc_auc(scored, P.LABEL, "probability").collect()[0]
+def _fold_auc(fit_rows: DataFrame, held: DataFrame, n_features: int, params: dict) -> float:
+    model = TM.forest_estimator(params, n_features).fit(fit_rows)
+    scored = model.transform(held).select(
+        "label", vector_to_array(F.col("probability")).getItem(1).alias("probability"))
+    row = E.roc_auc(scored, "label", "probability").collect()[0]
     return float(row["roc_auc"]) if row["roc_auc"] is not None else float("nan")
 
 
 def random_search(spark: SparkSession, location: str, candidates: list[dict] | None = None,
                   folds: int = P.N_FOLDS, parallelism: int = SEARCH_PARALLELISM) -> DataFrame:
-    """Fold AUC of every (candidate, fold) pair, summarised per candidate."""
+    """Fold AUC of every (candidate, fold) pair, summarised per candidate.
+
+    Each fold's encoding and weights are learned on its four fitting folds in
+    one grouped pass; the encoded fitting and held-out rows of every fold are
+    cached once and shared by all candidates, whose fits run concurrently.
+    """
     candidates = candidates or search_candidates()
-    train = fold_table(spark, location).cache()
-    train.count()
+    train = fold_table(spark, location)
+    encodings = TM.fit_encodings_by_group(train, "fold", list(range(folds)))
+    # Partitions sized to the data: tiny folds become single-task jobs, so concurrent
+    # fits share the cores instead of each paying per-task overhead on every tree level.
+    parts = max(1, min(spark.sparkContext.defaultParallelism, train.count() // ROWS_PER_PARTITION))
+    prepared = {}
+    for f in range(folds):
+        enc = encodings[f]
+        fit_rows = TM.encoded_vectors(train.where(F.col("fold") != f), enc).repartition(parts).cache()
+        held = TM.encoded_vectors(train.where(F.col("fold") == f), enc, weighted=False) \
+            .repartition(parts).cache()
+        fit_rows.count()
+        held.count()
+        prepared[f] = (fit_rows, held, len(enc.names))
     try:
         jobs = [(ci, f) for ci in range(len(candidates)) for f in range(folds)]
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            aucs = list(pool.map(lambda j: _fold_auc(train, j[1], candidates[j[0]]), jobs))
+            aucs = list(pool.map(lambda j: _fold_auc(*prepared[j[1]], candidates[j[0]]), jobs))
     finally:
-        train.unpersist()
+        for fit_rows, held, _ in prepared.values():
+            fit_rows.unpersist()
+            held.unpersist()
     scores = [(ci, f, a) for (ci, f), a in zip(jobs, aucs)]
     fold_df = spark.createDataFrame(scores, "candidate int, fold int, auc double")
     summary = fold_df.groupBy("candidate").agg(F.avg("auc").alias("cv_auc_mean"),
