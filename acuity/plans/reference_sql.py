@@ -1,0 +1,118 @@
+"""Reference SQL (DuckDB dialect) stating what several queries return, used as test oracles.
+
+Each entry is a complete query over the source tables registered as views
+under their own names.  The shared per-stay blocks live in ``sql/_rollups.sql``;
+term-by-term SQL (unpivoting features for the coefficient table) is generated
+from the clinical preset so it names every feature explicitly.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+from acuity.functions import presets as P
+
+_ROLLUPS = (Path(__file__).parent / "sql" / "_rollups.sql").read_text()
+_ROLLUPS = "\n".join(line for line in _ROLLUPS.splitlines() if not line.startswith("--"))
+
+
+def _with(select: str) -> str:
+    return f"WITH {_ROLLUPS}\n{select}"
+
+
+def _term_values(source: str) -> str:
+    """One row per stay and encoded term, with the term's value, for the coefficient table's terms."""
+    parts = [f"SELECT patientunitstayid, 'gender_' || gender AS term, 1.0 AS value FROM {source}",
+             f"SELECT patientunitstayid, 'ethnicity_' || ethnicity AS term, 1.0 AS value FROM {source}"]
+    parts += [f"SELECT patientunitstayid, '{c}' AS term, CAST({c} AS DOUBLE) AS value FROM {source}"
+              for c in P.NUMERIC_FEATURES]
+    return "\nUNION ALL\n".join(parts)
+
+
+_LINEAR = f"""
+, onehot_and_numeric AS (
+{_term_values('features')}
+),
+terms AS (SELECT term, position, coefficient FROM logit_coefficients WHERE term <> '(intercept)'),
+stays AS (SELECT patientunitstayid FROM features),
+contributions AS (
+  SELECT s.patientunitstayid, t.term AS feature, t.position,
+         coalesce(v.value, 0.0) AS value, t.coefficient * coalesce(v.value, 0.0) AS contribution
+  FROM stays s
+  JOIN terms t ON t.position > 0
+  LEFT JOIN onehot_and_numeric v ON v.patientunitstayid = s.patientunitstayid AND v.term = t.term
+)"""
+
+NUMERIC_LIST = ", ".join(P.NUMERIC_FEATURES)
+FEATURE_LIST = ", ".join(P.FEATURES)
+NO_LAB_LIST = ", ".join(c for c in P.FEATURES if c not in P.LAB_COLUMNS)
+
+QUERIES: dict[str, str] = {
+    "mortality_label": """
+SELECT patientunitstayid,
+       CAST(CASE WHEN hospitaldischargestatus = 'Expired' THEN 1 ELSE 0 END AS INTEGER) AS target_mortality
+FROM patient""",
+    "vitals_rollup": _with("SELECT * FROM vit"),
+    "lab_pivot": _with("SELECT * FROM labs"),
+    "medication_summary": _with("SELECT * FROM meds"),
+    "apache_first_score": _with("""
+SELECT patientunitstayid, apachepatientresultsid, apacheversion, acutephysiologyscore, apachescore,
+       predictedicumortality, predictedhospitalmortality FROM first_score"""),
+    "stay_outcome_vitals": _with("""
+SELECT p.patientunitstayid, p.age, p.gender, p.ethnicity,
+       CAST(CASE WHEN p.hospitaldischargestatus = 'Expired' THEN 1 ELSE 0 END AS INTEGER) AS target_mortality,
+       v.max_heart_rate, v.min_systolic_bp, v.avg_diastolic_bp
+FROM patient p LEFT JOIN vit v USING (patientunitstayid)"""),
+    "assemble_raw_features": _with("SELECT * FROM raw"),
+    "build_mortality_features": _with(f"SELECT patientunitstayid, {FEATURE_LIST.replace('ethnicity,', 'ethnicity, target_mortality,', 1)} FROM features"),
+    "build_features_no_labs": _with(f"SELECT patientunitstayid, {NO_LAB_LIST.replace('ethnicity,', 'ethnicity, target_mortality,', 1)} FROM features"),
+    "clean_age": _with("""
+, ages AS (SELECT patientunitstayid, age AS age_raw, age AS parsed FROM clean)
+SELECT a.patientunitstayid, p.age AS age_raw,
+       coalesce(a.parsed, (SELECT median(parsed) FROM ages)) AS age,
+       a.parsed IS NULL AND (SELECT median(parsed) FROM ages) IS NOT NULL AS age_imputed
+FROM ages a JOIN patient p USING (patientunitstayid)"""),
+    "class_balance": """
+WITH l AS (SELECT CASE WHEN hospitaldischargestatus = 'Expired' THEN 1 ELSE 0 END AS target_mortality
+           FROM patient)
+SELECT CAST(target_mortality AS INTEGER) AS target_mortality, count(*) AS n,
+       count(*) / (SELECT count(*) FROM l) AS share
+FROM l GROUP BY target_mortality""",
+    "valid_baseline_rows": _with("""
+SELECT patientunitstayid, target_mortality, predictedicumortality FROM features
+WHERE predictedicumortality BETWEEN 0 AND 1"""),
+    "score_logistic": _with(_LINEAR + """
+SELECT patientunitstayid, margin, 1.0 / (1.0 + exp(-margin)) AS probability FROM (
+  SELECT patientunitstayid,
+         (SELECT coefficient FROM logit_coefficients WHERE term = '(intercept)') + sum(contribution) AS margin
+  FROM contributions GROUP BY patientunitstayid)"""),
+    "linear_contributions": _with(_LINEAR + """
+SELECT patientunitstayid, feature, position, value, contribution FROM contributions"""),
+    "coefficient_importance": """
+SELECT term AS feature, abs(coefficient) AS importance,
+       CAST(row_number() OVER (ORDER BY abs(coefficient) DESC, position) AS INTEGER) AS rank
+FROM logit_coefficients WHERE term <> '(intercept)'""",
+    "complete_request_inputs": """
+SELECT request_id, age, gender, ethnicity, max_heart_rate, min_systolic_bp, avg_diastolic_bp,
+       max_wbc, min_wbc, avg_wbc, max_creatinine, min_creatinine, avg_creatinine, max_sodium,
+       min_sodium, (max_sodium + min_sodium) / 2 AS avg_sodium,
+       CAST(0 AS BIGINT) AS num_unique_meds, CAST(0 AS INTEGER) AS vasopressin,
+       CAST(0 AS INTEGER) AS norepinephrine, CAST(0 AS INTEGER) AS dopamine,
+       0.0 AS acutephysiologyscore, 0.0 AS apachescore, 0.0 AS predictedicumortality,
+       0.0 AS predictedhospitalmortality
+FROM (SELECT * FROM risk_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1)""",
+    "split_class_balance": _with("""
+, counts AS (SELECT target_mortality, count(*) AS n_c FROM features GROUP BY target_mortality),
+total AS (SELECT sum(n_c) AS n, CAST(ceil(0.2 * sum(n_c)) AS BIGINT) AS t FROM counts),
+shares AS (SELECT c.target_mortality, c.n_c, (SELECT t FROM total) * c.n_c / (SELECT n FROM total) AS exact
+           FROM counts c),
+ranked AS (SELECT *, floor(exact) AS base,
+                  row_number() OVER (ORDER BY exact - floor(exact) DESC, target_mortality) AS r
+           FROM shares),
+quota AS (SELECT target_mortality, n_c,
+                 CAST(base + CASE WHEN r <= (SELECT t FROM total) - (SELECT sum(base) FROM ranked)
+                                  THEN 1 ELSE 0 END AS BIGINT) AS q FROM ranked)
+SELECT 'test' AS split, CAST(target_mortality AS INTEGER) AS target_mortality, q AS n FROM quota WHERE q > 0
+UNION ALL
+SELECT 'train', CAST(target_mortality AS INTEGER), n_c - q FROM quota WHERE n_c - q > 0"""),
+}
