@@ -93,7 +93,7 @@ SELECT term AS feature, abs(coefficient) AS importance,
        CAST(row_number() OVER (ORDER BY abs(coefficient) DESC, position) AS INTEGER) AS rank
 FROM logit_coefficients WHERE term <> '(intercept)'""",
     "complete_request_inputs": """
-SELECT request_id, age, gender, ethnicity, max_heart_rate, min_systolic_bp, avg_diastolic_bp,
+SELECT request_id, gender, ethnicity, age, max_heart_rate, min_systolic_bp, avg_diastolic_bp,
        max_wbc, min_wbc, avg_wbc, max_creatinine, min_creatinine, avg_creatinine, max_sodium,
        min_sodium, (max_sodium + min_sodium) / 2 AS avg_sodium,
        CAST(0 AS BIGINT) AS num_unique_meds, CAST(0 AS INTEGER) AS vasopressin,
