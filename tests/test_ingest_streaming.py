@@ -89,3 +89,20 @@ def test_lab_stream_in_any_order(spark, small, scratch):
     got = got.sort_values("labid").reset_index(drop=True)[want.columns]
     want = want.sort_values("labid").reset_index(drop=True)
     pd.testing.assert_frame_equal(got, want, check_dtype=False)
+
+
+def test_incremental_refresh_equals_full_job(spark, small, scratch):
+    from acuity.plans.features import feature_frame
+    from acuity.plans.incremental import FeatureState, split_batches
+    from acuity.sources.tables import CLINICAL_TABLES, read_tables
+
+    tables = read_tables(spark, small, CLINICAL_TABLES)
+    state = FeatureState(spark, f"{scratch}/state")
+    batches = list(split_batches(tables, 3))
+    for batch_id, batch in batches:
+        assert state.merge_batch(batch_id, batch)
+    assert not state.merge_batch(*batches[1])                 # a replayed batch changes nothing
+    got = state.features().toPandas().sort_values("patientunitstayid").reset_index(drop=True)
+    want, _ = feature_frame(tables)
+    want = want.toPandas().sort_values("patientunitstayid").reset_index(drop=True)
+    pd.testing.assert_frame_equal(got[want.columns], want, check_dtype=False, rtol=1e-9)
