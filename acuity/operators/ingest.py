@@ -62,27 +62,34 @@ def orphan_rows(patient: DataFrame, events: DataFrame, key: str = P.KEY) -> Data
 
 
 def column_quality(df: DataFrame, table: str, id_col: str, orphans: int) -> DataFrame:
-    """One row per column: table-level counts plus NULL, NaN and blank counts of the column."""
+    """One row per column: table-level counts plus NULL, NaN and blank counts of the column.
+
+    One grouping by all columns collapses identical rows (NaN equals NaN and
+    NULL equals NULL as grouping keys); every count is then a weighted sum over
+    the distinct rows, so the table is scanned and shuffled once.
+    """
     schema = df.schema
-    stats = [F.count(F.lit(1)).alias("_rows")]
+    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+    w = F.col("_c")
+    stats = [F.sum(w).alias("_rows"), F.count(F.lit(1)).alias("_drows"),
+             F.count_distinct(F.col(id_col)).alias("_dids"),
+             F.max(F.when(F.col(id_col).isNull(), F.lit(1)).otherwise(F.lit(0))).alias("_null_id")]
     for i, f in enumerate(schema.fields):
         c = F.col(f.name)
-        stats.append(F.count_if(c.isNull()).alias(f"_null{i}"))
-        stats.append((F.count_if(F.isnan(c)) if isinstance(f.dataType, (T.DoubleType, T.FloatType))
-                      else F.lit(0)).alias(f"_nan{i}"))
-        stats.append((F.count_if(c == F.lit("")) if isinstance(f.dataType, T.StringType)
-                      else F.lit(0)).alias(f"_blank{i}"))
-    one = df.agg(*stats)
-    # Distinct whole rows and distinct ids: grouping treats NaN as equal to NaN and NULL to NULL.
-    n_distinct_rows = df.groupBy(*df.columns).agg(F.lit(1).alias("_one")).count()
-    n_distinct_ids = df.select(id_col).distinct().count()
+        stats.append(F.sum(F.when(c.isNull(), w).otherwise(F.lit(0))).alias(f"_null{i}"))
+        stats.append((F.sum(F.when(F.isnan(c), w).otherwise(F.lit(0)))
+                      if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.lit(0)).alias(f"_nan{i}"))
+        stats.append((F.sum(F.when(c == F.lit(""), w).otherwise(F.lit(0)))
+                      if isinstance(f.dataType, T.StringType) else F.lit(0)).alias(f"_blank{i}"))
+    one = distinct_rows.agg(*stats)
     cells = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f"_null{i}").alias("n_null"),
                                F.col(f"_nan{i}").alias("n_nan"), F.col(f"_blank{i}").alias("n_blank"))
                       for i, f in enumerate(schema.fields)])
+    n_ids = F.col("_dids") + F.col("_null_id")
     return one.select(
         F.lit(table).alias("table_name"), F.col("_rows").cast("long").alias("n_rows"),
-        (F.col("_rows") - F.lit(n_distinct_rows)).cast("long").alias("n_exact_repeats"),
-        (F.col("_rows") - F.lit(n_distinct_ids)).cast("long").alias("n_repeated_ids"),
+        (F.col("_rows") - F.col("_drows")).cast("long").alias("n_exact_repeats"),
+        (F.col("_rows") - n_ids).cast("long").alias("n_repeated_ids"),
         F.lit(orphans).cast("long").alias("n_orphans"), F.inline(cells)
     ).select("table_name", "column_name", "n_rows", "n_exact_repeats", "n_repeated_ids", "n_orphans",
              F.col("n_null").cast("long"), F.col("n_nan").cast("long"), F.col("n_blank").cast("long"))

@@ -23,6 +23,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_ACCURACY = 20000
 DEFAULT_GRID = 1000
@@ -47,31 +48,30 @@ def select_ranks(df: DataFrame, by: Sequence[str], value: str,
     stats = data.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_rk_n"),
         F.percentile_approx(value, probes, accuracy).alias("_rk_q"))
-    targets = (stats.select(*by, "_rk_n", "_rk_q",
-                            F.posexplode(ranks(F.col("_rk_n"))).alias("_rk_t", "_rk_k"))
-               .where((F.col("_rk_k") >= 0) & (F.col("_rk_k") < F.col("_rk_n"))))
-    targets = targets.cache()
-    try:
-        n_targets = targets.count()
-        found: list[dict] = []
-        pending = targets
-        slack_factor = 2.0
-        for attempt in range(6):
-            unbounded = attempt == 5
-            rows = _bracket_pass(data, pending, by, value, tiebreak, accuracy, grid,
-                                 slack_factor, unbounded, n_targets)
-            found.extend(rows)
-            if len(found) >= n_targets:
-                break
-            done = {tuple(r[c] for c in by) + (r["target"],) for r in found}
-            missing = [r for r in pending.select(*by, "_rk_t").collect()
-                       if tuple(r) not in done]
-            keys = pending.sparkSession.createDataFrame(missing, pending.select(*by, "_rk_t").schema)
-            pending = targets.join(keys, on=[*by, "_rk_t"], how="inner")
-            slack_factor *= 8.0
-        return found
-    finally:
-        targets.unpersist()
+    target_rows = (stats.select(*by, "_rk_n", "_rk_q",
+                                F.posexplode(ranks(F.col("_rk_n"))).alias("_rk_t", "_rk_k"))
+                   .where((F.col("_rk_k") >= 0) & (F.col("_rk_k") < F.col("_rk_n"))).collect())
+    if not target_rows:
+        return []
+    # One row per group and target rank with its sketch: tiny, so it is planned as a local relation.
+    schema = stats.select(*by, "_rk_n", "_rk_q").schema \
+        .add("_rk_t", T.IntegerType()).add("_rk_k", T.LongType())
+    targets = df.sparkSession.createDataFrame([tuple(r) for r in target_rows], schema)
+    n_targets = len(target_rows)
+    found: list[dict] = []
+    pending = targets
+    slack_factor = 2.0
+    for attempt in range(6):
+        unbounded = attempt == 5
+        found.extend(_bracket_pass(data, pending, by, value, tiebreak, accuracy, grid,
+                                   slack_factor, unbounded, n_targets))
+        if len(found) >= n_targets:
+            break
+        done = {tuple(r[c] for c in by) + (r["target"],) for r in found}
+        missing = [tuple(r) for r in target_rows if tuple(r[c] for c in by) + (r["_rk_t"],) not in done]
+        pending = df.sparkSession.createDataFrame(missing, schema)
+        slack_factor *= 8.0
+    return found
 
 
 def _bracket_pass(data: DataFrame, targets: DataFrame, by: list[str], value: str,

@@ -35,9 +35,19 @@ FEATURE_SCHEMA = T.StructType(
     + [T.StructField(c, T.DoubleType()) for c in P.SCORE_COLUMNS])
 
 
-def feature_frame(tables: dict[str, DataFrame], with_labs: bool = True) -> tuple[DataFrame, dict]:
-    """Cleaned and filled feature rows for the given source frames, and the fill values used."""
-    clean = materialize(C.clean_raw(FE.assemble_raw(tables, with_labs=with_labs)), "clean-features")
+def feature_frame(tables: dict[str, DataFrame], with_labs: bool = True,
+                  clean_path: str | None = None) -> tuple[DataFrame, dict]:
+    """Cleaned and filled feature rows for the given source frames, and the fill values used.
+
+    The cleaned, unfilled rows are written once (to ``clean_path`` when given)
+    and every statistics pass reads that copy.
+    """
+    clean = C.clean_raw(FE.assemble_raw(tables, with_labs=with_labs))
+    if clean_path is None:
+        clean = materialize(clean, "clean-features")
+    else:
+        write_table(clean, clean_path)
+        clean = clean.sparkSession.read.parquet(clean_path)
     fills = C.fill_values(clean)
     return C.apply_fills(clean, fills), fills
 
@@ -53,7 +63,7 @@ def run_feature_job(spark: SparkSession, location: str, output: str, with_labs:
     if not with_labs:
         names = tuple(n for n in names if n != "lab")
     tables = read_tables(spark, location, names)
-    features, fills = feature_frame(tables, with_labs=with_labs)
+    features, fills = feature_frame(tables, with_labs=with_labs, clean_path=f"{output}.clean")
     write_table(features, output, fmt=fmt)
     written = spark.read.format(fmt).options(**({"header": "true"} if fmt == "csv" else {})) \
         .load(output) if fmt != "parquet" else spark.read.parquet(output)
@@ -146,9 +156,12 @@ def assemble_raw_features(spark: SparkSession, location: str) -> DataFrame:
 
 
 def feature_fill_values(spark: SparkSession, location: str) -> DataFrame:
-    """Fill method, value and number of gaps filled for each of the 23 feature columns."""
-    clean = materialize(C.clean_raw(FE.assemble_raw(read_tables(spark, location))), "clean-fills")
-    fills = C.fill_values(clean)
+    """Fill method, value and number of gaps filled for each of the 23 feature columns.
+
+    Reads the cleaned, unfilled rows and the fill values the feature job wrote.
+    """
+    fills = feature_fills(spark, location)
+    clean = spark.read.parquet(f"{cached_output(spark, location, 'features')}.clean")
     return C.fill_report(clean, fills, P.FEATURES)
 
 

@@ -99,7 +99,7 @@ def balanced_weights(spark: SparkSession, location: str) -> DataFrame:
 def _fit_logistic(rows: DataFrame) -> tuple[PipelineModel, TM.Encoding]:
     enc = TM.fit_encoding(rows)
     n = rows.count()
-    return TM.fit_pipeline(rows, enc, TM.logistic_estimator(float(n))), enc
+    return TM.fit_pipeline(rows, enc, TM.logistic_estimator(float(n), tol=1e-9)), enc
 
 
 def _coefficients_frame(spark: SparkSession, model: PipelineModel, enc: TM.Encoding) -> DataFrame:
