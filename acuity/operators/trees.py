@@ -35,6 +35,7 @@ from acuity.operators.scoring import (LinearModel, TreeEnsemble, encoded_value,
                                       spread_interval)
 
 ROW_CHUNK = 1024
+MAX_TABULATED_SLOTS = 10  # 2**10 satisfaction patterns per leaf
 
 
 @dataclass
@@ -120,7 +121,7 @@ def encoded_inputs(df: DataFrame, features: Sequence[str], keep: Sequence[str])
 def forest_scores(df: DataFrame, forest: TreeEnsemble, keep: Sequence[str]) -> DataFrame:
     """``keep`` columns plus ``probability`` (mean over trees) and ``tree_probabilities``."""
     features = sorted(forest.split_features())
-    arrays = ForestArrays.from_ensemble(forest, features)
+    shipped = df.sparkSession.sparkContext.broadcast(ForestArrays.from_ensemble(forest, features))
     inputs = encoded_inputs(df, features, keep)
     names = [f"_x{i}" for i in range(len(features))]
     kept = [inputs.schema[c] for c in keep]
@@ -129,6 +130,7 @@ def forest_scores(df: DataFrame, forest: TreeEnsemble, keep: Sequence[str]) -> D
         T.StructField("tree_probabilities", T.ArrayType(T.DoubleType()))])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays = shipped.value
         for batch in batches:
             x = _value_matrix(batch, names)
             trees = arrays.predict_trees(x)
@@ -265,22 +267,47 @@ class LeafPaths:
     def attributions(self, x: np.ndarray, n_features: int, table: np.ndarray | None = None,
                      scatter: np.ndarray | None = None) -> np.ndarray:
         """SHAP values (rows, n_features) of the mean-over-trees prediction."""
-        table = self.pattern_table() if table is None else table
         scatter = self.scatter(n_features) if scatter is None else scatter
+        if table is None and self.slots > MAX_TABULATED_SLOTS:
+            return self._direct(x, scatter)
+        table = self.pattern_table() if table is None else table
+        rows, n_leaves, slots = x.shape[0], self.value.size, self.slots
+        o = self._satisfied(x)                                              # (leaves, slots, rows)
+        weights = (1 << np.arange(slots))[None, :, None]
+        pattern = (o * weights).sum(axis=1)                                 # (leaves, rows)
+        picked = table[np.arange(n_leaves)[None, :], pattern.T]             # (rows, leaves, slots)
+        return picked.reshape(rows, n_leaves * slots) @ scatter / self.n_trees
+
+    def _satisfied(self, x: np.ndarray) -> np.ndarray:
+        """o[l, s, r]: row r meets every condition of slot s on leaf l's path (unused slots: 1)."""
         rows, n_leaves, slots = x.shape[0], self.value.size, self.slots
-        # o[l, s, r]: row r meets every condition of slot s on leaf l's path (unused slots: 1).
-        # Laid out condition-major so the AND over each slot's conditions is a contiguous reduceat.
-        xv = np.ascontiguousarray(x.T)[self.cond_feat]              # (conds, rows)
+        xv = np.ascontiguousarray(x.T)[self.cond_feat]
         le = xv <= self.cond_thr[:, None]
         meets = np.where(self.cond_left[:, None], le, ~le)
         groups, starts = np.unique(self.cond_group, return_index=True)
         o = np.ones((n_leaves * slots, rows), dtype=bool)
         if groups.size:
             o[groups] = np.logical_and.reduceat(meets, starts, axis=0)
-        weights = (1 << np.arange(slots))[None, :, None]
-        pattern = (o.reshape(n_leaves, slots, rows) * weights).sum(axis=1)   # (leaves, rows)
-        picked = table[np.arange(n_leaves)[None, :], pattern.T]             # (rows, leaves, slots)
-        return picked.reshape(rows, n_leaves * slots) @ scatter / self.n_trees
+        return o.reshape(n_leaves, slots, rows)
+
+    def _direct(self, x: np.ndarray, scatter: np.ndarray) -> np.ndarray:
+        """Deep trees: integrate each row's products directly (Gauss-Legendre, exact)."""
+        rows, n_leaves, slots = x.shape[0], self.value.size, self.slots
+        o = self._satisfied(x).transpose(2, 0, 1).astype(float)            # (rows, leaves, slots)
+        used = self.slot_feat >= 0
+        o = np.where(used[None], o, 1.0)
+        z = self.z[None]
+        nodes, weights = np.polynomial.legendre.leggauss(max(1, (slots + 1) // 2))
+        ones = np.ones((rows, n_leaves, 1))
+        integral = np.zeros((rows, n_leaves, slots))
+        for u, w in zip((nodes + 1) / 2, weights / 2):
+            factor = z * (1 - u) + o * u
+            prefix = np.cumprod(np.concatenate([ones, factor[:, :, :-1]], axis=2), axis=2)
+            rev = factor[:, :, ::-1]
+            suffix = np.cumprod(np.concatenate([ones, rev[:, :, :-1]], axis=2), axis=2)[:, :, ::-1]
+            integral += w * prefix * suffix
+        phi = self.value[None, :, None] * (o - z) * integral * used[None]
+        return phi.reshape(rows, -1) @ scatter / self.n_trees
 
     def scatter(self, n_features: int) -> np.ndarray:
         """0/1 matrix from (leaf, slot) to the slot's feature."""
@@ -302,17 +329,19 @@ def forest_attributions(df: DataFrame, forest: TreeEnsemble, features: Sequence[
     missing = forest.split_features() - set(features)
     if missing:
         raise ValueError(f"forest splits on features not listed: {sorted(missing)}")
-    arrays = ForestArrays.from_ensemble(forest, features)
-    paths = LeafPaths.from_arrays(arrays)
+    paths = LeafPaths.from_arrays(ForestArrays.from_ensemble(forest, features))
     inputs = encoded_inputs(df, features, keep)
     names = [f"_x{i}" for i in range(len(features))]
     schema = T.StructType([inputs.schema[c] for c in keep] + [
         T.StructField("attributions", T.ArrayType(T.DoubleType())),
         T.StructField("base_value", T.DoubleType())])
     n_features = len(features)
-    table, scatter = paths.pattern_table(), paths.scatter(n_features)
+    tabulate = paths.slots <= MAX_TABULATED_SLOTS
+    shipped = df.sparkSession.sparkContext.broadcast(
+        (paths, paths.pattern_table() if tabulate else None, paths.scatter(n_features)))
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        paths, table, scatter = shipped.value
         for batch in batches:
             x = _value_matrix(batch, names)
             phi = np.vstack([paths.attributions(x[i:i + ROW_CHUNK], n_features, table, scatter)

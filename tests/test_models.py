@@ -145,3 +145,17 @@ def test_linear_contributions_add_up(spark):
     assert all(r["passes"] for r in checks)
     rows = X.linear_contribution_rows(df, model).where("patientunitstayid = 1").collect()
     assert sorted((r["feature"], r["contribution"]) for r in rows) == [("age", 5.0), ("gender_Male", 0.3)]
+
+
+def test_deep_tree_path_matches_pattern_table(forest):
+    rng = np.random.default_rng(1)
+    fa = TR.ForestArrays.from_ensemble(forest, NAMES)
+    paths = TR.LeafPaths.from_arrays(fa)
+    x = np.column_stack([rng.integers(0, 2, 200), rng.integers(0, 2, 200), rng.integers(0, 2, 200),
+                         rng.uniform(40, 120, 200), rng.uniform(20, 95, 200), rng.uniform(50, 200, 200),
+                         rng.uniform(0.2, 8, 200)]).astype(float)
+    scatter = paths.scatter(len(NAMES))
+    direct = paths._direct(x, scatter)
+    tabulated = paths.attributions(x, len(NAMES), paths.pattern_table(), scatter)
+    assert np.allclose(direct, tabulated, atol=1e-15)
+    assert np.allclose(direct.sum(axis=1) + paths.base_value, fa.predict_trees(x).mean(axis=1), atol=1e-12)
