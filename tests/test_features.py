@@ -196,3 +196,26 @@ def test_age_parsing(spark):
                                 (None,), ("1e2",)], "age string")
     got = [r[0] for r in df.select(C.parse_age(C.blank_to_null("age"))).collect()]
     assert got == [90.0, None, None, None, 45.0, None, 7.5, None, 100.0]
+
+
+def test_sqlite_source_feeds_the_same_features(spark, small, scratch):
+    import sqlite3
+
+    from acuity.sources.sqlite import read_sqlite_tables
+    from acuity.sources.tables import CLINICAL_TABLES, read_tables
+
+    db = f"{scratch}/icu.db"
+    with sqlite3.connect(db) as con:
+        for name in CLINICAL_TABLES:
+            pdf = pd.read_parquet(f"{small}/{name}.parquet")
+            for c in pdf.columns:
+                if str(pdf[c].dtype).startswith("datetime64"):
+                    pdf[c] = pdf[c].dt.tz_localize(None).astype(str)
+            pdf.to_sql(name, con, index=False)
+    from_db = read_sqlite_tables(spark, db, CLINICAL_TABLES, partitions=3)
+    assert from_db["vitalperiodic"].rdd.getNumPartitions() == 3
+    got, _ = feature_frame(from_db)
+    want, _ = feature_frame(read_tables(spark, small, CLINICAL_TABLES))
+    g = got.toPandas().sort_values("patientunitstayid").reset_index(drop=True)
+    w = want.toPandas().sort_values("patientunitstayid").reset_index(drop=True)
+    pd.testing.assert_frame_equal(g, w, check_dtype=False)
