@@ -57,16 +57,19 @@ class ForestArrays:
         index = {f: i for i, f in enumerate(features)}
         feat, thr, left, right, value, cover, roots = [], [], [], [], [], [], []
         depth = 0
-        for tree in forest.trees:
+        for tid, tree in zip(forest.tree_ids, forest.trees):
+            if 0 not in tree:
+                raise ValueError(f"tree {tid} has no root node (node_id 0)")
             base = len(feat)
             order = sorted(tree)
             pos = {nid: base + i for i, nid in enumerate(order)}
             roots.append(pos[0])
             for nid in order:
                 f, t, lc, rc, cv, v = tree[nid]
-                leaf = f is None or lc is None or rc is None
+                leaf = _is_leaf(tree, nid)
                 feat.append(-1 if leaf else index[f])
-                thr.append(0.0 if leaf else float(t))
+                # A missing threshold never compares true, so such a node always goes right.
+                thr.append(float("nan") if leaf or t is None else float(t))
                 left.append(pos[nid] if leaf else pos[int(lc)])
                 right.append(pos[nid] if leaf else pos[int(rc)])
                 value.append(v)
@@ -89,14 +92,22 @@ class ForestArrays:
         return self.value[node]
 
 
+def _is_leaf(tree: dict, nid: int) -> bool:
+    """A node is inner only with a split feature and two children present in the tree."""
+    f, _, lc, rc, _, _ = tree[nid]
+    return f is None or lc is None or rc is None or int(lc) not in tree or int(rc) not in tree
+
+
 def _tree_depth(tree: dict) -> int:
+    if 0 not in tree:
+        return 0
     best, stack = 0, [(0, 0)]
     while stack:
         nid, d = stack.pop()
-        f, _, lc, rc, _, _ = tree[nid]
-        if f is None or lc is None or rc is None:
+        if _is_leaf(tree, nid):
             best = max(best, d)
         else:
+            _, _, lc, rc, _, _ = tree[nid]
             stack += [(int(lc), d + 1), (int(rc), d + 1)]
     return best
 
