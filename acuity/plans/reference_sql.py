@@ -47,6 +47,15 @@ NUMERIC_LIST = ", ".join(P.NUMERIC_FEATURES)
 FEATURE_LIST = ", ".join(P.FEATURES)
 NO_LAB_LIST = ", ".join(c for c in P.FEATURES if c not in P.LAB_COLUMNS)
 
+RAW_COLUMNS = ["patientunitstayid", "age", "gender", "ethnicity", "target_mortality", *P.VITAL_COLUMNS,
+               *P.LAB_COLUMNS, *P.DRUG_COLUMNS, *P.SCORE_COLUMNS]
+_NULL_COUNTS = ",\n".join(f"  SELECT '{c}' AS column_name, {i} AS position, count(*) - count({c}) AS n_missing FROM raw"
+                          for i, c in enumerate(RAW_COLUMNS)).replace(",\n", "\n  UNION ALL\n")
+_MEDIANS = "\nUNION ALL\n".join(f"SELECT '{c}' AS feature, median(CAST({c} AS DOUBLE)) AS median FROM features"
+                                 for c in P.NUMERIC_FEATURES)
+# Seeded order shared with the Spark split: the first 15 hex digits of md5('42:' || key).
+_SEED_ORDER = "substr(md5('42:' || CAST(patientunitstayid AS VARCHAR)), 1, 15)"
+
 QUERIES: dict[str, str] = {
     "mortality_label": """
 SELECT patientunitstayid,
@@ -101,6 +110,48 @@ SELECT request_id, gender, ethnicity, age, max_heart_rate, min_systolic_bp, avg_
        0.0 AS acutephysiologyscore, 0.0 AS apachescore, 0.0 AS predictedicumortality,
        0.0 AS predictedhospitalmortality
 FROM (SELECT * FROM risk_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1)""",
+    "null_profile": _with(f"""
+, counts AS (
+{_NULL_COUNTS}
+)
+SELECT column_name, CAST(n_missing AS BIGINT) AS n_missing, (SELECT count(*) FROM raw) AS n_rows,
+       n_missing / (SELECT count(*) FROM raw) AS missing_share,
+       CAST(row_number() OVER (ORDER BY n_missing DESC, position) AS INTEGER) AS rank
+FROM counts"""),
+    "dedupe_vital_readings": """
+SELECT * FROM vitalperiodic QUALIFY row_number() OVER (PARTITION BY vitalperiodicid) = 1""",
+    "latest_lab_results": """
+SELECT labid, patientunitstayid, labresultoffset, labname, labresult, labmeasurenamesystem, recorded_at,
+       CAST(count(DISTINCT recorded_at) OVER (PARTITION BY labid) AS INTEGER) AS n_versions
+FROM lab QUALIFY row_number() OVER (PARTITION BY labid ORDER BY recorded_at DESC) = 1""",
+    "orphan_events": """
+SELECT source_table, patientunitstayid, count(*) AS n_rows FROM (
+  SELECT 'vitalperiodic' AS source_table, patientunitstayid FROM vitalperiodic
+  UNION ALL SELECT 'lab', patientunitstayid FROM lab
+  UNION ALL SELECT 'medication', patientunitstayid FROM medication
+  UNION ALL SELECT 'apachepatientresult', patientunitstayid FROM apachepatientresult)
+WHERE patientunitstayid NOT IN (SELECT patientunitstayid FROM patient)
+GROUP BY source_table, patientunitstayid""",
+    "training_medians": _with(f"""
+SELECT feature, median FROM (
+{_MEDIANS}
+) WHERE median IS NOT NULL"""),
+    "one_hot_vocabulary": _with("""
+, cats AS (
+  SELECT 'gender' AS column_name, 0 AS ci, gender AS category, count(*) AS n FROM features
+  WHERE gender IS NOT NULL GROUP BY gender
+  UNION ALL
+  SELECT 'ethnicity', 1, ethnicity, count(*) FROM features WHERE ethnicity IS NOT NULL GROUP BY ethnicity)
+SELECT column_name, category, column_name || '_' || category AS encoded_name,
+       CAST(row_number() OVER (ORDER BY ci, category) - 1 AS INTEGER) AS position, n
+FROM cats"""),
+    "balanced_weights": _with("""
+SELECT patientunitstayid, target_mortality,
+       count(*) OVER () / (2.0 * count(*) OVER (PARTITION BY target_mortality)) AS weight
+FROM features"""),
+    "sample_rows": _with(f"""
+SELECT patientunitstayid, target_mortality, age, apachescore, predictedicumortality
+FROM features ORDER BY {_SEED_ORDER}, patientunitstayid LIMIT 500"""),
     "split_class_balance": _with("""
 , counts AS (SELECT target_mortality, count(*) AS n_c FROM features GROUP BY target_mortality),
 total AS (SELECT sum(n_c) AS n, CAST(ceil(0.2 * sum(n_c)) AS BIGINT) AS t FROM counts),
@@ -115,4 +166,22 @@ quota AS (SELECT target_mortality, n_c,
 SELECT 'test' AS split, CAST(target_mortality AS INTEGER) AS target_mortality, q AS n FROM quota WHERE q > 0
 UNION ALL
 SELECT 'train', CAST(target_mortality AS INTEGER), n_c - q FROM quota WHERE n_c - q > 0"""),
+    "stratified_split": _with(f"""
+, counts AS (SELECT target_mortality, count(*) AS n_c FROM features GROUP BY target_mortality),
+total AS (SELECT sum(n_c) AS n, CAST(ceil(0.2 * sum(n_c)) AS BIGINT) AS t FROM counts),
+shares AS (SELECT c.target_mortality, c.n_c, (SELECT t FROM total) * c.n_c / (SELECT n FROM total) AS exact
+           FROM counts c),
+ranked AS (SELECT *, floor(exact) AS base,
+                  row_number() OVER (ORDER BY exact - floor(exact) DESC, target_mortality) AS r
+           FROM shares),
+quota AS (SELECT target_mortality,
+                 CAST(base + CASE WHEN r <= (SELECT t FROM total) - (SELECT sum(base) FROM ranked)
+                                  THEN 1 ELSE 0 END AS BIGINT) AS q FROM ranked),
+ordered AS (SELECT patientunitstayid, target_mortality,
+                   row_number() OVER (PARTITION BY target_mortality
+                                      ORDER BY {_SEED_ORDER}, patientunitstayid) AS k
+            FROM features)
+SELECT o.patientunitstayid, o.target_mortality,
+       CASE WHEN o.k <= q.q THEN 'test' ELSE 'train' END AS split
+FROM ordered o JOIN quota q USING (target_mortality)"""),
 }
