@@ -30,7 +30,6 @@ from acuity.plans.materialize import cached_output, has_output
 from acuity.sources.sinks import path_exists, read_json_document, write_json_document, write_table
 
 SEARCH_PARALLELISM = 8
-ROWS_PER_PARTITION = 50_000
 
 
 def split_table(spark: SparkSession, location: str) -> DataFrame:
@@ -244,15 +243,16 @@ def random_search(spark: SparkSession, location: str, candidates: list[dict] | N
     candidates = candidates or search_candidates()
     train = fold_table(spark, location)
     encodings = TM.fit_encodings_by_group(train, "fold", list(range(folds)))
-    # Partitions sized to the data: tiny folds become single-task jobs, so concurrent
+    # Partitions sized to the data: small folds become single-task jobs, so concurrent
     # fits share the cores instead of each paying per-task overhead on every tree level.
-    parts = max(1, min(spark.sparkContext.defaultParallelism, train.count() // ROWS_PER_PARTITION))
+    n_train = train.count()
     prepared = {}
     for f in range(folds):
         enc = encodings[f]
-        fit_rows = TM.encoded_vectors(train.where(F.col("fold") != f), enc).repartition(parts).cache()
-        held = TM.encoded_vectors(train.where(F.col("fold") == f), enc, weighted=False) \
-            .repartition(parts).cache()
+        fit_rows = TM.sized_partitions(TM.encoded_vectors(train.where(F.col("fold") != f), enc),
+                                       n_train).cache()
+        held = TM.sized_partitions(TM.encoded_vectors(train.where(F.col("fold") == f), enc,
+                                                      weighted=False), n_train).cache()
         fit_rows.count()
         held.count()
         prepared[f] = (fit_rows, held, len(enc.names))
