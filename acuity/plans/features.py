@@ -11,8 +11,6 @@ fills gaps with those literals.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,8 +19,8 @@ from acuity.functions import presets as P
 from acuity.operators import cleaning as C
 from acuity.operators import features as FE
 from acuity.operators.ranks import approx_medians, exact_medians
-from acuity.plans.materialize import cached_output, has_output, materialize
-from acuity.sources.sinks import read_text, write_table, write_text
+from acuity.plans.materialize import cached_output, materialize_at
+from acuity.sources.sinks import VersionedTable
 from acuity.sources.tables import read_table, read_tables
 
 FEATURE_SCHEMA = T.StructType(
@@ -35,57 +33,52 @@ FEATURE_SCHEMA = T.StructType(
     + [T.StructField(c, T.DoubleType()) for c in P.SCORE_COLUMNS])
 
 
-def feature_frame(tables: dict[str, DataFrame], with_labs: bool = True,
-                  clean_path: str | None = None) -> tuple[DataFrame, dict]:
+def feature_frame(tables: dict[str, DataFrame], with_labs: bool = True) -> tuple[DataFrame, dict]:
     """Cleaned and filled feature rows for the given source frames, and the fill values used.
 
-    The cleaned, unfilled rows are written once (to ``clean_path`` when given)
-    and every statistics pass reads that copy.
+    The cleaned, unfilled rows are written once to this run's scratch area and
+    every statistics pass reads that copy; ``fills["_clean_path"]`` names it.
     """
-    clean = C.clean_raw(FE.assemble_raw(tables, with_labs=with_labs))
-    if clean_path is None:
-        clean = materialize(clean, "clean-features")
-    else:
-        write_table(clean, clean_path)
-        clean = clean.sparkSession.read.parquet(clean_path)
+    clean, path = materialize_at(C.clean_raw(FE.assemble_raw(tables, with_labs=with_labs)),
+                                 "clean-features")
     fills = C.fill_values(clean)
-    return C.apply_fills(clean, fills), fills
+    return C.apply_fills(clean, fills), dict(fills, _clean_path=path)
 
 
-def run_feature_job(spark: SparkSession, location: str, output: str, with_labs: bool = True,
-                    fmt: str = "parquet") -> dict:
-    """Read the sources, write the feature table (replacing earlier output) and report class counts.
+def run_feature_job(spark: SparkSession, location: str, output: str, with_labs: bool = True) -> dict:
+    """Read the sources and publish the feature table as the next version under ``output``.
 
-    The output is replaced as a whole, so rerunning after a stop gives the
-    same table.  Returns the fill values and rows per label.
+    Readers of ``output`` see the new table once it is complete; earlier
+    versions are left in place, so a stopped run changes nothing and a rerun
+    publishes the same table again.  Returns the fill values and rows per label.
     """
     names = ("patient", "vitalperiodic", "lab", "medication", "apachepatientresult")
     if not with_labs:
         names = tuple(n for n in names if n != "lab")
     tables = read_tables(spark, location, names)
-    features, fills = feature_frame(tables, with_labs=with_labs, clean_path=f"{output}.clean")
-    write_table(features, output, fmt=fmt)
-    written = spark.read.format(fmt).options(**({"header": "true"} if fmt == "csv" else {})) \
-        .load(output) if fmt != "parquet" else spark.read.parquet(output)
-    counts = {int(r[P.LABEL]): int(r["count"]) for r in written.groupBy(P.LABEL).count().collect()}
-    write_text(spark, f"{output}.fills.json", json.dumps(fills))
+    features, fills = feature_frame(tables, with_labs=with_labs)
+    table = VersionedTable(spark, output)
+    table.commit(features, meta={"fills": fills})
+    counts = {int(r[P.LABEL]): int(r["count"]) for r in table.read().groupBy(P.LABEL).count().collect()}
     return {"fills": fills, "class_counts": counts}
 
 
+def _published(spark: SparkSession, location: str, name: str, with_labs: bool = True) -> VersionedTable:
+    table = VersionedTable(spark, cached_output(spark, location, name))
+    if table.version is None:
+        run_feature_job(spark, location, table.root, with_labs=with_labs)
+    return table
+
+
 def feature_table(spark: SparkSession, location: str) -> DataFrame:
     """The feature table for ``location``, built once per application and read back from Parquet."""
-    path = cached_output(spark, location, "features")
-    if not has_output(spark, path):
-        run_feature_job(spark, location, path)
-    return spark.read.schema(FEATURE_SCHEMA).parquet(path)
+    return _published(spark, location, "features").read(FEATURE_SCHEMA)
 
 
 def feature_fills(spark: SparkSession, location: str) -> dict:
     """The fill values the feature table of ``location`` was built with."""
-    path = cached_output(spark, location, "features")
-    if not has_output(spark, path):
-        run_feature_job(spark, location, path)
-    return json.loads(read_text(spark, f"{path}.fills.json"))
+    fills = _published(spark, location, "features").meta["fills"]
+    return {k: v for k, v in fills.items() if not k.startswith("_")}
 
 
 # ---- queries -------------------------------------------------------------------------------
@@ -98,10 +91,7 @@ def build_mortality_features(spark: SparkSession, location: str) -> DataFrame:
 
 def build_features_no_labs(spark: SparkSession, location: str) -> DataFrame:
     """The feature job without the nine lab columns; the lab table is not read."""
-    path = cached_output(spark, location, "features-no-labs")
-    if not has_output(spark, path):
-        run_feature_job(spark, location, path, with_labs=False)
-    return spark.read.parquet(path)
+    return _published(spark, location, "features-no-labs", with_labs=False).read()
 
 
 def mortality_label(spark: SparkSession, location: str) -> DataFrame:
@@ -160,8 +150,9 @@ def feature_fill_values(spark: SparkSession, location: str) -> DataFrame:
 
     Reads the cleaned, unfilled rows and the fill values the feature job wrote.
     """
-    fills = feature_fills(spark, location)
-    clean = spark.read.parquet(f"{cached_output(spark, location, 'features')}.clean")
+    all_fills = _published(spark, location, "features").meta["fills"]
+    clean = spark.read.parquet(all_fills["_clean_path"])
+    fills = {k: v for k, v in all_fills.items() if not k.startswith("_")}
     return C.fill_report(clean, fills, P.FEATURES)
 
 

@@ -20,12 +20,17 @@ def run_dir(spark: SparkSession, *parts: str) -> str:
     return work_dir(spark, "runs", spark.sparkContext.applicationId, *parts)
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under this application's scratch area and return the read-back frame."""
+def materialize_at(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` as Parquet under this application's scratch area; the read-back frame and its path."""
     spark = df.sparkSession
     path = run_dir(spark, "scratch", f"{name}-{uuid.uuid4().hex[:12]}")
-    write_table(df, path)
-    return spark.read.parquet(path)
+    write_table(df, path, mode="errorifexists")
+    return spark.read.parquet(path), path
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under this application's scratch area and return the read-back frame."""
+    return materialize_at(df, name)[0]
 
 
 def cached_output(spark: SparkSession, location: str, name: str) -> str:

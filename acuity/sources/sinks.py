@@ -1,4 +1,4 @@
-"""Sinks: overwrite-in-place tables, versioned tables for merges, and JSON documents.
+"""Sinks: tables in folders a job owns, versioned tables for published results, JSON documents.
 
 Without a transactional table format on the classpath, merges are written as
 a new version folder that is published only once complete (a ``_SUCCESS``
@@ -60,9 +60,9 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
-                partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite").format(fmt)
+                partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
+    """Write ``df`` at ``path``; jobs use the default overwrite only on folders they own."""
+    writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
         writer = writer.option("header", "true")
     if partition_by:
@@ -71,8 +71,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
 
 
 def write_features_csv(df: DataFrame, path: str) -> None:
-    """The feature table as CSV with a header, replacing earlier output."""
-    write_table(df, path, fmt="csv")
+    """The feature table as CSV with a header at a new path (an existing path is an error)."""
+    write_table(df, path, fmt="csv", mode="errorifexists")
 
 
 def read_features_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -94,7 +94,7 @@ class VersionedTable:
 
     def _manifest(self) -> dict:
         text = read_text(self.spark, f"{self.root}/_CURRENT")
-        return json.loads(text) if text else {"version": None, "batches": []}
+        return json.loads(text) if text else {"version": None, "batches": [], "meta": {}}
 
     @property
     def version(self) -> int | None:
@@ -104,6 +104,11 @@ class VersionedTable:
     def batches(self) -> list[str]:
         return list(self._manifest()["batches"])
 
+    @property
+    def meta(self) -> dict:
+        """Metadata published with the current version."""
+        return dict(self._manifest().get("meta", {}))
+
     def read(self, schema: T.StructType | None = None) -> DataFrame | None:
         v = self.version
         if v is None:
@@ -113,13 +118,19 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(f"{self.root}/v={v}")
 
-    def commit(self, df: DataFrame, batch: str | None = None) -> int:
+    def commit(self, df: DataFrame, batch: str | None = None, meta: dict | None = None) -> int:
+        """Write the next version into a folder that never existed, then publish it.
+
+        A folder left by an attempt that stopped before publishing is skipped,
+        not removed, so nothing is ever deleted.
+        """
         m = self._manifest()
-        nxt = 0 if m["version"] is None else m["version"] + 1
-        write_table(df, f"{self.root}/v={nxt}")
+        taken = [int(d[2:]) for d in list_dirs(self.spark, self.root) if d.startswith("v=") and d[2:].isdigit()]
+        nxt = max(taken + [-1 if m["version"] is None else m["version"]]) + 1
+        write_table(df, f"{self.root}/v={nxt}", mode="errorifexists")
         batches = m["batches"] + ([batch] if batch is not None else [])
         write_text(self.spark, f"{self.root}/_CURRENT",
-                   json.dumps({"version": nxt, "batches": batches}))
+                   json.dumps({"version": nxt, "batches": batches, "meta": meta or {}}))
         return nxt
 
 
