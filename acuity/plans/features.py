@@ -11,6 +11,8 @@ fills gaps with those literals.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,8 @@ from acuity.plans.materialize import cached_output, materialize_at
 from acuity.sources.sinks import VersionedTable
 from acuity.sources.tables import read_table, read_tables
 
+LOG = logging.getLogger(__name__)
+
 FEATURE_SCHEMA = T.StructType(
     [T.StructField(P.KEY, T.LongType(), False), T.StructField("age", T.DoubleType()),
      T.StructField("gender", T.StringType()), T.StructField("ethnicity", T.StringType()),
@@ -60,6 +64,7 @@ def run_feature_job(spark: SparkSession, location: str, output: str, with_labs:
     table = VersionedTable(spark, output)
     table.commit(features, meta={"fills": fills})
     counts = {int(r[P.LABEL]): int(r["count"]) for r in table.read().groupBy(P.LABEL).count().collect()}
+    LOG.info("feature table %s: rows per %s %s", output, P.LABEL, counts)
     return {"fills": fills, "class_counts": counts}
 
 

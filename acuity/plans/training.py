@@ -10,6 +10,8 @@ the driver.
 
 from __future__ import annotations
 
+import json
+import logging
 import random
 from concurrent.futures import ThreadPoolExecutor
 
@@ -27,9 +29,11 @@ from acuity.operators.ranks import exact_medians
 from acuity.plans.cohort import CALIBRATION, FAIRNESS, calibration_arrays, fairness_rows
 from acuity.plans.features import feature_table
 from acuity.plans.materialize import cached_output, has_output
-from acuity.sources.sinks import path_exists, read_json_document, write_json_document, write_table
+from acuity.sources.sinks import (path_exists, read_json_document, write_json_document, write_table,
+                                  write_text)
 
 SEARCH_PARALLELISM = 8
+LOG = logging.getLogger(__name__)
 
 
 def split_table(spark: SparkSession, location: str) -> DataFrame:
@@ -124,9 +128,23 @@ def trained_logistic(spark: SparkSession, location: str) -> tuple[PipelineModel,
         train.unpersist()
 
 
+def test_auc(spark: SparkSession, location: str, model: PipelineModel) -> float | None:
+    """ROC-AUC of a fitted pipeline on the test split."""
+    test = split_table(spark, location).where(F.col("split") == "test")
+    scored = TM.positive_probability(model, test, [P.LABEL])
+    return E.roc_auc(scored, P.LABEL, "probability").collect()[0]["roc_auc"]
+
+
 def train_logistic(spark: SparkSession, location: str) -> DataFrame:
-    """Coefficients of the balanced L2 logistic model fitted on the training split."""
+    """Coefficients of the balanced L2 logistic model fitted on the training split.
+
+    The model is saved for scoring jobs; its test ROC-AUC is logged and written
+    beside it as ``test_auc.json``.
+    """
     model, enc = trained_logistic(spark, location)
+    auc = test_auc(spark, location, model)
+    write_text(spark, f"{_models_dir(spark, location, 'logistic')}-test_auc.json", json.dumps({"roc_auc": auc}))
+    LOG.info("logistic model test ROC-AUC %s", auc)
     return _coefficients_frame(spark, model, enc)
 
 
