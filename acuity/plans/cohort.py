@@ -105,7 +105,7 @@ def assign_subgroups(spark: SparkSession, location: str) -> DataFrame:
 
 
 def subgroup_auc(spark: SparkSession, location: str) -> DataFrame:
-    """ROC-AUC per model and fairness subgroup, for groups large enough to judge."""
+    """ROC-AUC per model and fairness subgroup, for groups large enough to assess."""
     return E.subgroup_auc(scored_cohort(spark, location))
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return, used as test oracles.
+"""Expected-result SQL (DuckDB dialect) stating what several queries return, used as test oracles.
 
 Each entry is a complete query over the source tables registered as views
 under their own names.  The shared per-stay blocks live in ``sql/_rollups.sql``;
