@@ -59,7 +59,7 @@ def test_calibration_bins(spark):
 
 
 def test_subgroups_and_minimums(spark):
-    rows = []
+    rows = []  # made-up stays for the test
     for i in range(20):
         rows.append((i, 49.9 if i < 10 else 50.0, "Male" if i % 2 else " Female", "Caucasian ",
                      1 if i < 3 else 0, i / 20))

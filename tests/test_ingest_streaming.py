@@ -19,6 +19,7 @@ T0 = dt.datetime(2024, 1, 1)
 
 
 def _lab(spark):
+    # Made-up lab results for the tests: a corrected result, a copy, NULL and NaN values.
     rows = [(1, 10, 5, "WBC", 10.0, "K/uL", T0), (1, 10, 5, "WBC", 11.0, "K/uL", T0 + dt.timedelta(hours=1)),
             (1, 10, 5, "WBC", 11.0, "K/uL", T0 + dt.timedelta(hours=1)), (2, 10, 6, "Sodium", None, None, T0),
             (3, 11, 7, "sodium", float("nan"), None, T0), (1, 10, 5, "WBC", 9.0, "K/uL", T0 - dt.timedelta(hours=3))]

@@ -14,6 +14,7 @@ from acuity.operators import explain as X
 from acuity.operators import scoring as S
 from acuity.operators import trees as TR
 
+# A made-up three-tree forest for the tests.
 NODES = [
     (0, 0, "apachescore", 80.0, 1, 2, 100.0, 0.2, 0), (0, 1, "age", 70.0, 3, 4, 70.0, 0.1, 1),
     (0, 2, "apachescore", 100.0, 5, 6, 30.0, 0.3, 1), (0, 3, None, None, None, None, 50.0, 0.02, 2),
@@ -37,6 +38,7 @@ def forest(spark):
 
 
 def _stays(spark, rows):
+    # Made-up stays for the tests.
     return spark.createDataFrame(rows, "patientunitstayid long, apachescore double, age double, "
                                        "max_heart_rate double, max_creatinine double, gender string, "
                                        "ethnicity string")

@@ -12,6 +12,7 @@ from acuity.operators import training as TM
 
 
 def _cohort(spark, n=997, pos_every=11):
+    # Made-up stays for the tests.
     rows = [(k, 1 if k % pos_every == 0 else 0) for k in range(1000, 1000 + n)]
     return spark.createDataFrame(rows, "patientunitstayid long, target_mortality int")
 
