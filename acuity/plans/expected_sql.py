@@ -17,7 +17,8 @@ _ROLLUPS = "\n".join(line for line in _ROLLUPS.splitlines() if not line.startswi
 
 
 def _with(select: str) -> str:
-    return f"WITH {_ROLLUPS}\n{select}"
+    # RECURSIVE lets the forest walk refer to itself; the other blocks are ordinary CTEs.
+    return f"WITH RECURSIVE {_ROLLUPS}\n{select}"
 
 
 def _term_values(source: str) -> str:
@@ -43,6 +44,95 @@ contributions AS (
   LEFT JOIN onehot_and_numeric v ON v.patientunitstayid = s.patientunitstayid AND v.term = t.term
 )"""
 
+# Forest scoring: every stay walks every tree from its root; a split goes left when the
+# encoded value is <= the threshold (a missing value or threshold goes right).
+_FOREST = f"""
+, onehot_and_numeric AS (
+{_term_values('features')}
+),
+trees AS (SELECT DISTINCT tree_id FROM forest_nodes),
+starts AS (SELECT f.patientunitstayid, t.tree_id FROM features f CROSS JOIN trees t),
+walk AS (
+  SELECT patientunitstayid, tree_id, 0 AS node_id FROM starts
+  UNION ALL
+  SELECT w.patientunitstayid, w.tree_id,
+         CASE WHEN coalesce(v.value, CASE WHEN n.feature LIKE 'gender\\_%' ESCAPE '\\'
+                                           OR n.feature LIKE 'ethnicity\\_%' ESCAPE '\\' THEN 0.0 END)
+                   <= n.threshold
+              THEN n.left_child ELSE n.right_child END
+  FROM walk w
+  JOIN forest_nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
+  LEFT JOIN onehot_and_numeric v ON v.patientunitstayid = w.patientunitstayid AND v.term = n.feature
+  WHERE n.feature IS NOT NULL AND n.left_child IS NOT NULL AND n.right_child IS NOT NULL
+),
+leaves AS (
+  SELECT w.patientunitstayid, w.tree_id, n.value
+  FROM walk w JOIN forest_nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
+  WHERE n.feature IS NULL OR n.left_child IS NULL OR n.right_child IS NULL
+),
+forest AS (
+  SELECT patientunitstayid, avg(value) AS probability, stddev_pop(value) AS spread,
+         list(value ORDER BY tree_id) AS tree_probabilities
+  FROM leaves GROUP BY patientunitstayid
+),
+logit AS (
+  SELECT s.patientunitstayid,
+         1.0 / (1.0 + exp(-((SELECT coefficient FROM logit_coefficients WHERE term = '(intercept)')
+                             + coalesce(c.total, 0.0)))) AS probability
+  FROM features s
+  LEFT JOIN (SELECT v.patientunitstayid, sum(t.coefficient * v.value) AS total
+             FROM onehot_and_numeric v JOIN logit_coefficients t ON t.term = v.term
+             GROUP BY v.patientunitstayid) c USING (patientunitstayid)
+),
+cohort AS (
+  SELECT f.patientunitstayid, 'Random Forest' AS model, f.probability, f.probability * 100 AS risk_percent,
+         greatest(0.0, f.probability - least(1.0, 1.96 * f.spread)) * 100 AS low_percent,
+         least(1.0, f.probability + least(1.0, 1.96 * f.spread)) * 100 AS high_percent
+  FROM forest f
+  UNION ALL
+  SELECT patientunitstayid, 'Logistic Regression', probability, probability * 100, NULL, NULL FROM logit
+),
+scored AS (
+  SELECT c.*, CASE WHEN c.risk_percent < 5 THEN 'Low' WHEN c.risk_percent < 20 THEN 'Moderate'
+                   ELSE 'High' END AS tier,
+         x.target_mortality, x.age, x.gender, x.ethnicity, x.predictedicumortality
+  FROM cohort c JOIN features x USING (patientunitstayid)
+)"""
+
+
+def _auc(source: str, keys: str) -> str:
+    """Exact ROC-AUC per group of ``keys`` over ``source`` (scores rounded to 12 decimals)."""
+    return f"""
+, counts AS (
+  SELECT {keys}, round(probability, 12) AS s, sum(target_mortality) AS pos,
+         sum(1 - target_mortality) AS neg
+  FROM {source} GROUP BY {keys}, round(probability, 12)
+),
+ranked AS (
+  SELECT *, coalesce(sum(neg) OVER (PARTITION BY {keys} ORDER BY s
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+  FROM counts
+),
+auc AS (
+  SELECT {keys}, CAST(sum(pos) + sum(neg) AS BIGINT) AS n, CAST(sum(pos) AS BIGINT) AS n_positive,
+         CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+              THEN sum(pos * (below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS roc_auc
+  FROM ranked GROUP BY {keys}
+)"""
+
+
+_SUBGROUPS = """
+, members AS (
+  SELECT model, target_mortality, probability, subgroup FROM (
+    SELECT *, unnest([
+      CASE WHEN age >= 0 AND age < 50 THEN 'Age <50' WHEN age >= 50 AND age < 65 THEN 'Age 50-64'
+           WHEN age >= 65 AND age < 80 THEN 'Age 65-79' WHEN age >= 80 AND age < 200 THEN 'Age 80+' END,
+      CASE WHEN trim(gender) = 'Male' THEN 'Gender: Male' WHEN trim(gender) = 'Female' THEN 'Gender: Female' END,
+      CASE WHEN trim(ethnicity) NOT IN ('nan', 'unknown', '') THEN 'Ethnicity: ' || trim(ethnicity) END
+    ]) AS subgroup FROM scored)
+  WHERE subgroup IS NOT NULL
+)"""
+
 NUMERIC_LIST = ", ".join(P.NUMERIC_FEATURES)
 FEATURE_LIST = ", ".join(P.FEATURES)
 NO_LAB_LIST = ", ".join(c for c in P.FEATURES if c not in P.LAB_COLUMNS)
@@ -184,4 +274,36 @@ ordered AS (SELECT patientunitstayid, target_mortality,
 SELECT o.patientunitstayid, o.target_mortality,
        CASE WHEN o.k <= q.q THEN 'test' ELSE 'train' END AS split
 FROM ordered o JOIN quota q USING (target_mortality)"""),
+    "score_forest": _with(_FOREST + """
+SELECT patientunitstayid, probability, tree_probabilities FROM forest"""),
+    "forest_spread_interval": _with(_FOREST + """
+SELECT patientunitstayid, risk_percent, low_percent, high_percent FROM cohort WHERE model = 'Random Forest'"""),
+    "cohort_risk_scores": _with(_FOREST + """
+SELECT patientunitstayid, model, probability, risk_percent, tier, low_percent, high_percent FROM scored"""),
+    "tier_counts": _with(_FOREST + """
+SELECT model, tier, count(*) AS n, CAST(sum(target_mortality) AS BIGINT) AS n_positive,
+       avg(target_mortality) AS observed_rate, avg(risk_percent) AS mean_risk_percent
+FROM scored GROUP BY model, tier"""),
+    "calibration_curve": _with(_FOREST + """
+SELECT model, CAST(floor(probability * 10 / (1 + 1e-8)) AS INTEGER) AS bin, count(*) AS n,
+       round(avg(probability), 4) AS mean_predicted, round(avg(target_mortality), 4) AS fraction_positive
+FROM scored GROUP BY model, CAST(floor(probability * 10 / (1 + 1e-8)) AS INTEGER)"""),
+    "roc_auc_by_model": _with(_FOREST + _auc("scored", "model") + """
+SELECT model, n, n_positive, roc_auc FROM auc"""),
+    "compare_models": _with(_FOREST + _auc("scored", "model") + """
+SELECT f.roc_auc AS forest_auc, l.roc_auc AS logistic_auc, f.roc_auc - l.roc_auc AS auc_gap,
+       CASE WHEN f.roc_auc > l.roc_auc THEN 'Random Forest' WHEN f.roc_auc < l.roc_auc
+            THEN 'Logistic Regression' WHEN f.roc_auc = l.roc_auc THEN 'tie' END AS better_model
+FROM auc f JOIN auc l ON f.model = 'Random Forest' AND l.model = 'Logistic Regression'"""),
+    "subgroup_auc": _with(_FOREST + _SUBGROUPS + _auc("members", "model, subgroup") + """
+SELECT model, subgroup, n, n_positive, round(roc_auc, 4) AS roc_auc FROM auc
+WHERE n >= 20 AND n_positive >= 3 AND n > n_positive"""),
+    "baseline_agreement": _with(_FOREST + """
+SELECT model, count(*) AS n,
+       CASE WHEN count(*) = 1 THEN 0.0
+            WHEN stddev_pop(probability) = 0 OR stddev_pop(predictedicumortality) = 0 THEN NULL
+            ELSE covar_pop(probability, predictedicumortality)
+                 / (stddev_pop(probability) * stddev_pop(predictedicumortality)) END AS correlation,
+       avg(probability) * 100 AS mean_model_percent, avg(predictedicumortality) * 100 AS mean_baseline_percent
+FROM scored WHERE predictedicumortality BETWEEN 0 AND 1 GROUP BY model"""),
 }
