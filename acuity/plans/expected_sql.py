@@ -306,4 +306,74 @@ SELECT model, count(*) AS n,
                  / (stddev_pop(probability) * stddev_pop(predictedicumortality)) END AS correlation,
        avg(probability) * 100 AS mean_model_percent, avg(predictedicumortality) * 100 AS mean_baseline_percent
 FROM scored WHERE predictedicumortality BETWEEN 0 AND 1 GROUP BY model"""),
+    "assign_subgroups": _with("""
+SELECT patientunitstayid, subgroup FROM (
+  SELECT patientunitstayid, unnest([
+    CASE WHEN age >= 0 AND age < 50 THEN 'Age <50' WHEN age >= 50 AND age < 65 THEN 'Age 50-64'
+         WHEN age >= 65 AND age < 80 THEN 'Age 65-79' WHEN age >= 80 AND age < 200 THEN 'Age 80+' END,
+    CASE WHEN trim(gender) = 'Male' THEN 'Gender: Male' WHEN trim(gender) = 'Female' THEN 'Gender: Female' END,
+    CASE WHEN trim(ethnicity) NOT IN ('nan', 'unknown', '') THEN 'Ethnicity: ' || trim(ethnicity) END
+  ]) AS subgroup FROM features)
+WHERE subgroup IS NOT NULL"""),
+    "sweep_range": """
+WITH requests AS (
+  SELECT *, (max_sodium + min_sodium) / 2 AS avg_sodium
+  FROM risk_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1
+),
+valid AS (SELECT * FROM requests WHERE (age IS NULL OR (age >= 18 AND age <= 120 AND NOT isnan(age))) AND (max_heart_rate IS NULL OR (max_heart_rate >= 20 AND max_heart_rate <= 250 AND NOT isnan(max_heart_rate))) AND (min_systolic_bp IS NULL OR (min_systolic_bp >= 40 AND min_systolic_bp <= 250 AND NOT isnan(min_systolic_bp))) AND (avg_diastolic_bp IS NULL OR (avg_diastolic_bp >= 20 AND avg_diastolic_bp <= 150 AND NOT isnan(avg_diastolic_bp))) AND (max_wbc IS NULL OR (max_wbc >= 0.5 AND max_wbc <= 100 AND NOT isnan(max_wbc))) AND (min_wbc IS NULL OR (min_wbc >= 0.5 AND min_wbc <= 100 AND NOT isnan(min_wbc))) AND (avg_wbc IS NULL OR (avg_wbc >= 0.5 AND avg_wbc <= 100 AND NOT isnan(avg_wbc))) AND (max_creatinine IS NULL OR (max_creatinine >= 0.2 AND max_creatinine <= 25 AND NOT isnan(max_creatinine))) AND (min_creatinine IS NULL OR (min_creatinine >= 0.2 AND min_creatinine <= 25 AND NOT isnan(min_creatinine))) AND (avg_creatinine IS NULL OR (avg_creatinine >= 0.2 AND avg_creatinine <= 25 AND NOT isnan(avg_creatinine))) AND (max_sodium IS NULL OR (max_sodium >= 100 AND max_sodium <= 180 AND NOT isnan(max_sodium))) AND (min_sodium IS NULL OR (min_sodium >= 100 AND min_sodium <= 180 AND NOT isnan(min_sodium))) AND (avg_sodium IS NULL OR (avg_sodium >= 100 AND avg_sodium <= 180 AND NOT isnan(avg_sodium))) AND NOT (min_sodium IS NOT NULL AND max_sodium IS NOT NULL AND NOT isnan(min_sodium) AND NOT isnan(max_sodium) AND min_sodium > max_sodium) AND NOT (min_creatinine IS NOT NULL AND max_creatinine IS NOT NULL AND NOT isnan(min_creatinine) AND NOT isnan(max_creatinine) AND min_creatinine > max_creatinine) AND NOT (min_wbc IS NOT NULL AND max_wbc IS NOT NULL AND NOT isnan(min_wbc) AND NOT isnan(max_wbc) AND min_wbc > max_wbc)),
+bases AS (
+  SELECT request_id, 'age' AS feature, coalesce(age, (18 + 100) / 2.0) AS base, CAST(18 AS DOUBLE) AS lo, CAST(100 AS DOUBLE) AS hi FROM valid
+  UNION ALL
+  SELECT request_id, 'max_creatinine' AS feature, coalesce(max_creatinine, (0.3 + 10) / 2.0) AS base, CAST(0.3 AS DOUBLE) AS lo, CAST(10 AS DOUBLE) AS hi FROM valid
+  UNION ALL
+  SELECT request_id, 'avg_creatinine' AS feature, coalesce(avg_creatinine, (0.3 + 10) / 2.0) AS base, CAST(0.3 AS DOUBLE) AS lo, CAST(10 AS DOUBLE) AS hi FROM valid
+  UNION ALL
+  SELECT request_id, 'max_heart_rate' AS feature, coalesce(max_heart_rate, (40 + 200) / 2.0) AS base, CAST(40 AS DOUBLE) AS lo, CAST(200 AS DOUBLE) AS hi FROM valid
+  UNION ALL
+  SELECT request_id, 'min_systolic_bp' AS feature, coalesce(min_systolic_bp, (60 + 200) / 2.0) AS base, CAST(60 AS DOUBLE) AS lo, CAST(200 AS DOUBLE) AS hi FROM valid
+  UNION ALL
+  SELECT request_id, 'avg_diastolic_bp' AS feature, coalesce(avg_diastolic_bp, (40 + 120) / 2.0) AS base, CAST(40 AS DOUBLE) AS lo, CAST(120 AS DOUBLE) AS hi FROM valid
+  UNION ALL
+  SELECT request_id, 'max_wbc' AS feature, coalesce(max_wbc, (1 + 50) / 2.0) AS base, CAST(1 AS DOUBLE) AS lo, CAST(50 AS DOUBLE) AS hi FROM valid
+  UNION ALL
+  SELECT request_id, 'avg_wbc' AS feature, coalesce(avg_wbc, (1 + 50) / 2.0) AS base, CAST(1 AS DOUBLE) AS lo, CAST(50 AS DOUBLE) AS hi FROM valid
+  UNION ALL
+  SELECT request_id, 'max_sodium' AS feature, coalesce(max_sodium, (120 + 180) / 2.0) AS base, CAST(120 AS DOUBLE) AS lo, CAST(180 AS DOUBLE) AS hi FROM valid
+  UNION ALL
+  SELECT request_id, 'min_sodium' AS feature, coalesce(min_sodium, (120 + 180) / 2.0) AS base, CAST(120 AS DOUBLE) AS lo, CAST(180 AS DOUBLE) AS hi FROM valid
+),
+ends AS (
+  SELECT request_id, feature, base, lo, hi, greatest(lo, 0.5 * base) AS s0,
+         CASE WHEN base > 0 THEN least(hi, 1.5 * base) ELSE 0.5 * hi END AS e0
+  FROM bases
+),
+fixed AS (
+  SELECT request_id, feature, base, CASE WHEN s0 >= e0 THEN lo ELSE s0 END AS s1,
+         CASE WHEN s0 >= e0 THEN hi ELSE e0 END AS e1
+  FROM ends
+)
+SELECT request_id, feature, base, least(s1, e1) AS range_start, greatest(s1, e1) AS range_end FROM fixed""",
+    "impurity_importance": """
+WITH inner_nodes AS (
+  SELECT p.tree_id, p.feature,
+         p.cover * 2 * p.value * (1 - p.value) - l.cover * 2 * l.value * (1 - l.value)
+           - r.cover * 2 * r.value * (1 - r.value) AS decrease
+  FROM forest_nodes p
+  JOIN forest_nodes l ON l.tree_id = p.tree_id AND l.node_id = p.left_child
+  JOIN forest_nodes r ON r.tree_id = p.tree_id AND r.node_id = p.right_child
+  WHERE p.feature IS NOT NULL
+),
+per_tree AS (SELECT tree_id, feature, sum(decrease) AS d FROM inner_nodes GROUP BY tree_id, feature),
+shares AS (
+  SELECT feature, CASE WHEN sum(d) OVER (PARTITION BY tree_id) > 0
+                       THEN d / sum(d) OVER (PARTITION BY tree_id) ELSE 0 END AS share
+  FROM per_tree
+),
+means AS (
+  SELECT feature, sum(share) / (SELECT count(DISTINCT tree_id) FROM forest_nodes) AS m
+  FROM shares GROUP BY feature
+),
+terms AS (SELECT term AS feature FROM logit_coefficients WHERE term <> '(intercept)')
+SELECT t.feature, coalesce(m.m, 0.0) / (SELECT sum(m) FROM means) AS importance
+FROM terms t LEFT JOIN means m USING (feature)""",
 }
