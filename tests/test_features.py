@@ -219,3 +219,22 @@ def test_sqlite_source_feeds_the_same_features(spark, small, scratch):
     g = got.toPandas().sort_values("patientunitstayid").reset_index(drop=True)
     w = want.toPandas().sort_values("patientunitstayid").reset_index(drop=True)
     pd.testing.assert_frame_equal(g, w, check_dtype=False)
+
+
+def test_sql_over_tables_and_csv_round_trip(spark, small, scratch):
+    from acuity.plans.features import FEATURE_SCHEMA
+    from acuity.sources.sinks import read_features_csv, write_features_csv
+    from acuity.sources.tables import CLINICAL_TABLES, query_tables, read_tables
+
+    tables = read_tables(spark, small, CLINICAL_TABLES)
+    expired = query_tables(spark, tables, "SELECT count(*) AS n FROM patient "
+                                          "WHERE hospitaldischargestatus = 'Expired'").collect()[0]["n"]
+    features, _ = feature_frame(tables)
+    assert features.where("target_mortality = 1").count() == expired
+    write_features_csv(features, f"{scratch}/features.csv")
+    back = read_features_csv(spark, f"{scratch}/features.csv", FEATURE_SCHEMA)
+    g = back.toPandas().sort_values("patientunitstayid").reset_index(drop=True)
+    w = features.toPandas().sort_values("patientunitstayid").reset_index(drop=True)
+    pd.testing.assert_frame_equal(g, w, check_dtype=False)
+    with pytest.raises(Exception):
+        write_features_csv(features, f"{scratch}/features.csv")      # never overwrites a given path

@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from acuity.functions import presets as P
 from acuity.operators import explain as X
 from acuity.operators import scoring as S
 from acuity.operators import trees as TR

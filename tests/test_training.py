@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from acuity.functions import presets as P
 from acuity.operators import training as TM
