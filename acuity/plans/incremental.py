@@ -1,7 +1,8 @@
 """Incremental feature refresh: merge arriving batches into per-stay state, not a full rebuild.
 
-State kept between batches, each a versioned table that records the batches
-it has absorbed (so a resumed run skips exactly what was already merged):
+State kept between batches, each bucketed by a hash of its key so a batch
+rewrites only the buckets it touches, and each recording the batches it has
+absorbed (so a resumed run skips exactly what was already merged):
 
 * ``patients`` — patient rows seen so far (one per stay);
 * ``vital_partials`` — per stay: max heart rate, min systolic, diastolic sum
@@ -29,7 +30,7 @@ from acuity.operators import cleaning as C
 from acuity.operators import features as FE
 from acuity.operators import ingest as IG
 from acuity.plans.materialize import cached_output
-from acuity.sources.sinks import VersionedTable
+from acuity.sources.sinks import BucketedTable, VersionedTable
 from acuity.sources.tables import CLINICAL_TABLES, SCHEMAS, read_tables
 
 KEY = P.KEY
@@ -37,20 +38,21 @@ LAB_COLUMNS = [f.name for f in SCHEMAS["lab"].fields]
 
 
 class FeatureState:
-    """The per-stay state of an incrementally maintained feature table under ``root``."""
+    """The per-stay state of an incrementally maintained feature table under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Every state table is bucketed by a hash of its key, so merging a batch
+    reads and rewrites only the buckets the batch touches.
+    """
+
+    KEYS = {"patients": KEY, "vital_partials": KEY, "vital_ids": "vitalperiodicid",
+            "lab_latest": "labid", "lab_pivot": KEY, "drug_names": KEY, "first_score": KEY}
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
-        self.tables = {name: VersionedTable(spark, f"{root}/{name}") for name in (
-            "patients", "vital_partials", "vital_ids", "lab_latest", "lab_pivot", "drug_names",
-            "first_score")}
+        self.tables = {name: BucketedTable(spark, f"{root}/{name}", key, buckets)
+                       for name, key in self.KEYS.items()}
         self.done = VersionedTable(spark, f"{root}/batches")
 
-    def _merge(self, name: str, batch_id: str, build) -> None:
-        table = self.tables[name]
-        if batch_id not in table.batches:
-            table.commit(build(table.read()), batch=batch_id)
-
     def absorbed(self) -> list[str]:
         return self.done.batches
 
@@ -58,28 +60,31 @@ class FeatureState:
         """Merge one batch of the five tables; returns False when it was merged before."""
         if batch_id in self.absorbed():
             return False
-        self._merge("patients", batch_id, lambda cur: _union_unique(cur, batch["patient"], [KEY]))
-        seen = self.tables["vital_ids"].read()
+        t = self.tables
+        patients = batch["patient"]
+        t["patients"].merge(patients, lambda cur: _union_unique(cur, patients, [KEY]), batch_id)
         readings = FE.dedupe_by_id(batch["vitalperiodic"].select(
             "vitalperiodicid", KEY, "heartrate", "systemicsystolic", "systemicdiastolic"), "vitalperiodicid")
+        seen = t["vital_ids"].read()
         fresh = readings if seen is None else readings.join(seen, "vitalperiodicid", "left_anti")
-        self._merge("vital_partials", batch_id, lambda cur: _merge_partials(cur, fresh))
-        self._merge("vital_ids", batch_id,
-                    lambda cur: _union_unique(cur, readings.select("vitalperiodicid"), ["vitalperiodicid"]))
-        self._merge("lab_latest", batch_id,
-                    lambda cur: IG.merge_latest(cur, batch["lab"].select(*LAB_COLUMNS), LAB_COLUMNS))
-        changed = batch["lab"].select(KEY).distinct()
-        latest = self.tables["lab_latest"].read()
-        self._merge("lab_pivot", batch_id, lambda cur: _refresh_pivot(cur, latest, changed))
+        t["vital_partials"].merge(fresh, lambda cur: _merge_partials(cur, fresh), batch_id)
+        ids = readings.select("vitalperiodicid")
+        t["vital_ids"].merge(ids, lambda cur: _union_unique(cur, ids, ["vitalperiodicid"]), batch_id)
+        labs = batch["lab"].select(*LAB_COLUMNS)
+        t["lab_latest"].merge(labs, lambda cur: IG.merge_latest(cur, labs, LAB_COLUMNS), batch_id)
+        changed = labs.select(KEY).distinct()
+        latest = t["lab_latest"].read()
+        t["lab_pivot"].merge(changed, lambda cur: _refresh_pivot(cur, latest, changed), batch_id)
         pairs = batch["medication"].select(KEY, "drugname").distinct()
-        self._merge("drug_names", batch_id, lambda cur: _union_unique(cur, pairs, [KEY, "drugname"]))
-        self._merge("first_score", batch_id, lambda cur: _merge_first(cur, batch["apachepatientresult"]))
+        t["drug_names"].merge(pairs, lambda cur: _union_unique(cur, pairs, [KEY, "drugname"]), batch_id)
+        scores = batch["apachepatientresult"]
+        t["first_score"].merge(scores, lambda cur: _merge_first(cur, scores), batch_id)
         self.done.commit(self.spark.createDataFrame([(batch_id,)], "batch string"), batch=batch_id)
         return True
 
     def raw(self) -> DataFrame:
         """The assembled, uncleaned per-stay rows from the stored state."""
-        t = {name: table.read() for name, table in self.tables.items()}
+        t = {name: table.read().drop("bucket") for name, table in self.tables.items()}
         spine = t["patients"].select(KEY, "age", "gender", "ethnicity",
                                      FE.label_column(F.col("hospitaldischargestatus")).alias(P.LABEL))
         vit = t["vital_partials"].select(
@@ -100,7 +105,12 @@ class FeatureState:
         return C.apply_fills(clean, C.fill_values(clean))
 
 
+def _stored(current: DataFrame | None) -> DataFrame | None:
+    return None if current is None else current.drop("bucket")
+
+
 def _union_unique(current: DataFrame | None, batch: DataFrame, key: list[str]) -> DataFrame:
+    current = _stored(current)
     rows = batch if current is None else current.unionByName(batch.select(*current.columns))
     return rows.dropDuplicates(key)
 
@@ -111,6 +121,7 @@ def _merge_partials(current: DataFrame | None, readings: DataFrame) -> DataFrame
         F.max(FE.not_nan("heartrate")).alias("max_heart_rate"),
         F.min(FE.not_nan("systemicsystolic")).alias("min_systolic_bp"),
         F.sum(dia).alias("diastolic_sum"), F.count(dia).alias("diastolic_n"))
+    current = _stored(current)
     rows = fresh if current is None else current.unionByName(fresh)
     return rows.groupBy(KEY).agg(
         F.max("max_heart_rate").alias("max_heart_rate"), F.min("min_systolic_bp").alias("min_systolic_bp"),
@@ -119,6 +130,7 @@ def _merge_partials(current: DataFrame | None, readings: DataFrame) -> DataFrame
 
 def _refresh_pivot(current: DataFrame | None, latest: DataFrame, changed: DataFrame) -> DataFrame:
     """Recompute the lab block of stays whose labs changed; keep the others as stored."""
+    current, latest = _stored(current), _stored(latest)
     rows = latest.join(changed, KEY, "left_semi").select("labid", "recorded_at", *[
         c for c in LAB_COLUMNS if c not in ("labid", "recorded_at")])
     fresh = FE.pivot_labs(rows)
@@ -129,6 +141,7 @@ def _refresh_pivot(current: DataFrame | None, latest: DataFrame, changed: DataFr
 
 def _merge_first(current: DataFrame | None, scores: DataFrame) -> DataFrame:
     cols = [f.name for f in SCHEMAS["apachepatientresult"].fields]
+    current = _stored(current)
     rows = scores.select(*cols) if current is None else current.unionByName(scores.select(*cols))
     return FE.first_score(rows)
 

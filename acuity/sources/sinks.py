@@ -134,6 +134,74 @@ class VersionedTable:
         return nxt
 
 
+class BucketedTable:
+    """A table split into hash buckets of a key, where a merge rewrites only the buckets it touches.
+
+    Layout: ``<root>/c=<commit>/bucket=<b>/`` Parquet folders plus a ``_CURRENT``
+    manifest mapping every bucket to the commit holding its current rows and
+    listing the batches absorbed.  A commit writes only touched buckets into a
+    new folder and then publishes the manifest, so a stopped merge leaves the
+    previous state current and nothing is ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64):
+        self.spark, self.root, self.key, self.buckets = spark, root.rstrip("/"), key, buckets
+
+    def _manifest(self) -> dict:
+        text = read_text(self.spark, f"{self.root}/_CURRENT")
+        return json.loads(text) if text else {"commit": -1, "bucket_commit": {}, "batches": []}
+
+    @property
+    def batches(self) -> list[str]:
+        return list(self._manifest()["batches"])
+
+    def bucket_of(self, col):
+        from pyspark.sql import functions as F
+        return F.pmod(F.xxhash64(col), F.lit(self.buckets))
+
+    def read(self, buckets=None, schema: T.StructType | None = None) -> DataFrame | None:
+        """Current rows of the given buckets (all when None); None when nothing is stored."""
+        m = self._manifest()
+        wanted = m["bucket_commit"] if buckets is None else {
+            str(b): m["bucket_commit"][str(b)] for b in buckets if str(b) in m["bucket_commit"]}
+        paths = [f"{self.root}/c={c}/bucket={b}" for b, c in sorted(wanted.items())]
+        if not paths:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths)
+
+    def merge(self, touched_keys: DataFrame, build, batch: str) -> bool:
+        """Rewrite the buckets of ``touched_keys`` with ``build(current rows of those buckets)``.
+
+        ``build`` must return rows of the touched buckets only (their current
+        rows merged with the batch).  Returns False when ``batch`` was merged before.
+        """
+        from pyspark.sql import functions as F
+
+        m = self._manifest()
+        if batch in m["batches"]:
+            return False
+        touched = sorted(int(r[0]) for r in touched_keys.select(self.bucket_of(F.col(self.key)))
+                         .distinct().collect())
+        taken = [int(d[2:]) for d in list_dirs(self.spark, self.root) if d.startswith("c=") and d[2:].isdigit()]
+        commit = max(taken + [m["commit"]]) + 1
+        if touched:
+            rows = build(self.read(touched))
+            write_table(rows.withColumn("bucket", self.bucket_of(F.col(self.key))),
+                        f"{self.root}/c={commit}", partition_by=["bucket"], mode="errorifexists")
+            written = {str(b) for b in touched
+                       if path_exists(self.spark, f"{self.root}/c={commit}/bucket={b}")}
+            for b in touched:
+                if str(b) in written:
+                    m["bucket_commit"][str(b)] = commit
+                else:
+                    m["bucket_commit"].pop(str(b), None)
+        m["commit"] = commit
+        m["batches"] = m["batches"] + [batch]
+        write_text(self.spark, f"{self.root}/_CURRENT", json.dumps(m))
+        return True
+
+
 def write_json_document(df: DataFrame, path: str) -> None:
     """Write a (one-row) document as JSON, replacing the old one."""
     df.coalesce(1).write.mode("overwrite").json(path)
