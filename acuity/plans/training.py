@@ -243,12 +243,13 @@ def search_candidates(n_draws: int = P.SEARCH_DRAWS, seed: int = P.SEED) -> list
     return [grid[i] for i in picks]
 
 
-def _fold_auc(fit_rows: DataFrame, held: DataFrame, n_features: int, params: dict) -> float:
+def _fold_predictions(fit_rows: DataFrame, held: DataFrame, n_features: int, params: dict,
+                      candidate: int, fold: int) -> DataFrame:
+    """Fit one setting on the fitting folds; its (lazy) held-out predictions, tagged."""
     model = TM.forest_estimator(params, n_features).fit(fit_rows)
-    scored = model.transform(held).select(
-        "label", vector_to_array(F.col("probability")).getItem(1).alias("probability"))
-    row = E.roc_auc(scored, "label", "probability").collect()[0]
-    return float(row["roc_auc"]) if row["roc_auc"] is not None else float("nan")
+    return model.transform(held).select(
+        F.lit(candidate).alias("candidate"), F.lit(fold).alias("fold"), "label",
+        vector_to_array(F.col("probability")).getItem(1).alias("probability"))
 
 
 def random_search(spark: SparkSession, location: str, candidates: list[dict] | None = None,
@@ -257,13 +258,12 @@ def random_search(spark: SparkSession, location: str, candidates: list[dict] | N
 
     Each fold's encoding and weights are learned on its four fitting folds in
     one grouped pass; the encoded fitting and held-out rows of every fold are
-    cached once and shared by all candidates, whose fits run concurrently.
+    cached once and shared by all candidates, whose fits run concurrently.  The
+    held-out predictions of all fits are then scored by one grouped exact AUC.
     """
     candidates = candidates or search_candidates()
     train = fold_table(spark, location)
     encodings = TM.fit_encodings_by_group(train, "fold", list(range(folds)))
-    # Partitions sized to the data: small folds become single-task jobs, so concurrent
-    # fits share the cores instead of each paying per-task overhead on every tree level.
     n_train = train.count()
     prepared = {}
     for f in range(folds):
@@ -278,12 +278,20 @@ def random_search(spark: SparkSession, location: str, candidates: list[dict] | N
     try:
         jobs = [(ci, f) for ci in range(len(candidates)) for f in range(folds)]
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            aucs = list(pool.map(lambda j: _fold_auc(*prepared[j[1]], candidates[j[0]]), jobs))
+            predictions = list(pool.map(
+                lambda j: _fold_predictions(*prepared[j[1]], candidates[j[0]], j[0], j[1]), jobs))
+        scored = predictions[0]
+        for p in predictions[1:]:
+            scored = scored.unionByName(p)
+        fold_auc = E.roc_auc(scored.withColumn("label", F.col("label").cast("int")), "label",
+                             "probability", ["candidate", "fold"]).collect()
     finally:
         for fit_rows, held, _ in prepared.values():
             fit_rows.unpersist()
             held.unpersist()
-    scores = [(ci, f, a) for (ci, f), a in zip(jobs, aucs)]
+    aucs = {(r["candidate"], r["fold"]): (float(r["roc_auc"]) if r["roc_auc"] is not None
+                                          else float("nan")) for r in fold_auc}
+    scores = [(ci, f, aucs[(ci, f)]) for ci, f in jobs]
     fold_df = spark.createDataFrame(scores, "candidate int, fold int, auc double")
     summary = fold_df.groupBy("candidate").agg(F.avg("auc").alias("cv_auc_mean"),
                                                F.stddev_pop("auc").alias("cv_auc_std"))
