@@ -186,9 +186,10 @@ class BucketedTable:
         taken = [int(d[2:]) for d in list_dirs(self.spark, self.root) if d.startswith("c=") and d[2:].isdigit()]
         commit = max(taken + [m["commit"]]) + 1
         if touched:
-            rows = build(self.read(touched))
-            write_table(rows.withColumn("bucket", self.bucket_of(F.col(self.key))),
-                        f"{self.root}/c={commit}", partition_by=["bucket"], mode="errorifexists")
+            rows = build(self.read(touched)).withColumn("bucket", self.bucket_of(F.col(self.key)))
+            # One task per touched bucket, so each bucket folder of a commit holds one file.
+            write_table(rows.repartition(len(touched), "bucket"), f"{self.root}/c={commit}",
+                        partition_by=["bucket"], mode="errorifexists")
             written = {str(b) for b in touched
                        if path_exists(self.spark, f"{self.root}/c={commit}/bucket={b}")}
             for b in touched:
