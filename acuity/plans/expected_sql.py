@@ -133,6 +133,26 @@ _SUBGROUPS = """
   WHERE subgroup IS NOT NULL
 )"""
 
+def _nan(c: str) -> str:
+    # NaN tested through its text form: on Parquet columns DuckDB can fold isnan() from statistics.
+    return f"(CAST({c} AS VARCHAR) = 'nan')"
+
+
+def _messages() -> str:
+    """The ordered failure messages of one row as a DuckDB list (ranges first, then min/max pairs)."""
+    ranges = ",\n    ".join(
+        f"CASE WHEN {c} IS NOT NULL AND ({_nan(c)} OR {c} < {lo} OR {c} > {hi}) "
+        f"THEN '{c.replace('_', ' ').title()}: ' || CAST({c} AS VARCHAR) || "
+        f"' outside plausible range ({lo}–{hi})' END"
+        for c, lo, hi in P.INPUT_RANGES)
+    pairs = ",\n    ".join(
+        f"CASE WHEN {a} IS NOT NULL AND {b} IS NOT NULL AND NOT {_nan(a)} AND NOT {_nan(b)} "
+        f"AND {a} > {b} THEN '{msg}' END"
+        for a, b, msg in P.INPUT_PAIRS)
+    return (f"list_concat(list_filter([\n    {ranges}], lambda m: m IS NOT NULL),\n"
+            f"  list_filter([\n    {pairs}], lambda m: m IS NOT NULL))")
+
+
 NUMERIC_LIST = ", ".join(P.NUMERIC_FEATURES)
 FEATURE_LIST = ", ".join(P.FEATURES)
 NO_LAB_LIST = ", ".join(c for c in P.FEATURES if c not in P.LAB_COLUMNS)
@@ -320,7 +340,7 @@ WITH requests AS (
   SELECT *, (max_sodium + min_sodium) / 2 AS avg_sodium
   FROM risk_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1
 ),
-valid AS (SELECT * FROM requests WHERE (age IS NULL OR (age >= 18 AND age <= 120 AND NOT isnan(age))) AND (max_heart_rate IS NULL OR (max_heart_rate >= 20 AND max_heart_rate <= 250 AND NOT isnan(max_heart_rate))) AND (min_systolic_bp IS NULL OR (min_systolic_bp >= 40 AND min_systolic_bp <= 250 AND NOT isnan(min_systolic_bp))) AND (avg_diastolic_bp IS NULL OR (avg_diastolic_bp >= 20 AND avg_diastolic_bp <= 150 AND NOT isnan(avg_diastolic_bp))) AND (max_wbc IS NULL OR (max_wbc >= 0.5 AND max_wbc <= 100 AND NOT isnan(max_wbc))) AND (min_wbc IS NULL OR (min_wbc >= 0.5 AND min_wbc <= 100 AND NOT isnan(min_wbc))) AND (avg_wbc IS NULL OR (avg_wbc >= 0.5 AND avg_wbc <= 100 AND NOT isnan(avg_wbc))) AND (max_creatinine IS NULL OR (max_creatinine >= 0.2 AND max_creatinine <= 25 AND NOT isnan(max_creatinine))) AND (min_creatinine IS NULL OR (min_creatinine >= 0.2 AND min_creatinine <= 25 AND NOT isnan(min_creatinine))) AND (avg_creatinine IS NULL OR (avg_creatinine >= 0.2 AND avg_creatinine <= 25 AND NOT isnan(avg_creatinine))) AND (max_sodium IS NULL OR (max_sodium >= 100 AND max_sodium <= 180 AND NOT isnan(max_sodium))) AND (min_sodium IS NULL OR (min_sodium >= 100 AND min_sodium <= 180 AND NOT isnan(min_sodium))) AND (avg_sodium IS NULL OR (avg_sodium >= 100 AND avg_sodium <= 180 AND NOT isnan(avg_sodium))) AND NOT (min_sodium IS NOT NULL AND max_sodium IS NOT NULL AND NOT isnan(min_sodium) AND NOT isnan(max_sodium) AND min_sodium > max_sodium) AND NOT (min_creatinine IS NOT NULL AND max_creatinine IS NOT NULL AND NOT isnan(min_creatinine) AND NOT isnan(max_creatinine) AND min_creatinine > max_creatinine) AND NOT (min_wbc IS NOT NULL AND max_wbc IS NOT NULL AND NOT isnan(min_wbc) AND NOT isnan(max_wbc) AND min_wbc > max_wbc)),
+valid AS (SELECT * FROM requests WHERE (age IS NULL OR (age >= 18 AND age <= 120 AND NOT (CAST(age AS VARCHAR) = 'nan'))) AND (max_heart_rate IS NULL OR (max_heart_rate >= 20 AND max_heart_rate <= 250 AND NOT (CAST(max_heart_rate AS VARCHAR) = 'nan'))) AND (min_systolic_bp IS NULL OR (min_systolic_bp >= 40 AND min_systolic_bp <= 250 AND NOT (CAST(min_systolic_bp AS VARCHAR) = 'nan'))) AND (avg_diastolic_bp IS NULL OR (avg_diastolic_bp >= 20 AND avg_diastolic_bp <= 150 AND NOT (CAST(avg_diastolic_bp AS VARCHAR) = 'nan'))) AND (max_wbc IS NULL OR (max_wbc >= 0.5 AND max_wbc <= 100 AND NOT (CAST(max_wbc AS VARCHAR) = 'nan'))) AND (min_wbc IS NULL OR (min_wbc >= 0.5 AND min_wbc <= 100 AND NOT (CAST(min_wbc AS VARCHAR) = 'nan'))) AND (avg_wbc IS NULL OR (avg_wbc >= 0.5 AND avg_wbc <= 100 AND NOT (CAST(avg_wbc AS VARCHAR) = 'nan'))) AND (max_creatinine IS NULL OR (max_creatinine >= 0.2 AND max_creatinine <= 25 AND NOT (CAST(max_creatinine AS VARCHAR) = 'nan'))) AND (min_creatinine IS NULL OR (min_creatinine >= 0.2 AND min_creatinine <= 25 AND NOT (CAST(min_creatinine AS VARCHAR) = 'nan'))) AND (avg_creatinine IS NULL OR (avg_creatinine >= 0.2 AND avg_creatinine <= 25 AND NOT (CAST(avg_creatinine AS VARCHAR) = 'nan'))) AND (max_sodium IS NULL OR (max_sodium >= 100 AND max_sodium <= 180 AND NOT (CAST(max_sodium AS VARCHAR) = 'nan'))) AND (min_sodium IS NULL OR (min_sodium >= 100 AND min_sodium <= 180 AND NOT (CAST(min_sodium AS VARCHAR) = 'nan'))) AND (avg_sodium IS NULL OR (avg_sodium >= 100 AND avg_sodium <= 180 AND NOT (CAST(avg_sodium AS VARCHAR) = 'nan'))) AND NOT (min_sodium IS NOT NULL AND max_sodium IS NOT NULL AND NOT (CAST(min_sodium AS VARCHAR) = 'nan') AND NOT (CAST(max_sodium AS VARCHAR) = 'nan') AND min_sodium > max_sodium) AND NOT (min_creatinine IS NOT NULL AND max_creatinine IS NOT NULL AND NOT (CAST(min_creatinine AS VARCHAR) = 'nan') AND NOT (CAST(max_creatinine AS VARCHAR) = 'nan') AND min_creatinine > max_creatinine) AND NOT (min_wbc IS NOT NULL AND max_wbc IS NOT NULL AND NOT (CAST(min_wbc AS VARCHAR) = 'nan') AND NOT (CAST(max_wbc AS VARCHAR) = 'nan') AND min_wbc > max_wbc)),
 bases AS (
   SELECT request_id, 'age' AS feature, coalesce(age, (18 + 100) / 2.0) AS base, CAST(18 AS DOUBLE) AS lo, CAST(100 AS DOUBLE) AS hi FROM valid
   UNION ALL
@@ -376,4 +396,14 @@ means AS (
 terms AS (SELECT term AS feature FROM logit_coefficients WHERE term <> '(intercept)')
 SELECT t.feature, coalesce(m.m, 0.0) / (SELECT sum(m) FROM means) AS importance
 FROM terms t LEFT JOIN means m USING (feature)""",
+    "validate_requests": f"""
+WITH requests AS (
+  SELECT *, (max_sodium + min_sodium) / 2 AS avg_sodium
+  FROM risk_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1
+),
+checked AS (SELECT request_id, {_messages()} AS messages FROM requests)
+SELECT request_id, len(messages) = 0 AS is_valid, messages FROM checked""",
+    "validate_feature_rows": _with(f"""
+, checked AS (SELECT patientunitstayid, {_messages()} AS messages FROM features)
+SELECT patientunitstayid, len(messages) = 0 AS is_valid, messages FROM checked"""),
 }
