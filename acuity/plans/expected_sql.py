@@ -153,6 +153,8 @@ def _messages() -> str:
             f"  list_filter([\n    {pairs}], lambda m: m IS NOT NULL))")
 
 
+_LABEL_CASES = "\n       ".join(f"WHEN '{k}' THEN '{v}'" for k, v in P.DISPLAY_LABELS.items())
+
 NUMERIC_LIST = ", ".join(P.NUMERIC_FEATURES)
 FEATURE_LIST = ", ".join(P.FEATURES)
 NO_LAB_LIST = ", ".join(c for c in P.FEATURES if c not in P.LAB_COLUMNS)
@@ -406,4 +408,12 @@ SELECT request_id, len(messages) = 0 AS is_valid, messages FROM checked""",
     "validate_feature_rows": _with(f"""
 , checked AS (SELECT patientunitstayid, {_messages()} AS messages FROM features)
 SELECT patientunitstayid, len(messages) = 0 AS is_valid, messages FROM checked"""),
+    "feature_display_labels": f"""
+SELECT term AS feature,
+       CASE term
+       {_LABEL_CASES}
+       ELSE array_to_string(list_transform(string_split(replace(term, '_', ' '), ' '),
+                                           lambda w: upper(w[1]) || lower(w[2:])), ' ')
+       END AS label
+FROM logit_coefficients WHERE term <> '(intercept)'""",
 }
