@@ -21,15 +21,54 @@ def _with(select: str) -> str:
     return f"WITH RECURSIVE {_ROLLUPS}\n{select}"
 
 
-def _term_values(source: str) -> str:
-    """One row per stay and encoded term, with the term's value, for the coefficient table's terms."""
-    parts = [f"SELECT patientunitstayid, 'gender_' || gender AS term, 1.0 AS value FROM {source}",
-             f"SELECT patientunitstayid, 'ethnicity_' || ethnicity AS term, 1.0 AS value FROM {source}"]
-    parts += [f"SELECT patientunitstayid, '{c}' AS term, CAST({c} AS DOUBLE) AS value FROM {source}"
+def _term_values(source: str, key: str = "patientunitstayid") -> str:
+    """One row per row of ``source`` and encoded term, with the term's value."""
+    parts = [f"SELECT {key}, 'gender_' || gender AS term, 1.0 AS value FROM {source}",
+             f"SELECT {key}, 'ethnicity_' || ethnicity AS term, 1.0 AS value FROM {source}"]
+    parts += [f"SELECT {key}, '{c}' AS term, CAST({c} AS DOUBLE) AS value FROM {source}"
               for c in P.NUMERIC_FEATURES]
     return "\nUNION ALL\n".join(parts)
 
 
+def _forest_walk(source: str, key: str, prefix: str) -> str:
+    """CTEs ``<prefix>forest`` (probability, spread, tree probabilities per row of ``source``) and
+    ``<prefix>logit`` (logistic probability), by walking every tree from its root."""
+    return f"""
+, {prefix}values AS (
+{_term_values(source, key)}
+),
+{prefix}starts AS (SELECT s.{key}, t.tree_id FROM {source} s
+                   CROSS JOIN (SELECT DISTINCT tree_id FROM forest_nodes) t),
+{prefix}walk AS (
+  SELECT {key}, tree_id, 0 AS node_id FROM {prefix}starts
+  UNION ALL
+  SELECT w.{key}, w.tree_id,
+         CASE WHEN coalesce(v.value, CASE WHEN n.feature LIKE 'gender\\_%' ESCAPE '\\'
+                                           OR n.feature LIKE 'ethnicity\\_%' ESCAPE '\\' THEN 0.0 END)
+                   <= n.threshold
+              THEN n.left_child ELSE n.right_child END
+  FROM {prefix}walk w
+  JOIN forest_nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
+  LEFT JOIN {prefix}values v ON v.{key} = w.{key} AND v.term = n.feature
+  WHERE n.feature IS NOT NULL AND n.left_child IS NOT NULL AND n.right_child IS NOT NULL
+),
+{prefix}forest AS (
+  SELECT w.{key}, avg(n.value) AS probability, stddev_pop(n.value) AS spread
+  FROM {prefix}walk w JOIN forest_nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
+  WHERE n.feature IS NULL OR n.left_child IS NULL OR n.right_child IS NULL
+  GROUP BY w.{key}
+),
+{prefix}logit AS (
+  SELECT s.{key},
+         1.0 / (1.0 + exp(-((SELECT coefficient FROM logit_coefficients WHERE term = '(intercept)')
+                             + coalesce(c.total, 0.0)))) AS probability
+  FROM {source} s
+  LEFT JOIN (SELECT v.{key}, sum(t.coefficient * v.value) AS total
+             FROM {prefix}values v JOIN logit_coefficients t ON t.term = v.term
+             GROUP BY v.{key}) c ON c.{key} = s.{key}
+)"""
+
+
 _LINEAR = f"""
 , onehot_and_numeric AS (
 {_term_values('features')}
@@ -155,6 +194,11 @@ def _messages() -> str:
 
 _LABEL_CASES = "\n       ".join(f"WHEN '{k}' THEN '{v}'" for k, v in P.DISPLAY_LABELS.items())
 
+_FILLED_INPUTS = ",\n         ".join(
+    [f"coalesce({c}, (SELECT {c} FROM fills)) AS {c}" for c in P.NUMERIC_FEATURES if c not in
+     ("num_unique_meds", "vasopressin", "norepinephrine", "dopamine", "acutephysiologyscore",
+      "apachescore", "predictedicumortality", "predictedhospitalmortality")])
+
 NUMERIC_LIST = ", ".join(P.NUMERIC_FEATURES)
 FEATURE_LIST = ", ".join(P.FEATURES)
 NO_LAB_LIST = ", ".join(c for c in P.FEATURES if c not in P.LAB_COLUMNS)
@@ -416,4 +460,37 @@ SELECT term AS feature,
                                            lambda w: upper(w[1]) || lower(w[2:])), ' ')
        END AS label
 FROM logit_coefficients WHERE term <> '(intercept)'""",
+    "score_risk_requests": _with(f"""
+, req AS (
+  SELECT *, (max_sodium + min_sodium) / 2 AS avg_sodium
+  FROM risk_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1
+),
+checked AS (SELECT req.*, {_messages()} AS messages FROM req),
+valid_inputs AS (
+  SELECT request_id, gender, ethnicity,
+         {_FILLED_INPUTS},
+         0.0 AS num_unique_meds, 0.0 AS vasopressin, 0.0 AS norepinephrine, 0.0 AS dopamine,
+         0.0 AS acutephysiologyscore, 0.0 AS apachescore, 0.0 AS predictedicumortality,
+         0.0 AS predictedhospitalmortality
+  FROM checked WHERE len(messages) = 0
+)
+{_forest_walk('valid_inputs', 'request_id', 'r_')},
+chosen AS (
+  SELECT c.request_id, c.model_choice, len(c.messages) = 0 AS is_valid, c.messages,
+         CASE WHEN len(c.messages) = 0 AND c.model_choice = 'Random Forest' THEN f.probability
+              WHEN len(c.messages) = 0 AND c.model_choice = 'Logistic Regression' THEN l.probability
+         END AS probability,
+         CASE WHEN len(c.messages) = 0 AND c.model_choice = 'Random Forest' THEN f.spread END AS spread
+  FROM checked c
+  LEFT JOIN r_forest f USING (request_id)
+  LEFT JOIN r_logit l USING (request_id)
+)
+SELECT request_id, model_choice, is_valid, messages, probability, probability * 100 AS risk_percent,
+       CASE WHEN probability IS NULL THEN NULL WHEN probability * 100 < 5 THEN 'Low'
+            WHEN probability * 100 < 20 THEN 'Moderate' ELSE 'High' END AS tier,
+       CASE WHEN spread IS NOT NULL
+            THEN greatest(0.0, probability - least(1.0, 1.96 * spread)) * 100 END AS low_percent,
+       CASE WHEN spread IS NOT NULL
+            THEN least(1.0, probability + least(1.0, 1.96 * spread)) * 100 END AS high_percent
+FROM chosen"""),
 }
