@@ -199,6 +199,22 @@ _FILLED_INPUTS = ",\n         ".join(
      ("num_unique_meds", "vasopressin", "norepinephrine", "dopamine", "acutephysiologyscore",
       "apachescore", "predictedicumortality", "predictedhospitalmortality")])
 
+# What-if sweeps: the base of each sweepable feature, and the inputs with one feature swept.
+_SWEEP_BASES = """  SELECT request_id, 'age' AS feature, 0 AS k, coalesce(age, (18 + 100) / 2.0) AS base, CAST(18 AS DOUBLE) AS lo, CAST(100 AS DOUBLE) AS hi FROM valid\n  UNION ALL\n  SELECT request_id, 'max_creatinine' AS feature, 1 AS k, coalesce(max_creatinine, (0.3 + 10) / 2.0) AS base, CAST(0.3 AS DOUBLE) AS lo, CAST(10 AS DOUBLE) AS hi FROM valid\n  UNION ALL\n  SELECT request_id, 'avg_creatinine' AS feature, 2 AS k, coalesce(avg_creatinine, (0.3 + 10) / 2.0) AS base, CAST(0.3 AS DOUBLE) AS lo, CAST(10 AS DOUBLE) AS hi FROM valid\n  UNION ALL\n  SELECT request_id, 'max_heart_rate' AS feature, 3 AS k, coalesce(max_heart_rate, (40 + 200) / 2.0) AS base, CAST(40 AS DOUBLE) AS lo, CAST(200 AS DOUBLE) AS hi FROM valid\n  UNION ALL\n  SELECT request_id, 'min_systolic_bp' AS feature, 4 AS k, coalesce(min_systolic_bp, (60 + 200) / 2.0) AS base, CAST(60 AS DOUBLE) AS lo, CAST(200 AS DOUBLE) AS hi FROM valid\n  UNION ALL\n  SELECT request_id, 'avg_diastolic_bp' AS feature, 5 AS k, coalesce(avg_diastolic_bp, (40 + 120) / 2.0) AS base, CAST(40 AS DOUBLE) AS lo, CAST(120 AS DOUBLE) AS hi FROM valid\n  UNION ALL\n  SELECT request_id, 'max_wbc' AS feature, 6 AS k, coalesce(max_wbc, (1 + 50) / 2.0) AS base, CAST(1 AS DOUBLE) AS lo, CAST(50 AS DOUBLE) AS hi FROM valid\n  UNION ALL\n  SELECT request_id, 'avg_wbc' AS feature, 7 AS k, coalesce(avg_wbc, (1 + 50) / 2.0) AS base, CAST(1 AS DOUBLE) AS lo, CAST(50 AS DOUBLE) AS hi FROM valid\n  UNION ALL\n  SELECT request_id, 'max_sodium' AS feature, 8 AS k, coalesce(max_sodium, (120 + 180) / 2.0) AS base, CAST(120 AS DOUBLE) AS lo, CAST(180 AS DOUBLE) AS hi FROM valid\n  UNION ALL\n  SELECT request_id, 'min_sodium' AS feature, 9 AS k, coalesce(min_sodium, (120 + 180) / 2.0) AS base, CAST(120 AS DOUBLE) AS lo, CAST(180 AS DOUBLE) AS hi FROM valid"""
+_SWEPT_COLUMNS = """CASE WHEN pt.feature = 'age' THEN pt.value ELSE f.age END AS age,
+         CASE WHEN pt.feature = 'max_heart_rate' THEN pt.value ELSE f.max_heart_rate END AS max_heart_rate,
+         CASE WHEN pt.feature = 'min_systolic_bp' THEN pt.value ELSE f.min_systolic_bp END AS min_systolic_bp,
+         CASE WHEN pt.feature = 'avg_diastolic_bp' THEN pt.value ELSE f.avg_diastolic_bp END AS avg_diastolic_bp,
+         CASE WHEN pt.feature = 'max_wbc' THEN pt.value ELSE f.max_wbc END AS max_wbc,
+         f.min_wbc AS min_wbc,
+         CASE WHEN pt.feature = 'avg_wbc' THEN pt.value ELSE f.avg_wbc END AS avg_wbc,
+         CASE WHEN pt.feature = 'max_creatinine' THEN pt.value ELSE f.max_creatinine END AS max_creatinine,
+         f.min_creatinine AS min_creatinine,
+         CASE WHEN pt.feature = 'avg_creatinine' THEN pt.value ELSE f.avg_creatinine END AS avg_creatinine,
+         CASE WHEN pt.feature = 'max_sodium' THEN pt.value ELSE f.max_sodium END AS max_sodium,
+         CASE WHEN pt.feature = 'min_sodium' THEN pt.value ELSE f.min_sodium END AS min_sodium,
+         CASE WHEN pt.feature = 'max_sodium' THEN (pt.value + f.min_sodium) / 2 WHEN pt.feature = 'min_sodium' THEN (f.max_sodium + pt.value) / 2 ELSE f.avg_sodium END AS avg_sodium"""
+
 NUMERIC_LIST = ", ".join(P.NUMERIC_FEATURES)
 FEATURE_LIST = ", ".join(P.FEATURES)
 NO_LAB_LIST = ", ".join(c for c in P.FEATURES if c not in P.LAB_COLUMNS)
@@ -493,4 +509,51 @@ SELECT request_id, model_choice, is_valid, messages, probability, probability *
        CASE WHEN spread IS NOT NULL
             THEN least(1.0, probability + least(1.0, 1.96 * spread)) * 100 END AS high_percent
 FROM chosen"""),
+    "what_if_curves": _with(f"""
+, req AS (
+  SELECT *, (max_sodium + min_sodium) / 2 AS avg_sodium
+  FROM risk_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1
+),
+checked AS (SELECT req.*, {_messages()} AS messages FROM req),
+valid AS (SELECT * FROM checked WHERE len(messages) = 0),
+bounds AS (
+{_SWEEP_BASES}
+),
+ends AS (
+  SELECT request_id, feature, k, lo, hi, greatest(lo, 0.5 * base) AS s0,
+         CASE WHEN base > 0 THEN least(hi, 1.5 * base) ELSE 0.5 * hi END AS e0
+  FROM bounds
+),
+ranges AS (
+  SELECT request_id, feature, k,
+         least(CASE WHEN s0 >= e0 THEN lo ELSE s0 END, CASE WHEN s0 >= e0 THEN hi ELSE e0 END) AS rs,
+         greatest(CASE WHEN s0 >= e0 THEN lo ELSE s0 END, CASE WHEN s0 >= e0 THEN hi ELSE e0 END) AS re
+  FROM ends
+),
+points AS (
+  SELECT r.request_id, r.feature, r.k, p.point, r.rs + p.point * (r.re - r.rs) / 29.0 AS value
+  FROM ranges r JOIN (SELECT range AS point FROM range(30)) p ON p.point >= 0
+),
+filled AS (
+  SELECT request_id, model_choice, gender, ethnicity,
+         {_FILLED_INPUTS}
+  FROM valid
+),
+swept AS (
+  SELECT pt.request_id * 1000 + pt.k * 30 + pt.point AS sweep_key, pt.request_id, pt.feature, pt.point,
+         pt.value, f.model_choice, f.gender, f.ethnicity,
+         {_SWEPT_COLUMNS},
+         0.0 AS num_unique_meds, 0.0 AS vasopressin, 0.0 AS norepinephrine, 0.0 AS dopamine,
+         0.0 AS acutephysiologyscore, 0.0 AS apachescore, 0.0 AS predictedicumortality,
+         0.0 AS predictedhospitalmortality
+  FROM points pt JOIN filled f USING (request_id)
+)
+{_forest_walk('swept', 'sweep_key', 'w_')}
+SELECT s.request_id, s.feature, CAST(s.point AS INTEGER) AS point, s.value,
+       CASE WHEN s.model_choice = 'Random Forest' THEN f.probability
+            WHEN s.model_choice = 'Logistic Regression' THEN l.probability END * 100 AS risk_percent
+FROM swept s
+LEFT JOIN w_forest f USING (sweep_key)
+LEFT JOIN w_logit l USING (sweep_key)
+WHERE s.model_choice IN ('Random Forest', 'Logistic Regression')"""),
 }
