@@ -195,25 +195,29 @@ def _messages() -> str:
 _LABEL_CASES = "\n       ".join(f"WHEN '{k}' THEN '{v}'" for k, v in P.DISPLAY_LABELS.items())
 
 _FILLED_INPUTS = ",\n         ".join(
-    [f"coalesce({c}, (SELECT {c} FROM fills)) AS {c}" for c in P.NUMERIC_FEATURES if c not in
-     ("num_unique_meds", "vasopressin", "norepinephrine", "dopamine", "acutephysiologyscore",
-      "apachescore", "predictedicumortality", "predictedhospitalmortality")])
+    f"coalesce({c}, (SELECT {c} FROM fills)) AS {c}"
+    for c in P.NUMERIC_FEATURES if c not in {d for d, _, _ in P.FORM_DEFAULTS})
 
 # What-if sweeps: the base of each sweepable feature, and the inputs with one feature swept.
-_SWEEP_BASES = """  SELECT request_id, 'age' AS feature, 0 AS k, coalesce(age, (18 + 100) / 2.0) AS base, CAST(18 AS DOUBLE) AS lo, CAST(100 AS DOUBLE) AS hi FROM valid\n  UNION ALL\n  SELECT request_id, 'max_creatinine' AS feature, 1 AS k, coalesce(max_creatinine, (0.3 + 10) / 2.0) AS base, CAST(0.3 AS DOUBLE) AS lo, CAST(10 AS DOUBLE) AS hi FROM valid\n  UNION ALL\n  SELECT request_id, 'avg_creatinine' AS feature, 2 AS k, coalesce(avg_creatinine, (0.3 + 10) / 2.0) AS base, CAST(0.3 AS DOUBLE) AS lo, CAST(10 AS DOUBLE) AS hi FROM valid\n  UNION ALL\n  SELECT request_id, 'max_heart_rate' AS feature, 3 AS k, coalesce(max_heart_rate, (40 + 200) / 2.0) AS base, CAST(40 AS DOUBLE) AS lo, CAST(200 AS DOUBLE) AS hi FROM valid\n  UNION ALL\n  SELECT request_id, 'min_systolic_bp' AS feature, 4 AS k, coalesce(min_systolic_bp, (60 + 200) / 2.0) AS base, CAST(60 AS DOUBLE) AS lo, CAST(200 AS DOUBLE) AS hi FROM valid\n  UNION ALL\n  SELECT request_id, 'avg_diastolic_bp' AS feature, 5 AS k, coalesce(avg_diastolic_bp, (40 + 120) / 2.0) AS base, CAST(40 AS DOUBLE) AS lo, CAST(120 AS DOUBLE) AS hi FROM valid\n  UNION ALL\n  SELECT request_id, 'max_wbc' AS feature, 6 AS k, coalesce(max_wbc, (1 + 50) / 2.0) AS base, CAST(1 AS DOUBLE) AS lo, CAST(50 AS DOUBLE) AS hi FROM valid\n  UNION ALL\n  SELECT request_id, 'avg_wbc' AS feature, 7 AS k, coalesce(avg_wbc, (1 + 50) / 2.0) AS base, CAST(1 AS DOUBLE) AS lo, CAST(50 AS DOUBLE) AS hi FROM valid\n  UNION ALL\n  SELECT request_id, 'max_sodium' AS feature, 8 AS k, coalesce(max_sodium, (120 + 180) / 2.0) AS base, CAST(120 AS DOUBLE) AS lo, CAST(180 AS DOUBLE) AS hi FROM valid\n  UNION ALL\n  SELECT request_id, 'min_sodium' AS feature, 9 AS k, coalesce(min_sodium, (120 + 180) / 2.0) AS base, CAST(120 AS DOUBLE) AS lo, CAST(180 AS DOUBLE) AS hi FROM valid"""
-_SWEPT_COLUMNS = """CASE WHEN pt.feature = 'age' THEN pt.value ELSE f.age END AS age,
-         CASE WHEN pt.feature = 'max_heart_rate' THEN pt.value ELSE f.max_heart_rate END AS max_heart_rate,
-         CASE WHEN pt.feature = 'min_systolic_bp' THEN pt.value ELSE f.min_systolic_bp END AS min_systolic_bp,
-         CASE WHEN pt.feature = 'avg_diastolic_bp' THEN pt.value ELSE f.avg_diastolic_bp END AS avg_diastolic_bp,
-         CASE WHEN pt.feature = 'max_wbc' THEN pt.value ELSE f.max_wbc END AS max_wbc,
-         f.min_wbc AS min_wbc,
-         CASE WHEN pt.feature = 'avg_wbc' THEN pt.value ELSE f.avg_wbc END AS avg_wbc,
-         CASE WHEN pt.feature = 'max_creatinine' THEN pt.value ELSE f.max_creatinine END AS max_creatinine,
-         f.min_creatinine AS min_creatinine,
-         CASE WHEN pt.feature = 'avg_creatinine' THEN pt.value ELSE f.avg_creatinine END AS avg_creatinine,
-         CASE WHEN pt.feature = 'max_sodium' THEN pt.value ELSE f.max_sodium END AS max_sodium,
-         CASE WHEN pt.feature = 'min_sodium' THEN pt.value ELSE f.min_sodium END AS min_sodium,
-         CASE WHEN pt.feature = 'max_sodium' THEN (pt.value + f.min_sodium) / 2 WHEN pt.feature = 'min_sodium' THEN (f.max_sodium + pt.value) / 2 ELSE f.avg_sodium END AS avg_sodium"""
+_SWEEP_BASES = "\n  UNION ALL\n".join(
+    f"  SELECT request_id, '{f}' AS feature, {i} AS k, coalesce({f}, ({lo} + {hi}) / 2.0) AS base, "
+    f"CAST({lo} AS DOUBLE) AS lo, CAST({hi} AS DOUBLE) AS hi FROM valid"
+    for i, (f, lo, hi) in enumerate(P.SWEEP_BOUNDS))
+_SWEEPABLE = {f for f, _, _ in P.SWEEP_BOUNDS}
+_FORM_NUMERIC = [c for c in P.NUMERIC_FEATURES if c not in {c for c, _, _ in P.FORM_DEFAULTS}]
+
+
+def _swept(c: str) -> str:
+    if c in _SWEEPABLE:
+        return f"CASE WHEN pt.feature = '{c}' THEN pt.value ELSE f.{c} END AS {c}"
+    if c == "avg_sodium":
+        return ("CASE WHEN pt.feature = 'max_sodium' THEN (pt.value + f.min_sodium) / 2 "
+                "WHEN pt.feature = 'min_sodium' THEN (f.max_sodium + pt.value) / 2 "
+                "ELSE f.avg_sodium END AS avg_sodium")
+    return f"f.{c} AS {c}"
+
+
+_SWEPT_COLUMNS = ",\n         ".join(_swept(c) for c in _FORM_NUMERIC)
 
 NUMERIC_LIST = ", ".join(P.NUMERIC_FEATURES)
 FEATURE_LIST = ", ".join(P.FEATURES)
@@ -397,32 +401,15 @@ SELECT patientunitstayid, subgroup FROM (
     CASE WHEN trim(ethnicity) NOT IN ('nan', 'unknown', '') THEN 'Ethnicity: ' || trim(ethnicity) END
   ]) AS subgroup FROM features)
 WHERE subgroup IS NOT NULL"""),
-    "sweep_range": """
+    "sweep_range": f"""
 WITH requests AS (
   SELECT *, (max_sodium + min_sodium) / 2 AS avg_sodium
   FROM risk_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1
 ),
-valid AS (SELECT * FROM requests WHERE (age IS NULL OR (age >= 18 AND age <= 120 AND NOT (CAST(age AS VARCHAR) = 'nan'))) AND (max_heart_rate IS NULL OR (max_heart_rate >= 20 AND max_heart_rate <= 250 AND NOT (CAST(max_heart_rate AS VARCHAR) = 'nan'))) AND (min_systolic_bp IS NULL OR (min_systolic_bp >= 40 AND min_systolic_bp <= 250 AND NOT (CAST(min_systolic_bp AS VARCHAR) = 'nan'))) AND (avg_diastolic_bp IS NULL OR (avg_diastolic_bp >= 20 AND avg_diastolic_bp <= 150 AND NOT (CAST(avg_diastolic_bp AS VARCHAR) = 'nan'))) AND (max_wbc IS NULL OR (max_wbc >= 0.5 AND max_wbc <= 100 AND NOT (CAST(max_wbc AS VARCHAR) = 'nan'))) AND (min_wbc IS NULL OR (min_wbc >= 0.5 AND min_wbc <= 100 AND NOT (CAST(min_wbc AS VARCHAR) = 'nan'))) AND (avg_wbc IS NULL OR (avg_wbc >= 0.5 AND avg_wbc <= 100 AND NOT (CAST(avg_wbc AS VARCHAR) = 'nan'))) AND (max_creatinine IS NULL OR (max_creatinine >= 0.2 AND max_creatinine <= 25 AND NOT (CAST(max_creatinine AS VARCHAR) = 'nan'))) AND (min_creatinine IS NULL OR (min_creatinine >= 0.2 AND min_creatinine <= 25 AND NOT (CAST(min_creatinine AS VARCHAR) = 'nan'))) AND (avg_creatinine IS NULL OR (avg_creatinine >= 0.2 AND avg_creatinine <= 25 AND NOT (CAST(avg_creatinine AS VARCHAR) = 'nan'))) AND (max_sodium IS NULL OR (max_sodium >= 100 AND max_sodium <= 180 AND NOT (CAST(max_sodium AS VARCHAR) = 'nan'))) AND (min_sodium IS NULL OR (min_sodium >= 100 AND min_sodium <= 180 AND NOT (CAST(min_sodium AS VARCHAR) = 'nan'))) AND (avg_sodium IS NULL OR (avg_sodium >= 100 AND avg_sodium <= 180 AND NOT (CAST(avg_sodium AS VARCHAR) = 'nan'))) AND NOT (min_sodium IS NOT NULL AND max_sodium IS NOT NULL AND NOT (CAST(min_sodium AS VARCHAR) = 'nan') AND NOT (CAST(max_sodium AS VARCHAR) = 'nan') AND min_sodium > max_sodium) AND NOT (min_creatinine IS NOT NULL AND max_creatinine IS NOT NULL AND NOT (CAST(min_creatinine AS VARCHAR) = 'nan') AND NOT (CAST(max_creatinine AS VARCHAR) = 'nan') AND min_creatinine > max_creatinine) AND NOT (min_wbc IS NOT NULL AND max_wbc IS NOT NULL AND NOT (CAST(min_wbc AS VARCHAR) = 'nan') AND NOT (CAST(max_wbc AS VARCHAR) = 'nan') AND min_wbc > max_wbc)),
+checked AS (SELECT requests.*, {_messages()} AS messages FROM requests),
+valid AS (SELECT * FROM checked WHERE len(messages) = 0),
 bases AS (
-  SELECT request_id, 'age' AS feature, coalesce(age, (18 + 100) / 2.0) AS base, CAST(18 AS DOUBLE) AS lo, CAST(100 AS DOUBLE) AS hi FROM valid
-  UNION ALL
-  SELECT request_id, 'max_creatinine' AS feature, coalesce(max_creatinine, (0.3 + 10) / 2.0) AS base, CAST(0.3 AS DOUBLE) AS lo, CAST(10 AS DOUBLE) AS hi FROM valid
-  UNION ALL
-  SELECT request_id, 'avg_creatinine' AS feature, coalesce(avg_creatinine, (0.3 + 10) / 2.0) AS base, CAST(0.3 AS DOUBLE) AS lo, CAST(10 AS DOUBLE) AS hi FROM valid
-  UNION ALL
-  SELECT request_id, 'max_heart_rate' AS feature, coalesce(max_heart_rate, (40 + 200) / 2.0) AS base, CAST(40 AS DOUBLE) AS lo, CAST(200 AS DOUBLE) AS hi FROM valid
-  UNION ALL
-  SELECT request_id, 'min_systolic_bp' AS feature, coalesce(min_systolic_bp, (60 + 200) / 2.0) AS base, CAST(60 AS DOUBLE) AS lo, CAST(200 AS DOUBLE) AS hi FROM valid
-  UNION ALL
-  SELECT request_id, 'avg_diastolic_bp' AS feature, coalesce(avg_diastolic_bp, (40 + 120) / 2.0) AS base, CAST(40 AS DOUBLE) AS lo, CAST(120 AS DOUBLE) AS hi FROM valid
-  UNION ALL
-  SELECT request_id, 'max_wbc' AS feature, coalesce(max_wbc, (1 + 50) / 2.0) AS base, CAST(1 AS DOUBLE) AS lo, CAST(50 AS DOUBLE) AS hi FROM valid
-  UNION ALL
-  SELECT request_id, 'avg_wbc' AS feature, coalesce(avg_wbc, (1 + 50) / 2.0) AS base, CAST(1 AS DOUBLE) AS lo, CAST(50 AS DOUBLE) AS hi FROM valid
-  UNION ALL
-  SELECT request_id, 'max_sodium' AS feature, coalesce(max_sodium, (120 + 180) / 2.0) AS base, CAST(120 AS DOUBLE) AS lo, CAST(180 AS DOUBLE) AS hi FROM valid
-  UNION ALL
-  SELECT request_id, 'min_sodium' AS feature, coalesce(min_sodium, (120 + 180) / 2.0) AS base, CAST(120 AS DOUBLE) AS lo, CAST(180 AS DOUBLE) AS hi FROM valid
+{_SWEEP_BASES}
 ),
 ends AS (
   SELECT request_id, feature, base, lo, hi, greatest(lo, 0.5 * base) AS s0,
