@@ -11,7 +11,6 @@ from acuity.sources.tables import table_path
 
 # A word is a run of anything but these six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
-BLANK = r"[\x20\x09-\x0D]"
 
 
 def read_corpus(spark: SparkSession, location: str, name: str = "documents") -> DataFrame:
@@ -24,6 +23,23 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def spaced(text: Column) -> Column:
+    """The text with its five other white-space characters turned into spaces."""
+    for blank in "\t\n\x0b\x0c\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return text
+
+
+def words_of(text: Column) -> Column:
+    """The text's words in order; a plain split does it faster than matching ``WORD``."""
+    return F.array_remove(F.split(spaced(text), " "), "")
+
+
+def text_hash(text: Column) -> Column:
+    """Tells documents of one id apart; NULL counts as the empty text."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def fresh(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it (column names ignore case)."""
     taken = {c.lower() for c in df.columns}

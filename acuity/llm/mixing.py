@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from acuity.llm.common import WORD, fresh
+from acuity.llm.common import fresh, text_hash, words_of
+from acuity.plans.materialize import materialize
 
 WEIGHTS = (5, 2, 1)
 VOLUME = 1.5     # words of the mix per word of the input
@@ -30,7 +31,7 @@ _OWN = ("size", "source_size", "target", "copies", "block", "rank", "offset", "t
 
 def text_size(text: Column) -> Column:
     """Words of a text; 0 for NULL."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    return F.size(words_of(F.coalesce(text, F.lit("")))).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, volume: float = VOLUME,
@@ -68,21 +69,35 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, volu
 
     A NULL text has size 0; it is laid out like any other and takes no words.
     NULL is a source of its own.  Repeated rows are separate documents.  Input
-    columns named as the operator's own are left out.  Equal input gives equal copies, in
-    whatever order it arrives: ties between equal ids are broken by the text,
-    and rows equal in all three are interchangeable.  An empty table gives none.
+    columns named as the operator's own are left out.  Equal input gives equal
+    copies, in whatever order it arrives: ties between equal ids are broken by
+    the text, and rows equal in both are interchangeable.  An empty table gives
+    none.
     """
     documents = documents.drop(*_OWN)
-    sized = documents.withColumn("size", text_size(F.col("text")))
+    sized = materialize(documents.withColumns({"size": text_size(F.col("text")), "tie": text_hash(F.col("text"))}),
+                        "sized_documents")
+    return _with_copies(sized, weights, volume, repeats, seed).select(
+        *documents.columns, "size", "source_size", "target", "copies")
+
+
+def plan_mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, volume: float = VOLUME,
+             repeats: float = REPEATS, seed: int = 17) -> DataFrame:
+    """The same decisions as ``mix_sources`` without the texts: doc_id, source and the four added columns."""
+    sized = materialize(documents.select("doc_id", "source", text_size(F.col("text")).alias("size"),
+                                         text_hash(F.col("text")).alias("tie")), "document_sizes")
+    return _with_copies(sized, weights, volume, repeats, seed).select(
+        "doc_id", "source", "size", "source_size", "target", "copies")
+
+
+def _with_copies(sized: DataFrame, weights: tuple[float, ...], volume: float, repeats: float, seed: int) -> DataFrame:
     per_source = sized.groupBy("source").agg(F.count("*").alias("n"), F.sum("size").alias("source_size"))
     targets = source_targets(per_source, weights, volume, repeats)
 
     # Blocks: size class first, then a hash that spreads each class over about sqrt(n) blocks.
-    tie = F.xxhash64("doc_id", "text")
     size_class = F.floor(4 * F.log2(F.col("size") + 1)).cast("long")
-    spread = F.pmod(F.xxhash64(tie, F.lit(seed)), F.ceil(F.sqrt("n")).cast("long"))
-    keyed = (sized.withColumn("tie", tie)
-             .join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    spread = F.pmod(F.xxhash64("tie", F.lit(seed)), F.ceil(F.sqrt("n")).cast("long"))
+    keyed = (sized.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
              .withColumn("block", F.struct(size_class.alias("c"), spread.alias("s"))).drop("n"))
     totals = keyed.groupBy("source", "block").agg(F.count("*").alias("in_block"))
     ahead = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -96,16 +111,13 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, volu
     start = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     position = F.col("offset") + F.col("rank")
     crossed = F.floor(position * expected + start) - F.floor((position - 1) * expected + start)
-    copies = F.least(crossed, F.ceil(expected)).cast("int")
-    return ranked.withColumn("copies", copies).select(
-        *documents.columns, "size", "source_size", "target", "copies")
+    return ranked.withColumn("copies", F.least(crossed, F.ceil(expected)).cast("int"))
 
 
 def take_mix(documents: DataFrame, **options) -> DataFrame:
     """The mix itself: every document as often as it is taken, with the input's columns."""
-    n, kept = fresh(documents, "nth"), {c: fresh(documents, c + "_given") for c in documents.columns
-                                       if c.lower() in _OWN}
-    mixed = mix_sources(documents.withColumnsRenamed(kept), **options).where(F.col("copies") > 0)
-    repeated = mixed.withColumn(n, F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    given = [F.col(kept.get(c, c)).alias(c) for c in documents.columns]
-    return repeated.select(*given)
+    aside = {c: fresh(documents, f"{c}_given") for c in documents.columns if c.lower() in _OWN}
+    mixed = mix_sources(documents.withColumnsRenamed(aside), **options).where(F.col("copies") > 0)
+    nth = fresh(mixed, "nth")
+    return mixed.withColumn(nth, F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
+        *[F.col(aside.get(c, c)).alias(c) for c in documents.columns])

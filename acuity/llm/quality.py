@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acuity.llm.common import WORD, fresh, let
+from acuity.llm.common import WORD, fresh, let, words_of
 
 # Frequent function words of English, French, German and Spanish.
 STOP_WORDS = (
@@ -47,13 +47,6 @@ THRESHOLDS = (
 )
 
 
-def _words(text: Column) -> Column:
-    """The text's words as an array; the white-space characters are unified first so that one plain split does."""
-    for blank in "\t\n\x0b\x0c\r":
-        text = F.replace(text, F.lit(blank), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
-
-
 def _occurrences(text: Column, characters: str) -> Column:
     """How often the given ASCII characters occur in the text."""
     return sum((F.octet_length(text) - F.octet_length(F.replace(text, F.lit(c), F.lit("")))
@@ -117,7 +110,7 @@ def text_measures(text: Column) -> Column:
             (c["lines"]["dup"] / n_lines).alias("dup_line_share"),
             (c["n_repeat_words"] / words).alias("repeat_word_share"))
 
-    return let(let(_words(text), counts), ratios)
+    return let(let(words_of(text), counts), ratios)
 
 
 def failed_rules(measures: Column | DataFrame, thresholds: tuple[Threshold, ...] = THRESHOLDS) -> Column:
