@@ -14,8 +14,10 @@ from acuity.llm.decontamination import find_contamination
 from acuity.llm.language_id import identify_languages, learn_languages
 from acuity.llm.line_dedup import attach_bitmaps, kept_lines
 from acuity.llm.mixing import plan_mix
+from acuity.llm.ppm import score_texts
 from acuity.llm.quality import assess_quality
 from acuity.llm.simhash import near_duplicates
+from acuity.llm.suffix_dedup import remove_repeats
 from acuity.llm.token_counts import count_tokens
 from acuity.llm.warc import archive_pages
 from acuity.session import location_tag, work_dir
@@ -84,3 +86,18 @@ def frequent_line_removal(spark: SparkSession, location: str) -> DataFrame:
     kind = marked.schema["doc_id"].dataType.simpleString()
     return marked.select("doc_id", F.col("text").cast("binary").alias("text"), keep).mapInArrow(
         digest, f"doc_id {kind}, n_lines long, n_dropped long, kept_sha256 string")
+
+
+def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's log probability under a byte model and a word model of four fifths of them."""
+    documents = read_corpus(spark, location)
+    left_out = held_out(F.col("doc_id"), 5)
+    scored = score_texts(documents, documents.where(~left_out))
+    return scored.select("doc_id", left_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def repeated_passage_removal(spark: SparkSession, location: str) -> DataFrame:
+    """How many bytes every document loses to passages that also start earlier, and a digest of what stays."""
+    return remove_repeats(read_corpus(spark, location)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acuity.llm.common import fresh
+from acuity.llm.common import fresh, text_hash
 from acuity.llm.components import connected_components
 from acuity.plans.materialize import materialize
 
@@ -41,15 +41,17 @@ def fingerprint(text: bytes | None, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """doc_id and fingerprint (its 64 bits as a long) of every document."""
+    """doc_id, text_hash and fingerprint (its 64 bits as a long) of every document."""
     def hashed(batches):
         for batch in batches:
-            own = np.array([fingerprint(t, shingle) for t in batch.column(1).to_pylist()], np.uint64)
-            yield pa.record_batch([batch.column(0), pa.array(own.view(np.int64))], names=["doc_id", "fingerprint"])
+            own = np.array([fingerprint(t, shingle) for t in batch.column(2).to_pylist()], np.uint64)
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(own.view(np.int64))],
+                                  names=["doc_id", "text_hash", "fingerprint"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        hashed, f"doc_id {kind}, fingerprint long")
+    return documents.select("doc_id", text_hash(F.col("text")).alias("text_hash"),
+                            F.col("text").cast("binary").alias("text")).mapInArrow(
+        hashed, f"doc_id {kind}, text_hash long, fingerprint long")
 
 
 def _variants(batches):
@@ -111,6 +113,16 @@ def near_links(nodes: DataFrame, distance: int = DISTANCE) -> DataFrame:
     return met.select("group").mapInArrow(verify, "a long, b long")
 
 
+def _grouped(documents: DataFrame, shingle: int, distance: int) -> tuple[DataFrame, DataFrame]:
+    """Fingerprints of the documents, and per distinct fingerprint its first document and component."""
+    prints = materialize(fingerprints(documents, shingle), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash"))     # NULL ids last
+    nodes = materialize(prints.groupBy("fingerprint").agg(first.alias("first")), "distinct_fingerprints")
+    groups = connected_components(near_links(nodes, distance)).withColumnRenamed("node", "fingerprint")
+    return prints, nodes.join(groups, "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """doc_id, fingerprint and component_id (smallest doc_id reachable over links) of every document.
 
@@ -118,10 +130,21 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, distance: int
     any other.  Rows may repeat; a component whose ids are all NULL has a NULL
     component_id.  An empty table gives no rows.
     """
-    prints = materialize(fingerprints(documents, shingle), "fingerprints")
-    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
-    groups = connected_components(near_links(nodes, distance)).withColumnRenamed("node", "fingerprint")
-    placed = nodes.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    least = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    prints, placed = _grouped(documents, shingle, distance)
+    least = placed.groupBy("component").agg(F.min("first")["doc_id"].alias("component_id"))
     members = materialize(placed.join(least, "component").select("fingerprint", "component_id"), "near_groups")
     return prints.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def keep_one_per_group(documents: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
+    """One document of every group of near duplicates, the one with the smallest id, with all its columns.
+
+    Where that id's row is repeated, one of the equal rows stays.
+    """
+    _, placed = _grouped(documents, shingle, distance)
+    keep_id, keep_hash = fresh(documents, "keep_id"), fresh(documents, "keep_hash")
+    kept = materialize(placed.groupBy("component").agg(F.min("first").alias("first")).select(
+        F.col("first.doc_id").alias(keep_id), F.col("first.text_hash").alias(keep_hash)), "kept_documents")
+    return (documents.join(kept, documents["doc_id"].eqNullSafe(kept[keep_id])
+                           & (text_hash(documents["text"]) == kept[keep_hash]))
+            .dropDuplicates([keep_id, keep_hash]).select(*documents.columns))

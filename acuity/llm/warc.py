@@ -17,6 +17,7 @@ import struct
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.fs
@@ -163,7 +164,7 @@ def write_archives(records: DataFrame, folder: str, captured: str = "1970-01-01T
             return encode_record(headers | {"WARC-Refers-To": f"<urn:page:{refers_to}>", "WARC-Profile": profile}, http)
 
         every = rows()
-        sample = [row for row, _ in zip(every, range(_SAMPLE))]
+        sample = list(islice(every, _SAMPLE))
         if sample:
             path = f"{folder}/{uuid.uuid4().hex}.warc.zst"
             with _open(path, "w") as out:
