@@ -5,7 +5,9 @@ corpus.  Equal strings have the same smallest gram hash, their anchor, so
 suffixes are dealt to tasks by anchor and equal strings always meet.  Anchors
 seen once cannot repeat and stay home: a filter of fixed size, built from
 anchor counts, keeps nearly all of them back (what it lets through costs time,
-never results).  Equal stretches inside one task travel once.
+never results).  Where all occurrences of an anchor stand in equal stretches,
+the stretch's hash settles the matter; only where they differ do bytes travel,
+and equal stretches inside one block of text travel once.
 
 Each task orders its suffixes by deep-shallow sorting.  Multikey quicksort on
 eight-byte characters goes to a shallow depth; groups that still share their
@@ -29,7 +31,7 @@ from acuity.llm.common import text_hash
 from acuity.plans.materialize import materialize
 
 LENGTH = 100
-GRAM = 20                   # bytes of the grams whose smallest hash is a string's anchor
+GRAM = 32                   # bytes of the grams whose smallest hash is a string's anchor
 SHALLOW = 16                # bytes that multikey quicksort looks at before blind tries take over
 FILTER_BITS = 27            # the anchor filter has 2 ** FILTER_BITS bits, however large the corpus
 HOT_SHARE = 1e-6            # anchors of at least this share of all are dealt to several tasks
@@ -97,6 +99,10 @@ class Block:
         np.add.at(inside, np.minimum(ends, n), -1)
         return hashes, np.where(np.cumsum(inside[:-1]) > 0, least, _NONE)
 
+    def stretches(self, start: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """Hash of the bytes under ``count`` neighbouring strings."""
+        return self.hashes(start, count + self.length - 1) + count.astype(np.uint64)
+
     def anchors(self) -> np.ndarray:
         """The anchor at each place that is smallest for some string; places, unlike runs, show every repeat."""
         hashes, anchor = self._anchored()
@@ -194,6 +200,16 @@ def _ranges(doc: tuple[np.ndarray, ...], start: np.ndarray, end: np.ndarray) ->
     return (*doc, start, end)
 
 
+def _later(group: np.ndarray, doc: np.ndarray, mark: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Members that have an earlier one in their group; equal places (a repeated row) are one member."""
+    by = np.lexsort((at, mark, doc, group))
+    if not len(by):
+        return by
+    new = np.concatenate([[True], group[by][1:] != group[by][:-1]])
+    lead = by[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    return by[(doc[by] != doc[lead]) | (mark[by] != mark[lead]) | (at[by] != at[lead])]
+
+
 _SENT = ("route long, part int, parts int, doc_id long, text_hash long, start long, bytes long, passage binary")
 _FOUND = "doc_id long, text_hash long, start long, end long"
 
@@ -201,29 +217,35 @@ _FOUND = "doc_id long, text_hash long, start long, end long"
 def _send(batches, length: int, bits: np.ndarray, hot: dict[int, int]):
     """Stretches whose anchor may repeat, once per block of text; equal later ones leave as known ranges."""
     hot_anchors = np.array(sorted(hot), np.uint64)
+
+    def without_bytes(route, part, *place):
+        """Rows that need no sorting: known ranges (part 0), and stretches that their hash identifies (part 1)."""
+        n = len(route)
+        return pa.record_batch([pa.array(route.view(np.int64)), pa.array(np.full(n, part, np.int32)),
+                                pa.array(np.zeros(n, np.int32)), *map(pa.array, place), pa.nulls(n, pa.binary())],
+                               names=_columns(_SENT))
+
     for batch in batches:
         ids = np.array([_NO_ID if i is None else i for i in batch.column(0).to_pylist()], np.int64)
         marks = batch.column(1).to_numpy(zero_copy_only=False)
         for block in _blocks(batch.column(2).to_pylist(), length):
             start, count, anchor = block.runs()
             slot = anchor >> np.uint64(64 - FILTER_BITS)
-            maybe = (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-            start, count, anchor = start[maybe], count[maybe], anchor[maybe]
+            maybe, mixed = (bits[:, slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+            start, count, anchor, mixed = start[maybe], count[maybe], anchor[maybe], mixed[maybe]
             if not len(start):
                 continue
             row, at = block.place(start)
             doc, mark, size = ids[row], marks[row], count + length - 1
-            content = block.hashes(start, size) + count.astype(np.uint64)
-            by = np.lexsort((at, mark, doc, content))
-            new = np.concatenate([[True], np.diff(content[by]) != 0])
-            lead = by[np.flatnonzero(new)[np.cumsum(new) - 1]]
-            again = by[(doc[by] != doc[lead]) | (mark[by] != mark[lead]) | (at[by] != at[lead])]
+            content = block.stretches(start, count)
+            again = _later(content, doc, mark, at)
             d, m, s, e = _ranges((doc[again], mark[again]), at[again], at[again] + size[again])
-            known = [_mixed(s.astype(np.uint64)).view(np.int64), np.zeros(len(d), np.int32), np.zeros(len(d), np.int32),
-                     d, m, s, e - s]
-            yield pa.record_batch([*map(pa.array, known), pa.nulls(len(d), pa.binary())], names=_columns(_SENT))
-
-            sent = by[new]
+            yield without_bytes(_mixed(s.astype(np.uint64)), 0, d, m, s, e - s)
+            first = np.ones(len(start), bool)
+            first[again] = False
+            once = np.flatnonzero(first)
+            plain, sent = once[~mixed[once]], once[mixed[once]]
+            yield without_bytes(content[plain], 1, doc[plain], mark[plain], at[plain], size[plain])
             part, parts = np.zeros(len(sent), np.int32), np.ones(len(sent), np.int32)
             if len(hot_anchors):
                 is_hot = np.isin(anchor[sent], hot_anchors)
@@ -255,8 +277,11 @@ def _repeats(batches, length: int):
     def found(table: pa.Table):
         known = table.filter(pa.compute.is_null(table["passage"]))
         if len(known):
-            start = known["start"].to_numpy()
-            yield known["doc_id"].to_numpy(), known["text_hash"].to_numpy(), start, start + known["bytes"].to_numpy()
+            route, part, _, doc, mark, start, size = (known[c].to_numpy() for c in _columns(_SENT)[:7])
+            whole = np.flatnonzero(part == 1)
+            again = np.concatenate([np.flatnonzero(part == 0), whole[_later(
+                route[whole], doc[whole], mark[whole], start[whole])]])
+            yield doc[again], mark[again], start[again], start[again] + size[again]
         table = table.filter(pa.compute.is_valid(table["passage"]))
         if not len(table):
             return
@@ -275,10 +300,7 @@ def _repeats(batches, length: int):
         order, leaf = order[twins], leaf[twins]
         who = owner[order]
         d, m, s = doc[who], mark[who], at[who] + inner[order]
-        by = np.lexsort((s, m, d, leaf))
-        new = np.concatenate([[True], np.diff(leaf[by]) != 0])[:len(by)]
-        lead = by[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(by) else by
-        again = by[(d[by] != d[lead]) | (m[by] != m[lead]) | (s[by] != s[lead])]
+        again = _later(leaf, d, m, s)
         yield d[again], m[again], s[again], s[again] + length
 
     def settled(table: pa.Table):
@@ -318,15 +340,30 @@ def repeated_ranges(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in batches:
             for block in _blocks(batch.column(0).to_pylist(), length):
                 anchor, n = np.unique(block.anchors(), return_counts=True)
-                yield pa.record_batch([pa.array(anchor.view(np.int64)), pa.array(n)], names=["anchor", "n"])
-
-    counted = materialize(texts.select("text").mapInArrow(anchors, "anchor long, n long")
-                          .groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1"), "repeated_anchors")
+                if len(anchor):
+                    start, count, of = block.runs()
+                    by = np.argsort(of)
+                    content = block.stretches(start, count).view(np.int64)[by]
+                    first = np.searchsorted(of[by], anchor)
+                    yield pa.record_batch([*map(pa.array, (
+                        anchor.view(np.int64), n, np.diff(np.concatenate([first, [len(by)]])),
+                        np.minimum.reduceat(content, first), np.maximum.reduceat(content, first)))],
+                        names=["anchor", "n", "runs", "low", "high"])
+
+    counted = materialize(
+        texts.select("text").mapInArrow(anchors, "anchor long, n long, runs long, low long, high long")
+        .groupBy("anchor").agg(*[f(c).alias(c) for f, c in (
+            (F.sum, "n"), (F.sum, "runs"), (F.min, "low"), (F.max, "high"))]).where("n > 1")
+        .select("anchor", "n", ((F.col("low") != F.col("high")) | (F.col("n") > F.col("runs"))).alias("mixed")),
+        "repeated_anchors")
     slot = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    words = counted.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.call_function(
-        "shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))).alias("bits")).toPandas()
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
+    words = counted.groupBy(F.shiftright(slot, 6).alias("word")).agg(
+        F.bit_or(bit).alias("repeated"), F.coalesce(F.bit_or(F.when(F.col("mixed"), bit)), F.lit(0)).alias("mixed")
+    ).toPandas()
+    bits = np.zeros((2, 1 << (FILTER_BITS - 6)), np.uint64)
+    for row, name in zip(bits, ("repeated", "mixed")):
+        row[words["word"].to_numpy(np.int64)] = words[name].to_numpy(np.int64).view(np.uint64)
     total = counted.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     hot = {r.anchor % (1 << 64): -(-r.n // _HOT_ROWS) for r in counted.where(
         F.col("n") > max(_HOT_ROWS, HOT_SHARE * total)).collect()}                 # at most 1 / HOT_SHARE
