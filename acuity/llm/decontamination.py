@@ -7,7 +7,7 @@ sides keep, so joining fingerprints misses no such span.  Each match is then
 extended word by word along its alignment, and a word counts as hit only
 inside an occurrence of a whole benchmark window.  Fingerprints are counted
 down to one row per document before anything is shuffled, and texts are read
-again only for documents that have a match.
+joined once, to the matches, which may be as many as the documents.
 """
 
 from __future__ import annotations
@@ -121,7 +121,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
                .agg(F.collect_list(F.struct("item_id", "shift", "words")).alias("found")))
     aligned = materialize(aligned, "benchmark_alignments").withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
-    extended = (documents.select("doc_id", of_text, "text").join(aligned, same)
+    extended = (documents.select("doc_id", of_text, "text").join(aligned.hint("merge"), same)
                 .select("id", "hash", "found", benchmark_words(F.col("text")).alias("w"))
                 .select("id", "hash", F.transform("found", lambda a: F.struct(
                     a["item_id"].alias("item_id"), _runs(F.col("w"), a, window).alias("places"))).alias("hits"))
@@ -142,5 +142,5 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     bad = find_contamination(documents, benchmark, **options).where("contaminated")
     bad_id, bad_hash = fresh(documents, "bad_id"), fresh(documents, "bad_hash")
     bad = materialize(bad.select(F.col("doc_id").alias(bad_id), F.col("text_hash").alias(bad_hash)), "contaminated")
-    return documents.join(bad, documents["doc_id"].eqNullSafe(bad[bad_id]) & (
+    return documents.join(bad.hint("merge"), documents["doc_id"].eqNullSafe(bad[bad_id]) & (
         text_hash(documents["text"]) == bad[bad_hash]), "left_anti")

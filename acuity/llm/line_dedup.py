@@ -158,7 +158,7 @@ def attach_bitmaps(documents: DataFrame, **options) -> tuple[DataFrame, str]:
     names = [fresh(documents, n) for n in ("keep_id", "keep_hash", "keep")]
     maps = materialize(keep_bitmaps(documents, **options), "keep_bitmaps").toDF(*names)
     same = documents["doc_id"].eqNullSafe(maps[names[0]]) & (text_hash(documents["text"]) == maps[names[1]])
-    return documents.join(maps, same, "left").drop(*names[:2]), names[2]
+    return documents.join(maps.hint("merge"), same, "left").drop(*names[:2]), names[2]
 
 
 def drop_frequent_lines(documents: DataFrame, **options) -> DataFrame:

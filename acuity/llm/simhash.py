@@ -145,6 +145,6 @@ def keep_one_per_group(documents: DataFrame, shingle: int = SHINGLE, distance: i
     keep_id, keep_hash = fresh(documents, "keep_id"), fresh(documents, "keep_hash")
     kept = materialize(placed.groupBy("component").agg(F.min("first").alias("first")).select(
         F.col("first.doc_id").alias(keep_id), F.col("first.text_hash").alias(keep_hash)), "kept_documents")
-    return (documents.join(kept, documents["doc_id"].eqNullSafe(kept[keep_id])
+    return (documents.join(kept.hint("merge"), documents["doc_id"].eqNullSafe(kept[keep_id])
                            & (text_hash(documents["text"]) == kept[keep_hash]))
             .dropDuplicates([keep_id, keep_hash]).select(*documents.columns))
