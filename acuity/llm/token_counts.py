@@ -103,20 +103,16 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, cache_path: str, lim
 
     def encode(batches):
         count = piece_counter(shared.value)
-        done: set[bytes] = set()
         for batch in batches:
-            found = {}
-            for digest, text in zip(*(batch.column(i).to_pylist() for i in (0, 1))):
-                if digest not in done and digest not in found:
-                    found[digest] = count(text or "")
-            done.update(found)
+            found = {digest: count(text) for digest, text in zip(*(batch.column(i).to_pylist() for i in (0, 1)))}
             yield pa.record_batch([pa.array([version] * len(found), pa.string()), pa.array(list(found), pa.binary()),
                                    pa.array(list(found.values()), pa.int64())],
                                   names=["tokenizer", "digest", "n_tokens"])
 
-    texts = documents.select("doc_id", spaced(F.col("text")).alias("text"))
+    texts = documents.select("doc_id", spaced(F.coalesce("text", F.lit(""))).alias("text"))
     stand_in = (texts.withColumn("content", content_digest(F.col("text"))).join(
         missing, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("content") == F.col("digest"))))
-    stand_in.select("digest", "text").mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(cache_path)
+    encoded = stand_in.select("digest", "text").mapInArrow(encode, CACHE_SCHEMA)
+    encoded.dropDuplicates(["digest"]).write.mode("append").parquet(cache_path)     # a repeated row stands in twice
     return digests.join(known(), "digest", "left").select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
