@@ -13,18 +13,19 @@ latest_lab AS (
          CASE WHEN isnan(labresult) THEN NULL ELSE labresult END AS v
   FROM lab QUALIFY row_number() OVER (PARTITION BY labid ORDER BY recorded_at DESC) = 1
 ),
+lab_range AS (
+  SELECT patientunitstayid AS stay, labname AS name, max(v) AS high, min(v) AS low, avg(v) AS mean
+  FROM latest_lab GROUP BY ALL
+),
 labs AS (
-  SELECT patientunitstayid,
-         max(CASE WHEN labname = 'WBC' THEN v END) AS max_wbc,
-         min(CASE WHEN labname = 'WBC' THEN v END) AS min_wbc,
-         avg(CASE WHEN labname = 'WBC' THEN v END) AS avg_wbc,
-         max(CASE WHEN labname = 'Creatinine' THEN v END) AS max_creatinine,
-         min(CASE WHEN labname = 'Creatinine' THEN v END) AS min_creatinine,
-         avg(CASE WHEN labname = 'Creatinine' THEN v END) AS avg_creatinine,
-         max(CASE WHEN labname = 'Sodium' THEN v END) AS max_sodium,
-         min(CASE WHEN labname = 'Sodium' THEN v END) AS min_sodium,
-         avg(CASE WHEN labname = 'Sodium' THEN v END) AS avg_sodium
-  FROM latest_lab GROUP BY patientunitstayid
+  SELECT stay AS patientunitstayid,
+         w.high AS max_wbc, w.low AS min_wbc, w.mean AS avg_wbc,
+         c.high AS max_creatinine, c.low AS min_creatinine, c.mean AS avg_creatinine,
+         s.high AS max_sodium, s.low AS min_sodium, s.mean AS avg_sodium
+  FROM (SELECT DISTINCT stay FROM lab_range)
+  LEFT JOIN (FROM lab_range WHERE name = 'WBC') w USING (stay)
+  LEFT JOIN (FROM lab_range WHERE name = 'Creatinine') c USING (stay)
+  LEFT JOIN (FROM lab_range WHERE name = 'Sodium') s USING (stay)
 ),
 meds AS (
   SELECT patientunitstayid,
