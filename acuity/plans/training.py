@@ -243,13 +243,16 @@ def search_candidates(n_draws: int = P.SEARCH_DRAWS, seed: int = P.SEED) -> list
     return [grid[i] for i in picks]
 
 
-def _fold_predictions(fit_rows: DataFrame, held: DataFrame, n_features: int, params: dict,
-                      candidate: int, fold: int) -> DataFrame:
-    """Fit one setting on the fitting folds; its (lazy) held-out predictions, tagged."""
+def _fold_auc(fit_rows: DataFrame, held: DataFrame, n_features: int, params: dict,
+              candidate: int, fold: int) -> tuple[int, int, float]:
+    """Fit one setting on the fitting folds and score its held-out rows; only the AUC outlives the model."""
     model = TM.forest_estimator(params, n_features).fit(fit_rows)
-    return model.transform(held).select(
-        F.lit(candidate).alias("candidate"), F.lit(fold).alias("fold"), "label",
+    scored = model.transform(held).select(
+        F.lit(candidate).alias("candidate"), F.lit(fold).alias("fold"), F.col("label").cast("int"),
         vector_to_array(F.col("probability")).getItem(1).alias("probability"))
+    found = E.roc_auc(scored, "label", "probability", ["candidate", "fold"]).collect()
+    auc = found[0]["roc_auc"] if found else None
+    return candidate, fold, float("nan") if auc is None else float(auc)
 
 
 def random_search(spark: SparkSession, location: str, candidates: list[dict] | None = None,
@@ -258,8 +261,8 @@ def random_search(spark: SparkSession, location: str, candidates: list[dict] | N
 
     Each fold's encoding and weights are learned on its four fitting folds in
     one grouped pass; the encoded fitting and held-out rows of every fold are
-    cached once and shared by all candidates, whose fits run concurrently.  The
-    held-out predictions of all fits are then scored by one grouped exact AUC.
+    cached once and shared by all candidates, whose fits run concurrently.  Each
+    fit is scored at once and released, so no plan ever holds more than one forest.
     """
     candidates = candidates or search_candidates()
     train = fold_table(spark, location)
@@ -278,20 +281,12 @@ def random_search(spark: SparkSession, location: str, candidates: list[dict] | N
     try:
         jobs = [(ci, f) for ci in range(len(candidates)) for f in range(folds)]
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            predictions = list(pool.map(
-                lambda j: _fold_predictions(*prepared[j[1]], candidates[j[0]], j[0], j[1]), jobs))
-        scored = predictions[0]
-        for p in predictions[1:]:
-            scored = scored.unionByName(p)
-        fold_auc = E.roc_auc(scored.withColumn("label", F.col("label").cast("int")), "label",
-                             "probability", ["candidate", "fold"]).collect()
+            scores = list(pool.map(
+                lambda j: _fold_auc(*prepared[j[1]], candidates[j[0]], j[0], j[1]), jobs))
     finally:
         for fit_rows, held, _ in prepared.values():
             fit_rows.unpersist()
             held.unpersist()
-    aucs = {(r["candidate"], r["fold"]): (float(r["roc_auc"]) if r["roc_auc"] is not None
-                                          else float("nan")) for r in fold_auc}
-    scores = [(ci, f, aucs[(ci, f)]) for ci, f in jobs]
     fold_df = spark.createDataFrame(scores, "candidate int, fold int, auc double")
     summary = fold_df.groupBy("candidate").agg(F.avg("auc").alias("cv_auc_mean"),
                                                F.stddev_pop("auc").alias("cv_auc_std"))

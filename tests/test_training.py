@@ -80,3 +80,14 @@ def test_logistic_fit_matches_newton(spark):
         H[1:, 1:] += np.eye(len(beta) - 1)
         beta -= np.linalg.solve(H, g)
     assert np.allclose(got, beta, rtol=1e-4, atol=1e-6)
+
+
+def test_search_summarises_its_folds(spark, small):
+    from acuity.plans.training import random_search
+
+    grid = [{"n_estimators": n, "max_depth": 3, "min_samples_split": 2, "min_samples_leaf": 1, "max_features": "sqrt"}
+            for n in (2, 4)]
+    rows = random_search(spark, small, candidates=grid, folds=2).collect()
+    assert [r.n_estimators for r in rows] == [2, 4] and sum(r.is_best for r in rows) == 1
+    best = max(rows, key=lambda r: r.cv_auc_mean)
+    assert best.is_best and all(0 <= r.cv_auc_mean <= 1 and r.cv_auc_std >= 0 for r in rows)
