@@ -129,6 +129,24 @@ def calibration_curve(scored: DataFrame, label: str = P.LABEL, score: str = "pro
         F.round(F.avg(F.col(label).cast("double")), decimals).alias("fraction_positive"))
 
 
+def subgroup_calibration(scored: DataFrame, label: str = P.LABEL, score: str = "probability",
+                         min_n: int = P.SUBGROUP_MIN_N, min_pos: int = P.SUBGROUP_MIN_POS,
+                         bins: int = P.CALIBRATION_BINS) -> DataFrame:
+    """Mean predicted risk and observed share per model, subgroup and non-empty bin, unrounded.
+
+    Subgroups below the size or positive minimum are left out whole.  Stays are
+    counted down to one row per bin before subgroup totals are taken.
+    """
+    members = scored.select("model", label, score, F.explode(subgroup_labels(
+        F.col("age"), F.col("gender"), F.col("ethnicity"))).alias("subgroup"))
+    binned = members.groupBy("model", "subgroup", calibration_bin(F.col(score), bins).alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(score).alias("mean_predicted"),
+        F.avg(F.col(label).cast("double")).alias("fraction_positive"), F.sum(label).alias("positives"))
+    whole = Window.partitionBy("model", "subgroup")         # at most one row per bin
+    return binned.withColumns({"of": F.sum("n").over(whole), "died": F.sum("positives").over(whole)}).where(
+        (F.col("of") >= min_n) & (F.col("died") >= min_pos)).drop("of", "died", "positives")
+
+
 def pearson(x: str, y: str) -> list[Column]:
     """n, and Pearson correlation: 0 for one row, NULL when either side is constant."""
     n = F.count(F.lit(1))

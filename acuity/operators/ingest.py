@@ -35,6 +35,12 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, columns: Sequence[
     incoming = lab_versions(batch.select(*columns), id_col, version) \
         .withColumn("versions", F.array(F.col(version)))
     merged = incoming if current is None else current.select(*incoming.columns).unionByName(incoming)
+    return merge_versions(merged, columns, id_col, version)
+
+
+def merge_versions(merged: DataFrame, columns: Sequence[str], id_col: str = "labid",
+                   version: str = "recorded_at") -> DataFrame:
+    """The latest row and all versions per id, from rows that each know some versions."""
     others = [c for c in columns if c != id_col]
     out = merged.groupBy(id_col).agg(
         F.max_by(F.struct(*others), version).alias("_r"),

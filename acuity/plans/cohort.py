@@ -114,6 +114,11 @@ def calibration_curve(spark: SparkSession, location: str) -> DataFrame:
     return E.calibration_curve(scored_cohort(spark, location))
 
 
+def subgroup_calibration(spark: SparkSession, location: str) -> DataFrame:
+    """Predicted risk against observed mortality per model, fairness subgroup and risk bin."""
+    return E.subgroup_calibration(scored_cohort(spark, location))
+
+
 def compare_models(spark: SparkSession, location: str) -> DataFrame:
     """Forest and logistic AUC side by side, their gap and the better model."""
     auc = E.roc_auc(scored_cohort(spark, location), P.LABEL, "probability", ["model"])

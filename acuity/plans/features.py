@@ -21,7 +21,7 @@ from acuity.functions import presets as P
 from acuity.operators import cleaning as C
 from acuity.operators import features as FE
 from acuity.operators.ranks import approx_medians, exact_medians
-from acuity.plans.materialize import cached_output, materialize_at
+from acuity.plans.materialize import input_state, lasting_output, materialize_at
 from acuity.sources.sinks import VersionedTable
 from acuity.sources.tables import read_table, read_tables
 
@@ -60,23 +60,24 @@ def run_feature_job(spark: SparkSession, location: str, output: str, with_labs:
     if not with_labs:
         names = tuple(n for n in names if n != "lab")
     tables = read_tables(spark, location, names)
+    state = input_state(spark, location)
     features, fills = feature_frame(tables, with_labs=with_labs)
     table = VersionedTable(spark, output)
-    table.commit(features, meta={"fills": fills})
+    table.commit(features, meta={"fills": fills, "inputs": state})
     counts = {int(r[P.LABEL]): int(r["count"]) for r in table.read().groupBy(P.LABEL).count().collect()}
     LOG.info("feature table %s: rows per %s %s", output, P.LABEL, counts)
     return {"fills": fills, "class_counts": counts}
 
 
 def _published(spark: SparkSession, location: str, name: str, with_labs: bool = True) -> VersionedTable:
-    table = VersionedTable(spark, cached_output(spark, location, name))
-    if table.version is None:
+    table = VersionedTable(spark, lasting_output(spark, location, name))
+    if table.meta.get("inputs") != input_state(spark, location):
         run_feature_job(spark, location, table.root, with_labs=with_labs)
     return table
 
 
 def feature_table(spark: SparkSession, location: str) -> DataFrame:
-    """The feature table for ``location``, built once per application and read back from Parquet."""
+    """The feature table for ``location``, rebuilt only when the source tables have changed."""
     return _published(spark, location, "features").read(FEATURE_SCHEMA)
 
 

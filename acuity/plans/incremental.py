@@ -29,7 +29,7 @@ from acuity.functions import presets as P
 from acuity.operators import cleaning as C
 from acuity.operators import features as FE
 from acuity.operators import ingest as IG
-from acuity.plans.materialize import cached_output
+from acuity.plans.materialize import input_state, lasting_output
 from acuity.sources.sinks import BucketedTable, VersionedTable
 from acuity.sources.tables import CLINICAL_TABLES, SCHEMAS, read_tables
 
@@ -160,9 +160,12 @@ def incremental_feature_refresh(spark: SparkSession, location: str, n_batches: i
 
     The tables at ``location`` arrive in ``n_batches`` hash-split batches
     (events of a stay may arrive before its patient row); each batch is merged
-    into the stored state and the final table equals the full feature job.
+    into the stored state and the final table equals the full feature job.  A
+    later application resumes after the last merged batch; changed source
+    tables start a new state.
     """
-    state = FeatureState(spark, cached_output(spark, location, "incremental-features"))
+    state = FeatureState(spark, lasting_output(
+        spark, location, f"incremental-features/{input_state(spark, location)[:16]}"))
     tables = read_tables(spark, location, CLINICAL_TABLES)
     for batch_id, batch in split_batches(tables, n_batches):
         state.merge_batch(batch_id, batch)

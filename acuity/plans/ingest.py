@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from acuity.functions import presets as P
 from acuity.operators import features as FE
 from acuity.operators import ingest as IG
-from acuity.plans.materialize import cached_output
+from acuity.plans.materialize import cached_output, input_state, lasting_output
 from acuity.sources.sinks import VersionedTable, write_table
 from acuity.sources.tables import EVENT_TABLES, ID_COLUMNS, SCHEMAS, read_table, read_tables
 
@@ -40,9 +40,13 @@ def latest_lab_view(df: DataFrame) -> DataFrame:
 
 
 def latest_lab_results(spark: SparkSession, location: str) -> DataFrame:
-    """Latest version of every lab result, merged into the stored table by labid."""
-    root = cached_output(spark, location, "lab-latest")
-    merge_lab_batch(spark, root, read_table(spark, location, "lab"), f"full:{location}")
+    """Latest version of every lab result, merged into the stored table by labid.
+
+    The stored table outlives the application; the lab table is merged again
+    whenever it has changed.
+    """
+    root = lasting_output(spark, location, "lab-latest")
+    merge_lab_batch(spark, root, read_table(spark, location, "lab"), input_state(spark, location))
     return latest_lab_view(VersionedTable(spark, root).read())
 
 

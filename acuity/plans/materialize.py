@@ -2,18 +2,23 @@
 
 Writing an intermediate cuts its lineage (a lost executor recomputes from the
 written files, not from the raw tables) and lets several statistics passes
-read a compact columnar copy instead of re-running the joins.  Paths carry
-the application id, so one application never reads another's leftovers.
+read a compact columnar copy instead of re-running the joins.  Paths of
+intermediates carry the application id, so one application never reads
+another's leftovers.  Published tables, models and stream checkpoints have
+paths that stay the same, so later applications find them.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from acuity.session import location_tag, work_dir
-from acuity.sources.sinks import path_exists, write_table
+from acuity.sources.sinks import input_files, path_exists, read_manifest, write_manifest, write_table
 
 
 def run_dir(spark: SparkSession, *parts: str) -> str:
@@ -40,3 +45,30 @@ def cached_output(spark: SparkSession, location: str, name: str) -> str:
 
 def has_output(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def lasting_output(spark: SparkSession, location: str, name: str) -> str:
+    """Where every application keeps the output ``name`` computed from ``location``."""
+    return work_dir(spark, "lasting", location_tag(location), name)
+
+
+def input_state(spark: SparkSession, location: str) -> str:
+    """A digest that changes when a table under ``location`` does."""
+    return hashlib.sha256(json.dumps(input_files(spark, location)).encode()).hexdigest()
+
+
+def made_once(spark: SparkSession, location: str, name: str, write: Callable[[str], None],
+              settings: object = None) -> str:
+    """Path of the lasting output ``name``, written by ``write(path)`` when missing or out of date.
+
+    It is out of date when the input tables or ``settings`` have changed.  A new
+    output gets a new folder and counts once it is complete.
+    """
+    root = lasting_output(spark, location, name)
+    made_from = [input_state(spark, location), json.dumps(settings, sort_keys=True)]
+    found = read_manifest(spark, root)
+    if not found or found["made_from"] != made_from:
+        found = {"made_from": made_from, "folder": uuid.uuid4().hex}
+        write(f"{root}/{found['folder']}")
+        write_manifest(spark, root, found)
+    return f"{root}/{found['folder']}"

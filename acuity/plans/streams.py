@@ -1,30 +1,35 @@
 """Streaming queries over a table location, run until the available input is consumed.
 
-Each query keeps its checkpoint and output under the application's work
-folder; running it again resumes from the checkpoint and adds nothing.
+Each query keeps its checkpoint and output in the shared work folder, where
+later applications find them: running it again resumes from the checkpoint and
+adds only what has arrived since.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from acuity.plans.cohort import given_models
 from acuity.plans.features import feature_fills
-from acuity.plans.materialize import cached_output
+from acuity.plans.materialize import lasting_output
 from acuity.plans.requests import OUTPUT_COLUMNS, checked_requests, score_checked
 from acuity.streaming import pipelines as SP
 
+SCORED = ("request_id long, model_choice string, is_valid boolean, messages array<string>, probability double, "
+          "risk_percent double, tier string, low_percent double, high_percent double")
+
 
 def streaming_vitals_rollup(spark: SparkSession, location: str) -> DataFrame:
     """Per-stay vitals maintained from the monitor-reading stream."""
     source = SP.table_stream(spark, location, "vitalperiodic", files_per_trigger=1)
-    return SP.run_vitals_rollup(spark, source, cached_output(spark, location, "stream-vitals"))
+    return SP.run_vitals_rollup(spark, source, lasting_output(spark, location, "stream-vitals"))
 
 
 def streaming_lab_latest(spark: SparkSession, location: str) -> DataFrame:
     """Latest version of each lab result maintained from the lab stream."""
     source = SP.table_stream(spark, location, "lab", files_per_trigger=1)
-    return SP.run_lab_latest(spark, source, cached_output(spark, location, "stream-labs"))
+    return SP.run_lab_latest(spark, source, lasting_output(spark, location, "stream-labs"))
 
 
 def streaming_request_scoring(spark: SparkSession, location: str) -> DataFrame:
@@ -37,6 +42,6 @@ def streaming_request_scoring(spark: SparkSession, location: str) -> DataFrame:
         return score_checked(checked, fills, forest, logistic).select(*OUTPUT_COLUMNS)
 
     source = SP.table_stream(spark, location, "risk_requests", files_per_trigger=1)
-    out = SP.run_request_scoring(spark, source, cached_output(spark, location, "stream-requests"),
-                                 score_batch)
+    out = SP.run_request_scoring(spark, source, lasting_output(spark, location, "stream-requests"),
+                                 score_batch, T.StructType.fromDDL(SCORED))
     return out.select(*OUTPUT_COLUMNS)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import logging
 import random
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
@@ -29,9 +30,8 @@ from acuity.operators.scoring import risk_tier
 from acuity.operators.ranks import exact_medians
 from acuity.plans.cohort import CALIBRATION, FAIRNESS, calibration_arrays, fairness_rows
 from acuity.plans.features import feature_table
-from acuity.plans.materialize import cached_output, has_output
-from acuity.sources.sinks import (path_exists, read_json_document, write_json_document, write_table,
-                                  write_text)
+from acuity.plans.materialize import cached_output, made_once, run_dir
+from acuity.sources.sinks import read_json_document, write_json_document, write_table, write_text
 
 SEARCH_PARALLELISM = 8
 LOG = logging.getLogger(__name__)
@@ -39,18 +39,15 @@ LOG = logging.getLogger(__name__)
 
 def split_table(spark: SparkSession, location: str) -> DataFrame:
     """Every stay of the feature table with its seeded, exact stratified split."""
-    path = cached_output(spark, location, "split")
-    if not has_output(spark, path):
-        write_table(TM.stratified_split(feature_table(spark, location)), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(made_once(spark, location, "split", lambda path: write_table(
+        TM.stratified_split(feature_table(spark, location)), path, mode="errorifexists")))
 
 
 def fold_table(spark: SparkSession, location: str) -> DataFrame:
-    path = cached_output(spark, location, "folds")
-    if not has_output(spark, path):
-        train = split_table(spark, location).where(F.col("split") == "train")
-        write_table(TM.stratified_folds(train), path)
-    return spark.read.parquet(path)
+    """The training stays with their cross-validation fold."""
+    return spark.read.parquet(made_once(spark, location, "folds", lambda path: write_table(
+        TM.stratified_folds(split_table(spark, location).where(F.col("split") == "train")), path,
+        mode="errorifexists")))
 
 
 # ---- preparation queries -------------------------------------------------------------------
@@ -111,20 +108,12 @@ def _coefficients_frame(spark: SparkSession, model: PipelineModel, enc: TM.Encod
                                  "term string, position int, coefficient double")
 
 
-def _models_dir(spark: SparkSession, location: str, name: str) -> str:
-    return cached_output(spark, location, f"models/{name}")
-
-
 def trained_logistic(spark: SparkSession, location: str) -> tuple[PipelineModel, TM.Encoding]:
-    """The logistic model fitted on the training split, saved once and reloaded after."""
-    path = _models_dir(spark, location, "logistic")
+    """The logistic model fitted on the training split, saved once and reloaded after, also by other applications."""
     train = split_table(spark, location).where(F.col("split") == "train").cache()
     try:
-        if path_exists(spark, f"{path}/metadata"):
-            return PipelineModel.load(path), TM.fit_encoding(train)
-        model, enc = _fit_logistic(train)
-        model.write().overwrite().save(path)
-        return model, enc
+        path = made_once(spark, location, "models/logistic", lambda path: _fit_logistic(train)[0].save(path))
+        return PipelineModel.load(path), TM.fit_encoding(train)
     finally:
         train.unpersist()
 
@@ -143,9 +132,13 @@ def train_logistic(spark: SparkSession, location: str) -> DataFrame:
     beside it as ``test_auc.json``.
     """
     model, enc = trained_logistic(spark, location)
-    auc = test_auc(spark, location, model)
-    write_text(spark, f"{_models_dir(spark, location, 'logistic')}-test_auc.json", json.dumps({"roc_auc": auc}))
-    LOG.info("logistic model test ROC-AUC %s", auc)
+
+    def report(path: str) -> None:
+        auc = test_auc(spark, location, model)
+        LOG.info("logistic model test ROC-AUC %s", auc)
+        write_text(spark, f"{path}/test_auc.json", json.dumps({"roc_auc": auc}))
+
+    made_once(spark, location, "models/logistic-report", report)
     return _coefficients_frame(spark, model, enc)
 
 
@@ -188,7 +181,7 @@ def export_forest(spark: SparkSession, forest, names: list[str], path: str) -> D
     model is saved to ``path`` and its node data read back as a table, so the
     export is distributed; depth is computed per tree (one tree per group).
     """
-    forest.write().overwrite().save(path)
+    forest.save(path)
     data = spark.read.parquet(f"{path}/data")
     n = F.col("nodeData")
     stats = n["impurityStats"]
@@ -208,26 +201,23 @@ def export_forest(spark: SparkSession, forest, names: list[str], path: str) -> D
 
 
 def trained_forest(spark: SparkSession, location: str, params: dict | None = None,
-                   name: str = "forest") -> tuple[PipelineModel, TM.Encoding, str]:
-    """A forest fitted on the training split with ``params`` (the published best by default)."""
+                   name: str = "forest") -> tuple[PipelineModel, TM.Encoding]:
+    """A forest fitted on the training split with ``params`` (the published best by default), saved like the logistic model."""
     params = params or P.BEST_FOREST
-    path = _models_dir(spark, location, name)
     train = split_table(spark, location).where(F.col("split") == "train").cache()
     try:
         enc = TM.fit_encoding(train)
-        if path_exists(spark, f"{path}/metadata"):
-            return PipelineModel.load(path), enc, path
-        model = TM.fit_pipeline(train, enc, TM.forest_estimator(params, len(enc.names)))
-        model.write().overwrite().save(path)
-        return model, enc, path
+        path = made_once(spark, location, f"models/{name}", lambda path: TM.fit_pipeline(
+            train, enc, TM.forest_estimator(params, len(enc.names))).save(path), settings=params)
+        return PipelineModel.load(path), enc
     finally:
         train.unpersist()
 
 
 def train_forest(spark: SparkSession, location: str) -> DataFrame:
     """The balanced forest with the published best settings, exported as node rows."""
-    model, enc, path = trained_forest(spark, location)
-    return export_forest(spark, model.stages[-1], enc.names, f"{path}-trees")
+    model, enc = trained_forest(spark, location)
+    return export_forest(spark, model.stages[-1], enc.names, run_dir(spark, "scratch", f"trees-{uuid.uuid4().hex}"))
 
 
 # ---- random search -------------------------------------------------------------------------
@@ -302,10 +292,9 @@ def random_search(spark: SparkSession, location: str, candidates: list[dict] | N
 
 
 def search_results(spark: SparkSession, location: str) -> DataFrame:
-    path = cached_output(spark, location, "forest-search")
-    if not has_output(spark, path):
-        write_table(random_search(spark, location), path)
-    return spark.read.parquet(path)
+    """The scored settings of the random search, kept for later applications."""
+    return spark.read.parquet(made_once(spark, location, "forest-search", lambda path: write_table(
+        random_search(spark, location), path, mode="errorifexists")))
 
 
 def _params_of(row) -> dict:
@@ -317,10 +306,14 @@ def _params_of(row) -> dict:
 
 def forest_random_search(spark: SparkSession, location: str) -> DataFrame:
     """24 drawn forest settings scored by five-fold CV AUC; the best is refitted and saved."""
-    results = search_results(spark, location)
-    best = results.where(F.col("is_best")).collect()[0]
-    trained_forest(spark, location, _params_of(best), name="tuned-forest")
-    return results
+    tuned_forest(spark, location)
+    return search_results(spark, location)
+
+
+def tuned_forest(spark: SparkSession, location: str) -> tuple[PipelineModel, TM.Encoding]:
+    """The forest fitted with the best setting of the random search; searched and fitted only when not stored."""
+    best = search_results(spark, location).where(F.col("is_best")).collect()[0]
+    return trained_forest(spark, location, _params_of(best), name="tuned-forest")
 
 
 # ---- the whole training job ----------------------------------------------------------------
@@ -354,10 +347,9 @@ def train_and_evaluate(spark: SparkSession, location: str) -> DataFrame:
 
     Also writes the tuned forest's impurity importance (top 10 marked).
     """
-    results = forest_random_search(spark, location)
-    best = results.where(F.col("is_best")).collect()[0]
+    forest, enc = tuned_forest(spark, location)
+    best = search_results(spark, location).where(F.col("is_best")).collect()[0]
     params = _params_of(best)
-    forest, enc, forest_path = trained_forest(spark, location, params, name="tuned-forest")
     logistic, _ = trained_logistic(spark, location)
     scored = test_scores(spark, location, forest, logistic).cache()
     try:
@@ -391,11 +383,7 @@ def train_and_evaluate(spark: SparkSession, location: str) -> DataFrame:
 
 def score_with_trained_models(spark: SparkSession, location: str) -> DataFrame:
     """Every stay scored by the two saved models (trained first when absent), with tiers."""
-    forest_path = _models_dir(spark, location, "tuned-forest")
-    logistic_path = _models_dir(spark, location, "logistic")
-    if not (path_exists(spark, f"{forest_path}/metadata") and path_exists(spark, f"{logistic_path}/metadata")):
-        train_and_evaluate(spark, location)
-    forest, logistic = PipelineModel.load(forest_path), PipelineModel.load(logistic_path)
+    forest, logistic = tuned_forest(spark, location)[0], trained_logistic(spark, location)[0]
     f = feature_table(spark, location)
     a = TM.positive_probability(forest, f, [P.KEY]).withColumn("model", F.lit(P.FOREST))
     b = TM.positive_probability(logistic, f, [P.KEY]).withColumn("model", F.lit(P.LOGISTIC))

@@ -3,16 +3,20 @@
 Without a transactional table format on the classpath, merges are written as
 a new version folder that is published only once complete (a ``_SUCCESS``
 marker written by Spark plus a version manifest), so a reader never sees a
-half-written merge and a stopped job can simply be rerun.
+half-written merge and a stopped job can simply be rerun.  Manifests are
+numbered and never overwritten: the newest complete one counts.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+_MANIFEST = "_manifest-"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -32,6 +36,41 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def input_files(spark: SparkSession, path: str) -> list[tuple[str, int, int, int]]:
+    """Name, change time, bytes and file count of every entry in a folder."""
+    fs, hpath = _fs(spark, path)
+    found = []
+    for status in fs.listStatus(hpath):
+        inside = fs.getContentSummary(status.getPath())
+        found.append((str(status.getPath().getName()), int(status.getModificationTime()),
+                      int(inside.getLength()), int(inside.getFileCount())))
+    return sorted(found)
+
+
+def read_manifest(spark: SparkSession, root: str) -> dict | None:
+    """The newest manifest under ``root``; one that a stopped job left cut short is passed over."""
+    for name in sorted(_manifests(spark, root), reverse=True):
+        try:
+            return json.loads(read_text(spark, f"{root}/{name}"))
+        except json.JSONDecodeError:
+            continue
+    return None
+
+
+def write_manifest(spark: SparkSession, root: str, content: dict) -> None:
+    """Publish ``content`` under the next number."""
+    number = max((int(n[len(_MANIFEST):].split("-")[0]) for n in _manifests(spark, root)), default=0) + 1
+    write_text(spark, f"{root}/{_MANIFEST}{number:09d}-{uuid.uuid4().hex}.json", json.dumps(content))
+
+
+def _manifests(spark: SparkSession, root: str) -> list[str]:
+    fs, hpath = _fs(spark, root)
+    if not fs.exists(hpath):
+        return []
+    names = (str(s.getPath().getName()) for s in fs.listStatus(hpath))
+    return [n for n in names if n.startswith(_MANIFEST)]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, hpath = _fs(spark, path)
     out = fs.create(hpath, True)
@@ -80,9 +119,9 @@ def read_features_csv(spark: SparkSession, path: str, schema: T.StructType) -> D
 
 
 class VersionedTable:
-    """A table replaced by whole versions: ``<root>/v=<n>/`` plus a ``_CURRENT`` manifest.
+    """A table replaced by whole versions: ``<root>/v=<n>/`` plus numbered manifests.
 
-    ``commit`` writes the next version and then moves the manifest to it, so a
+    ``commit`` writes the next version and then a manifest that names it, so a
     job that stops mid-write leaves the previous version current.  The manifest
     also records which input batches the version has absorbed, which is what
     lets a resumed job skip batches it already merged.
@@ -93,8 +132,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def _manifest(self) -> dict:
-        text = read_text(self.spark, f"{self.root}/_CURRENT")
-        return json.loads(text) if text else {"version": None, "batches": [], "meta": {}}
+        return read_manifest(self.spark, self.root) or {"version": None, "batches": [], "meta": {}}
 
     @property
     def version(self) -> int | None:
@@ -129,16 +167,43 @@ class VersionedTable:
         nxt = max(taken + [-1 if m["version"] is None else m["version"]]) + 1
         write_table(df, f"{self.root}/v={nxt}", mode="errorifexists")
         batches = m["batches"] + ([batch] if batch is not None else [])
-        write_text(self.spark, f"{self.root}/_CURRENT",
-                   json.dumps({"version": nxt, "batches": batches, "meta": meta or {}}))
+        write_manifest(self.spark, self.root, {"version": nxt, "batches": batches, "meta": meta or {}})
         return nxt
 
 
+class BatchLog:
+    """Rows added batch by batch, each batch in a folder that counts once the manifest names it.
+
+    A batch replayed after a restart is skipped when it was complete, and
+    written to a new folder when it was not.  Rows read back carry the batch
+    number in column ``batch``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.schema = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+
+    def write(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> None:
+        folders = read_manifest(self.spark, self.root) or {}
+        if str(batch_id) in folders:
+            return
+        folder = f"attempt={uuid.uuid4().hex}/batch={batch_id}"
+        write_table(df, f"{self.root}/{folder}", partition_by=partition_by, mode="errorifexists")
+        write_manifest(self.spark, self.root, folders | {str(batch_id): folder})
+
+    def read(self) -> DataFrame:
+        folders = read_manifest(self.spark, self.root)
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.root)
+        return reader.parquet(*[f"{self.root}/{folder}" for folder in folders.values()]).select(*self.schema.names)
+
+
 class BucketedTable:
     """A table split into hash buckets of a key, where a merge rewrites only the buckets it touches.
 
-    Layout: ``<root>/c=<commit>/bucket=<b>/`` Parquet folders plus a ``_CURRENT``
-    manifest mapping every bucket to the commit holding its current rows and
+    Layout: ``<root>/c=<commit>/bucket=<b>/`` Parquet folders plus numbered
+    manifests mapping every bucket to the commit holding its current rows and
     listing the batches absorbed.  A commit writes only touched buckets into a
     new folder and then publishes the manifest, so a stopped merge leaves the
     previous state current and nothing is ever deleted.
@@ -148,8 +213,7 @@ class BucketedTable:
         self.spark, self.root, self.key, self.buckets = spark, root.rstrip("/"), key, buckets
 
     def _manifest(self) -> dict:
-        text = read_text(self.spark, f"{self.root}/_CURRENT")
-        return json.loads(text) if text else {"commit": -1, "bucket_commit": {}, "batches": []}
+        return read_manifest(self.spark, self.root) or {"commit": -1, "bucket_commit": {}, "batches": []}
 
     @property
     def batches(self) -> list[str]:
@@ -199,7 +263,7 @@ class BucketedTable:
                     m["bucket_commit"].pop(str(b), None)
         m["commit"] = commit
         m["batches"] = m["batches"] + [batch]
-        write_text(self.spark, f"{self.root}/_CURRENT", json.dumps(m))
+        write_manifest(self.spark, self.root, m)
         return True
 
 

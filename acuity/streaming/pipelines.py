@@ -1,21 +1,20 @@
 """Structured Streaming jobs: vitals rollup, lab corrections and request scoring.
 
-Sinks are *upsert logs*: each micro-batch's changed rows are written to their
-own ``batch=<id>`` folder with overwrite, so a batch replayed after a restart
-rewrites identical files instead of appending twice, and the current table is
-the latest row per key across batches.  Together with the query checkpoint
-(offsets and aggregation state) this gives exactly-once results without a
-transactional table format.
-
-State is bounded by design: readings and requests are de-duplicated within
-an event-time watermark (re-deliveries are identical rows, so they share the
-event time), while per-key aggregates (one row per stay or lab result) live
-in the state store as long as the key does.
+Each micro-batch is reduced to what it adds (partial aggregates per stay, the
+latest version per lab result, scored requests) and stored as one batch of a
+log; the current table merges the log.  Every one of these merges ignores
+order, so rows may arrive as late as they like.  The query checkpoint knows
+which files were read, and the log skips a batch that it already holds, which
+together count every row once.
+
+Copies of a reading or request share its event time.  The ids seen so far are
+stored by the day of that time, and a batch looks up only the days it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from acuity.functions import presets as P
 from acuity.operators.features import not_nan
-from acuity.sources.sinks import list_dirs, path_exists, write_table
+from acuity.operators.ingest import merge_latest, merge_versions
+from acuity.sources.sinks import BatchLog
 from acuity.sources.tables import SCHEMAS
 
 
@@ -41,28 +41,34 @@ def table_stream(spark: SparkSession, location: str, name: str, files_per_trigge
     return reader.option("basePath", base).parquet(f"{base}/{name}.parque[t]")
 
 
-class UpsertLog:
-    """Per-batch change folders under ``root``; ``current`` is the latest row per key."""
+_NO_DAY = dt.date(1970, 1, 1)      # holds ids without an event time
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str]):
-        self.spark, self.root, self.key = spark, root.rstrip("/"), list(key)
 
-    def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        write_table(df, f"{self.root}/batch={batch_id:012d}")
+class SeenIds:
+    """Ids that earlier batches had, stored by the day of their event time."""
 
-    def current(self, schema: T.StructType) -> DataFrame:
-        if not list_dirs(self.spark, self.root):
-            return self.spark.createDataFrame([], schema)
-        log = self.spark.read.parquet(self.root)
-        cols = [f.name for f in schema.fields if f.name not in self.key]
-        latest = log.groupBy(*self.key).agg(F.max_by(F.struct(*cols), "batch").alias("_r"))
-        return latest.select(*self.key, *[F.col(f"_r.{c}").alias(c) for c in cols])
+    def __init__(self, spark: SparkSession, root: str, key: str, time: str, kind: T.DataType):
+        self.key, self.time = key, time
+        self.log = BatchLog(spark, root, T.StructType([
+            T.StructField(key, kind), T.StructField("day", T.DateType())]))
 
+    def unseen(self, batch: DataFrame) -> DataFrame:
+        """The batch's rows, one per id, without those of earlier batches; column ``day`` is added."""
+        rows = batch.withColumn("day", F.coalesce(F.to_date(self.time), F.lit(_NO_DAY))).dropDuplicates([self.key])
+        days = [r.day for r in rows.select("day").distinct().collect()]
+        seen = self.log.read().where(F.col("day").isin(days)).select(
+            F.col(self.key).alias("seen_id"), F.col("day").alias("seen_day"))
+        return rows.join(seen, F.col(self.key).eqNullSafe(F.col("seen_id")) & (F.col("day") == F.col("seen_day")),
+                         "left_anti")
 
-def run_available(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None],
-                  mode: str = "update") -> StreamingQuery:
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Remember the ids of ``unseen`` rows; call it after everything else of the batch is stored."""
+        self.log.write(rows.select(self.key, "day").hint("rebalance", "day"), batch_id, partition_by=["day"])
+
+
+def run_available(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
     """Process everything available now in micro-batches, then stop."""
-    q = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    q = (stream.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(on_batch).trigger(availableNow=True).start())
     q.awaitTermination()
     return q
@@ -70,80 +76,78 @@ def run_available(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFr
 
 # ---- vitals ------------------------------------------------------------------------------
 
-VITALS_STATE = T.StructType([
+VITALS_PARTIAL = T.StructType([
     T.StructField(P.KEY, T.LongType()), T.StructField("max_heart_rate", T.DoubleType()),
     T.StructField("min_systolic_bp", T.DoubleType()), T.StructField("diastolic_sum", T.DoubleType()),
     T.StructField("diastolic_n", T.LongType()), T.StructField("n_readings", T.LongType())])
 
 
-def vitals_rollup_stream(readings: DataFrame, watermark: str = "2 days") -> DataFrame:
-    """Running per-stay peak heart rate, lowest systolic, diastolic sum and count, reading count."""
-    unique = readings.withWatermark("recorded_at", watermark) \
-        .dropDuplicatesWithinWatermark(["vitalperiodicid"])
+def vitals_partials(readings: DataFrame) -> DataFrame:
+    """Per stay: peak heart rate, lowest systolic, diastolic sum and count, reading count."""
     dia = not_nan("systemicdiastolic")
-    return unique.groupBy(P.KEY).agg(
-        F.max(not_nan("heartrate")).alias("max_heart_rate"),
-        F.min(not_nan("systemicsystolic")).alias("min_systolic_bp"),
-        F.sum(dia).alias("diastolic_sum"), F.count(dia).alias("diastolic_n"),
+    return readings.groupBy(P.KEY).agg(
+        F.max(not_nan("heartrate").cast("double")).alias("max_heart_rate"),
+        F.min(not_nan("systemicsystolic").cast("double")).alias("min_systolic_bp"),
+        F.sum(dia).cast("double").alias("diastolic_sum"), F.count(dia).alias("diastolic_n"),
         F.count(F.lit(1)).alias("n_readings"))
 
 
-def vitals_view(state: DataFrame) -> DataFrame:
-    return state.select(P.KEY, "max_heart_rate", "min_systolic_bp",
-                        (F.col("diastolic_sum") / F.col("diastolic_n")).alias("avg_diastolic_bp"),
-                        F.col("n_readings").cast("long"))
+def vitals_view(partials: DataFrame) -> DataFrame:
+    """The rollup of every stay from the partial aggregates of all batches."""
+    return partials.groupBy(P.KEY).agg(
+        F.max("max_heart_rate").alias("max_heart_rate"), F.min("min_systolic_bp").alias("min_systolic_bp"),
+        (F.sum("diastolic_sum") / F.sum("diastolic_n")).alias("avg_diastolic_bp"),
+        F.sum("n_readings").alias("n_readings"))
 
 
 def run_vitals_rollup(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
-    log = UpsertLog(spark, f"{root}/table", [P.KEY])
-    run_available(vitals_rollup_stream(source), f"{root}/checkpoint", log.write_batch)
-    return vitals_view(log.current(VITALS_STATE))
+    """Per-stay vitals over all readings received so far, each reading id counted once."""
+    partials = BatchLog(spark, f"{root}/partials", VITALS_PARTIAL)
+    ids = SeenIds(spark, f"{root}/ids", "vitalperiodicid", "recorded_at",
+                  SCHEMAS["vitalperiodic"]["vitalperiodicid"].dataType)
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        fresh = ids.unseen(df)
+        partials.write(vitals_partials(fresh), batch_id)
+        ids.add(fresh, batch_id)
+
+    run_available(source, f"{root}/checkpoint", on_batch)
+    return vitals_view(partials.read())
 
 
 # ---- labs --------------------------------------------------------------------------------
 
 LAB_COLUMNS = [f.name for f in SCHEMAS["lab"].fields]
-LAB_STATE = T.StructType([f for f in SCHEMAS["lab"].fields] + [
+LAB_VERSIONS = T.StructType([f for f in SCHEMAS["lab"].fields] + [
     T.StructField("versions", T.ArrayType(T.TimestampType()))])
 
 
-def lab_latest_stream(labs: DataFrame) -> DataFrame:
-    """Latest version and version set per lab id; both aggregates ignore re-deliveries and order."""
-    others = [c for c in LAB_COLUMNS if c != "labid"]
-    agg = labs.groupBy("labid").agg(F.max_by(F.struct(*others), "recorded_at").alias("_r"),
-                                    F.collect_set("recorded_at").alias("versions"))
-    return agg.select("labid", *[F.col(f"_r.{c}").alias(c) for c in others], "versions")
-
-
 def run_lab_latest(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
-    log = UpsertLog(spark, f"{root}/table", ["labid"])
-    run_available(lab_latest_stream(source), f"{root}/checkpoint", log.write_batch)
-    cur = log.current(LAB_STATE)
-    return cur.select(*LAB_COLUMNS, F.size("versions").cast("int").alias("n_versions"))
+    """The latest version of every lab result received so far, and how many versions it had."""
+    log = BatchLog(spark, f"{root}/versions", LAB_VERSIONS)
+    run_available(source, f"{root}/checkpoint",
+                  lambda df, batch_id: log.write(merge_latest(None, df, LAB_COLUMNS), batch_id))
+    return merge_versions(log.read(), LAB_COLUMNS).select(
+        *LAB_COLUMNS, F.size("versions").cast("int").alias("n_versions"))
 
 
 # ---- requests ----------------------------------------------------------------------------
 
 
-def request_stream(requests: DataFrame, watermark: str = "1 day") -> DataFrame:
-    """Requests with resubmissions (identical rows) dropped across micro-batches."""
-    return requests.withWatermark("submitted_at", watermark) \
-        .dropDuplicatesWithinWatermark(["request_id"])
-
-
 def run_request_scoring(spark: SparkSession, source: DataFrame, root: str,
-                        score_batch: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Score each micro-batch; valid and invalid requests go to separate per-batch folders."""
+                        score_batch: Callable[[DataFrame], DataFrame], schema: T.StructType) -> DataFrame:
+    """Score each micro-batch's new requests into rows of ``schema``; invalid ones also go to a quarantine log."""
+    scored = BatchLog(spark, f"{root}/scored", schema)
+    quarantine = BatchLog(spark, f"{root}/quarantine", T.StructType(
+        [schema[c] for c in ("request_id", "model_choice", "messages")]))
+    ids = SeenIds(spark, f"{root}/ids", "request_id", "submitted_at", source.schema["request_id"].dataType)
+
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        scored = score_batch(df).cache()
-        try:
-            write_table(scored, f"{root}/scored/batch={batch_id:012d}")
-            write_table(scored.where(~F.col("is_valid")).select("request_id", "model_choice", "messages"),
-                        f"{root}/quarantine/batch={batch_id:012d}")
-        finally:
-            scored.unpersist()
-
-    run_available(request_stream(source), f"{root}/checkpoint", on_batch, mode="append")
-    if not path_exists(spark, f"{root}/scored"):
-        return None
-    return spark.read.parquet(f"{root}/scored").drop("batch")
+        fresh = ids.unseen(df)
+        scored.write(score_batch(fresh.drop("day")), batch_id)
+        own = scored.read().where((F.col("batch") == batch_id) & ~F.col("is_valid"))
+        quarantine.write(own.select("request_id", "model_choice", "messages"), batch_id)
+        ids.add(fresh, batch_id)
+
+    run_available(source, f"{root}/checkpoint", on_batch)
+    return scored.read().drop("batch")

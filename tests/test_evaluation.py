@@ -83,3 +83,15 @@ def test_pearson_edge_cases(spark):
     pts = [("a", float(i), 2.0 * i + 1) for i in range(10)]
     lin = spark.createDataFrame(pts, "m string, p double, b double")
     assert math.isclose(E.baseline_agreement(lin, "b", "p", ["m"]).collect()[0]["correlation"], 1.0)
+
+
+def test_subgroup_calibration_bins_and_minimums(spark):
+    # 20 women with 3 deaths are assessed; 19 men are too few.
+    rows = [("m", int(i < 3), 0.05 if i < 10 else 0.95, 50.0, "Female", None) for i in range(20)]
+    rows += [("m", 1, 0.5, None, "Male", None) for _ in range(19)]
+    scored = spark.createDataFrame(
+        rows, "model string, target_mortality int, probability double, age double, gender string, ethnicity string")
+    got = {r["bin"]: r for r in E.subgroup_calibration(scored).where("subgroup = 'Gender: Female'").collect()}
+    assert {b: (r["n"], r["fraction_positive"]) for b, r in got.items()} == {0: (10, 0.3), 9: (10, 0.0)}
+    assert abs(got[9]["mean_predicted"] - 0.95) < 1e-12
+    assert E.subgroup_calibration(scored).where("subgroup = 'Gender: Male'").count() == 0

@@ -6,12 +6,14 @@ import datetime as dt
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from acuity.operators import features as FE
 from acuity.operators import ingest as IG
 from acuity.plans.ingest import LAB_COLUMNS, latest_lab_view, merge_lab_batch
-from acuity.sources.sinks import VersionedTable
+from acuity.plans.materialize import made_once
+from acuity.sources.sinks import VersionedTable, write_text
 from acuity.sources.tables import SCHEMAS
 from acuity.streaming import pipelines as SP
 
@@ -44,6 +46,31 @@ def test_merge_is_order_free_and_idempotent(spark, scratch):
     assert staged[1][0] == 11.0
 
 
+def test_cut_manifest_loses_no_batch(spark, scratch):
+    root, lab = f"{scratch}/labs", _lab(spark)
+    merge_lab_batch(spark, root, lab.where("labid = 1"), "b0")
+    write_text(spark, f"{root}/_manifest-000000002-cut.json", '{"version": 1, "batches": ["b0", "b')
+    table = VersionedTable(spark, root)
+    assert table.batches == ["b0"] and table.read().count() == 1
+    merge_lab_batch(spark, root, lab.where("labid > 1"), "b1")
+    assert table.batches == ["b0", "b1"] and table.read().count() == 3
+
+
+def test_lasting_output_is_made_again_only_for_changed_inputs(spark, scratch):
+    source, made = f"{scratch}/tables", []
+    spark.range(3).write.parquet(f"{source}/a.parquet")
+
+    def write(path):
+        made.append(path)
+        spark.range(1).write.parquet(path)
+
+    first = made_once(spark, source, "thing", write)
+    assert made_once(spark, source, "thing", write) == first and made == [first]
+    assert made_once(spark, source, "thing", write, settings={"depth": 3}) != first
+    spark.range(5).write.parquet(f"{source}/b.parquet")
+    assert made_once(spark, source, "thing", write, settings={"depth": 3}) == made[2]
+
+
 def test_orphans_and_quality(spark):
     patient = spark.createDataFrame([(10,), (12,)], "patientunitstayid long")
     lab = _lab(spark)
@@ -56,9 +83,9 @@ def test_orphans_and_quality(spark):
     assert q["labresult"]["n_null"] == 1 and q["labmeasurenamesystem"]["n_null"] == 2
 
 
-def _split_files(spark, df, column, root, pieces):
+def _split_files(spark, df, column, root, pieces, ascending=True):
     """Write a table as several Parquet files in ``column`` order, one per micro-batch."""
-    pdf = df.toPandas().sort_values(column)
+    pdf = df.toPandas().sort_values(column, ascending=ascending)
     size = max(1, len(pdf) // pieces + 1)
     os.makedirs(root, exist_ok=True)
     for i in range(pieces):
@@ -68,9 +95,10 @@ def _split_files(spark, df, column, root, pieces):
     return root
 
 
-def test_vitals_stream_equals_batch_and_resumes(spark, small, scratch):
+@pytest.mark.parametrize("oldest_first", [True, False])
+def test_vitals_stream_equals_batch_and_resumes(spark, small, scratch, oldest_first):
     vitals = spark.read.schema(SCHEMAS["vitalperiodic"]).parquet(f"{small}/vitalperiodic.parquet")
-    src = _split_files(spark, vitals, "recorded_at", f"{scratch}/src", 4)
+    src = _split_files(spark, vitals, "recorded_at", f"{scratch}/src", 3, ascending=oldest_first)
     stream = SP.table_stream(spark, "", "vitalperiodic", files_per_trigger=1, path=f"{src}/*")
     got = SP.run_vitals_rollup(spark, stream, f"{scratch}/out")
     again = SP.run_vitals_rollup(spark, SP.table_stream(spark, "", "vitalperiodic", files_per_trigger=1,
