@@ -94,9 +94,9 @@ def _with_copies(sized: DataFrame, weights: tuple[float, ...], volume: float, re
     per_source = sized.groupBy("source").agg(F.count("*").alias("n"), F.sum("size").alias("source_size"))
     targets = source_targets(per_source, weights, volume, repeats)
 
-    # Blocks: size class first, then a hash that spreads each class over about sqrt(n) blocks.
+    # Blocks: size class first, then a hash that spreads each class, and copies of one text, over about sqrt(n) blocks.
     size_class = F.floor(4 * F.log2(F.col("size") + 1)).cast("long")
-    spread = F.pmod(F.xxhash64("tie", F.lit(seed)), F.ceil(F.sqrt("n")).cast("long"))
+    spread = F.pmod(F.xxhash64("doc_id", "tie", F.lit(seed)), F.ceil(F.sqrt("n")).cast("long"))
     keyed = (sized.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
              .withColumn("block", F.struct(size_class.alias("c"), spread.alias("s"))).drop("n"))
     totals = keyed.groupBy("source", "block").agg(F.count("*").alias("in_block"))
