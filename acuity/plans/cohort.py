@@ -17,10 +17,13 @@ from acuity.functions import presets as P
 from acuity.operators import evaluation as E
 from acuity.operators import scoring as S
 from acuity.operators import trees as TR
-from acuity.plans.features import feature_table
+from acuity.operators.daily import daily_features
+from acuity.operators.cleaning import apply_fills, clean_raw
+from acuity.operators.uncertainty import bootstrap_auc, recalibrate
+from acuity.plans.features import feature_fills, feature_table
 from acuity.plans.materialize import cached_output, has_output
 from acuity.sources.sinks import read_json_document, write_json_document, write_table
-from acuity.sources.tables import read_table
+from acuity.sources.tables import read_table, read_tables
 
 CARRY = (P.LABEL, "age", "gender", "ethnicity", "predictedicumortality")
 
@@ -86,6 +89,14 @@ def valid_baseline_rows(spark: SparkSession, location: str) -> DataFrame:
         .select(P.KEY, P.LABEL, "predictedicumortality")
 
 
+def daily_risk_trajectory(spark: SparkSession, location: str) -> DataFrame:
+    """The forest's risk of every stay at the end of each of its days, from the events up to then."""
+    forest, _ = given_models(spark, location)
+    features = apply_fills(clean_raw(daily_features(read_tables(spark, location))), feature_fills(spark, location))
+    return TR.forest_scores(features, forest, [P.KEY, "day"]).select(
+        P.KEY, "day", "probability", S.risk_tier(F.col("probability") * 100).alias("tier"))
+
+
 # ---- evaluation queries ---------------------------------------------------------------------
 
 
@@ -119,6 +130,25 @@ def subgroup_calibration(spark: SparkSession, location: str) -> DataFrame:
     return E.subgroup_calibration(scored_cohort(spark, location))
 
 
+def bootstrap_auc_interval(spark: SparkSession, location: str) -> DataFrame:
+    """ROC-AUC of each model with its 95% bootstrap interval, over all stays and per fairness subgroup."""
+    groups = F.concat(F.array(F.lit("All")), E.subgroup_labels(F.col("age"), F.col("gender"), F.col("ethnicity")))
+    members = scored_cohort(spark, location).select("model", P.LABEL, "probability", F.explode(groups).alias("subgroup"))
+    by = ["model", "subgroup"]
+    large = ((F.col("n") >= P.SUBGROUP_MIN_N) & (F.col("n_positive") >= P.SUBGROUP_MIN_POS)
+             & (F.col("n") > F.col("n_positive")))
+    auc = E.roc_auc(members, P.LABEL, "probability", by).where((F.col("subgroup") == "All") | large)
+    return auc.join(bootstrap_auc(members, P.LABEL, "probability", by), by)
+
+
+def recalibrated_risk(spark: SparkSession, location: str) -> DataFrame:
+    """Every stay's risk under each model, and that risk corrected to the mortality observed at its level."""
+    scored = scored_cohort(spark, location).select(P.KEY, "model", "probability", P.LABEL)
+    forest, logistic = (recalibrate(scored.where(F.col("model") == m), P.LABEL, "probability")
+                        for m in (P.FOREST, P.LOGISTIC))
+    return forest.unionByName(logistic).drop(P.LABEL)
+
+
 def compare_models(spark: SparkSession, location: str) -> DataFrame:
     """Forest and logistic AUC side by side, their gap and the better model."""
     auc = E.roc_auc(scored_cohort(spark, location), P.LABEL, "probability", ["model"])

@@ -12,6 +12,7 @@ fills gaps with those literals.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from acuity.operators import cleaning as C
 from acuity.operators import features as FE
 from acuity.operators.ranks import approx_medians, exact_medians
 from acuity.plans.materialize import input_state, lasting_output, materialize_at
-from acuity.sources.sinks import VersionedTable
+from acuity.sources.sinks import VersionedTable, read_features_csv, write_features_csv, write_manifest
 from acuity.sources.tables import read_table, read_tables
 
 LOG = logging.getLogger(__name__)
@@ -100,6 +101,15 @@ def build_features_no_labs(spark: SparkSession, location: str) -> DataFrame:
     return _published(spark, location, "features-no-labs", with_labs=False).read()
 
 
+def feature_table_csv(spark: SparkSession, location: str) -> DataFrame:
+    """The feature table handed on as CSV: written anew by every run, and read back from there."""
+    root = lasting_output(spark, location, "features-csv")
+    folder = f"csv-{uuid.uuid4().hex}"
+    write_features_csv(feature_table(spark, location), f"{root}/{folder}")
+    write_manifest(spark, root, {"folder": folder})
+    return read_features_csv(spark, f"{root}/{folder}", FEATURE_SCHEMA)
+
+
 def mortality_label(spark: SparkSession, location: str) -> DataFrame:
     """Binary hospital-mortality label for every stay."""
     return FE.mortality_label(read_table(spark, location, "patient"))

@@ -30,8 +30,9 @@ from acuity.operators.scoring import risk_tier
 from acuity.operators.ranks import exact_medians
 from acuity.plans.cohort import CALIBRATION, FAIRNESS, calibration_arrays, fairness_rows
 from acuity.plans.features import feature_table
-from acuity.plans.materialize import cached_output, made_once, run_dir
+from acuity.plans.materialize import cached_output, made_once, materialize, run_dir
 from acuity.sources.sinks import read_json_document, write_json_document, write_table, write_text
+from acuity.sources.tables import read_table
 
 SEARCH_PARALLELISM = 8
 LOG = logging.getLogger(__name__)
@@ -142,6 +143,35 @@ def train_logistic(spark: SparkSession, location: str) -> DataFrame:
     return _coefficients_frame(spark, model, enc)
 
 
+def _outside_auc(rows: DataFrame, held: str) -> tuple[int, int, int, float | None]:
+    """Stays on either side of a hold-out, deaths held out, and the ROC-AUC there of a model of the other side."""
+    sizes = {(r["held"], r[P.LABEL]): r["count"] for r in rows.groupBy(F.col(held).alias("held"), P.LABEL).count().collect()}
+    (survived, died), (held_survived, held_died) = ([sizes.get((side, y), 0) for y in (0, 1)] for side in (False, True))
+    auc = None
+    if survived and died and held_survived and held_died:
+        train = rows.where(~F.col(held))
+        model = TM.fit_pipeline(train, TM.fit_encoding(train), TM.logistic_estimator(
+            float(survived + died), max_iter=10000, tol=1e-14))
+        scored = TM.positive_probability(model, rows.where(F.col(held)), [P.LABEL])
+        auc = E.roc_auc(scored, P.LABEL, "probability").collect()[0]["roc_auc"]
+    return survived + died, held_survived + held_died, held_died, auc
+
+
+def external_validation(spark: SparkSession, location: str) -> DataFrame:
+    """ROC-AUC of the logistic model on hospitals, and on the latest year, that it was not fitted on."""
+    year = F.year(F.date_from_unix_date(F.floor(F.unix_seconds("unitadmittime") / 86400).cast("int")))     # in UTC
+    where = read_table(spark, location, "patient").select(P.KEY, F.pmod("hospitalid", F.lit(5)).alias("_part"),
+                                                          year.alias("_year"))
+    latest = where.agg(F.max("_year")).first()[0]
+    held = {f"hospitals {i}": F.col("_part") == i for i in range(5)} | {"latest year": F.col("_year") == latest}
+    rows = materialize(feature_table(spark, location).join(where, P.KEY).withColumns(
+        {name: F.coalesce(rule, F.lit(False)) for name, rule in held.items()}), "hold-outs")
+    with ThreadPoolExecutor(max_workers=len(held)) as pool:
+        found = list(pool.map(lambda name: (name, *_outside_auc(rows, name)), held))
+    return spark.createDataFrame([r for r in found if r[2]], "held_out string, n_train bigint, n_test bigint, "
+                                                            "n_positive bigint, roc_auc double")
+
+
 def fit_logistic_full_cohort(spark: SparkSession, location: str) -> DataFrame:
     """Coefficients of the balanced L2 logistic objective solved on every stay."""
     rows = feature_table(spark, location).cache()
@@ -261,10 +291,9 @@ def random_search(spark: SparkSession, location: str, candidates: list[dict] | N
     prepared = {}
     for f in range(folds):
         enc = encodings[f]
-        fit_rows = TM.sized_partitions(TM.encoded_vectors(train.where(F.col("fold") != f), enc),
-                                       n_train).cache()
-        held = TM.sized_partitions(TM.encoded_vectors(train.where(F.col("fold") == f), enc,
-                                                      weighted=False), n_train).cache()
+        fit_rows = TM.encoded_vectors(TM.training_partitions(train.where(F.col("fold") != f), n_train), enc).cache()
+        held = TM.encoded_vectors(TM.training_partitions(train.where(F.col("fold") == f), n_train), enc,
+                                  weighted=False).cache()
         fit_rows.count()
         held.count()
         prepared[f] = (fit_rows, held, len(enc.names))

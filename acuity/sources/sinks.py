@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _MANIFEST = "_manifest-"
+# CSV options under which text keeps its outer spaces, quotes, backslashes and line breaks.
+_EXACT_TEXT = {"header": "true", "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -110,12 +113,17 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
 
 
 def write_features_csv(df: DataFrame, path: str) -> None:
-    """The feature table as CSV with a header at a new path (an existing path is an error)."""
-    write_table(df, path, fmt="csv", mode="errorifexists")
+    """The feature table as CSV with a header at a new path (an existing path is an error).
+
+    Quoted text may hold line breaks, so a file is read by one task; files are kept to a few million rows.
+    """
+    df.write.options(**_EXACT_TEXT, quoteAll="true", maxRecordsPerFile=2_000_000).csv(path, mode="errorifexists")
 
 
 def read_features_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).option("header", "true").csv(path)
+    """The table as it was written; a header that does not name the schema's columns in order is an error."""
+    return spark.read.schema(schema).options(**_EXACT_TEXT, enforceSchema="false", multiLine="true",
+                                             mode="FAILFAST").csv(path)
 
 
 class VersionedTable:
