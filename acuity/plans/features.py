@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from acuity.functions import presets as P
 from acuity.operators import cleaning as C
 from acuity.operators import features as FE
+from acuity.operators.imputation import impute_in_rounds
 from acuity.operators.ranks import approx_medians, exact_medians
 from acuity.plans.materialize import input_state, lasting_output, materialize_at
 from acuity.sources.sinks import VersionedTable, read_features_csv, write_features_csv, write_manifest
@@ -101,6 +102,14 @@ def build_features_no_labs(spark: SparkSession, location: str) -> DataFrame:
     return _published(spark, location, "features-no-labs", with_labs=False).read()
 
 
+def iterative_imputation(spark: SparkSession, location: str) -> DataFrame:
+    """The feature table with the gaps of its median-filled columns predicted from each stay's other features."""
+    fills = _published(spark, location, "features").meta["fills"]
+    clean = C.apply_fills(spark.read.parquet(fills["_clean_path"]), {"gender": fills["gender"]})
+    starts = {c: fills[c] for c in P.MEDIAN_FILLED if fills[c] is not None}
+    return impute_in_rounds(clean, [c for c in clean.columns if c in P.NUMERIC_FEATURES], starts)
+
+
 def feature_table_csv(spark: SparkSession, location: str) -> DataFrame:
     """The feature table handed on as CSV: written anew by every run, and read back from there."""
     root = lasting_output(spark, location, "features-csv")

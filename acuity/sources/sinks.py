@@ -259,8 +259,8 @@ class BucketedTable:
         commit = max(taken + [m["commit"]]) + 1
         if touched:
             rows = build(self.read(touched)).withColumn("bucket", self.bucket_of(F.col(self.key)))
-            # One task per touched bucket, so each bucket folder of a commit holds one file.
-            write_table(rows.repartition(len(touched), "bucket"), f"{self.root}/c={commit}",
+            # Small buckets share a task and a large one is split over several, so files keep their size as data grows.
+            write_table(rows.hint("rebalance", "bucket"), f"{self.root}/c={commit}",
                         partition_by=["bucket"], mode="errorifexists")
             written = {str(b) for b in touched
                        if path_exists(self.spark, f"{self.root}/c={commit}/bucket={b}")}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from acuity.functions import presets as P
 from acuity.operators import uncertainty as U
 from acuity.operators.daily import first_day
+from acuity.operators.imputation import impute_in_rounds
 from acuity.plans import cohort, features, training
 from acuity.sources.sinks import read_features_csv, write_features_csv
 
@@ -101,3 +102,30 @@ def test_feature_table_survives_the_csv_hand_over(spark, small):
         back = features.feature_table_csv(spark, small)
         assert back.dtypes == table.dtypes
         assert sorted(map(tuple, back.collect())) == sorted(map(tuple, table.collect()))
+
+
+def test_imputation_in_rounds_matches_a_direct_solution(spark):
+    rng = np.random.default_rng(8)
+    full = rng.normal(size=(60, 3)) @ np.array([[1, .5, .2], [0, 1, .7], [0, 0, .4]]) + [5, 100, -3]
+    gaps = rng.random((60, 3)) < [0.2, 0.3, 0]
+    rows = [(i, *(None if g else float(x) for x, g in zip(*r)), None) for i, r in enumerate(zip(full, gaps))]
+    df = spark.createDataFrame(rows, "id int, a double, b double, c double, missing double")
+    now = np.where(gaps, [4.0, 90.0, 0.0], full)
+    for _ in range(4):
+        for j in (0, 1):
+            seen, others = ~gaps[:, j], [k for k in range(3) if k != j]
+            x, y = now[seen][:, others], now[seen, j]
+            w = np.linalg.solve((x - x.mean(0)).T @ (x - x.mean(0)) + np.eye(2), (x - x.mean(0)).T @ (y - y.mean()))
+            now[~seen, j] = np.clip((now[~seen][:, others] - x.mean(0)) @ w + y.mean(), y.min(), y.max())
+    got = sorted(map(tuple, impute_in_rounds(df, ["a", "b", "c", "missing"], {"a": 4.0, "b": 90.0}, rounds=4).collect()))
+    assert np.allclose(np.array([r[1:4] for r in got]), now, atol=1e-9) and all(r[4] is None for r in got)
+
+
+def test_small_forest_search_summarises_folds_and_marks_the_best(spark, small):
+    grid = [{"n_estimators": n, "max_depth": 3, "min_samples_split": 2, "min_samples_leaf": leaf, "max_features": "sqrt"}
+            for n, leaf in ((3, 1), (6, 4))]
+    got = sorted(training.random_search(spark, small, grid, folds=2, parallelism=2).collect())
+    assert [(r["candidate"], r["n_estimators"], r["max_depth"]) for r in got] == [(0, 3, "3"), (1, 6, "3")]
+    best = max(got, key=lambda r: (r["cv_auc_mean"], -r["candidate"]))
+    assert [r["is_best"] for r in got] == [r is best for r in got]
+    assert all(0 <= r["cv_auc_mean"] <= 1 and 0 <= r["cv_auc_std"] <= 0.5 for r in got)
