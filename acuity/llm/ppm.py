@@ -5,9 +5,11 @@ each context of up to ``ORDER`` bytes.  A byte seen after its longest context
 gets that context's share; an unseen one pays the context's escape, estimated
 by how many different bytes followed it, and is looked up after the next
 shorter context, whose other bytes share what the excluded ones, those the
-longer context would have coded, leave free.  The trained trie does not change
-while scoring, so its nodes become hash tables of log probabilities, and whole
-blocks of text are scored at once.
+longer context would have coded, leave free.  The trie keeps every context and
+grows with the training texts, so it is a table.  The trained trie does not
+change while scoring: a byte's cost depends on the byte and its context alone.
+Costs of the most frequent byte grams go to every task as a hash table that is
+read for whole blocks of text at once; other grams are looked up by join.
 
 Beside it stands a plain word-frequency score.  Frequent words are few and go
 to every task; counts of rare words, which cannot be skewed, are joined.
@@ -17,18 +19,17 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acuity.plans.materialize import materialize
 
 ORDER = 5                  # bytes of the longest context; at most 7
-TRIE_SHARE = 1e-6          # a trie node is kept when it makes at least this share of all positions
+SHARED_GRAMS = 1_000_000   # at most so many byte grams, the most frequent, go to every task
 WORD_SHARE = 1e-6          # a word is frequent when it makes at least this share of all tokens
 END = 10                   # the byte that ends a text; normalised texts hold no other line feed
 _BLOCK = 2 << 20           # bytes of text handled at once
@@ -67,46 +68,75 @@ class LogTable:
         return found
 
 
-@dataclass
-class ByteModel:
-    """Per context length: log10 probability of seen (context, byte) pairs, and log10 cost of an escape."""
+def _tail(gram: Column, length: int | Column) -> Column:
+    """The last ``length`` bytes (7 at most) of a gram."""
+    return gram.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.lit(8) * length) - 1)
 
-    seen: list[LogTable]
-    escape: list[LogTable]
 
-    def log10(self, grams: np.ndarray, longest: int | None = None) -> np.ndarray:
-        """log10 probability of each gram's last byte after the bytes before it (lowest byte is the last)."""
-        total, open_ = np.zeros(len(grams)), np.arange(len(grams))
-        for k in range(len(self.seen) - 1 if longest is None else longest, -1, -1):
-            own = grams[open_] & np.uint64((1 << 8 * (k + 1)) - 1)
-            value = self.seen[k].get(own)
-            missed = np.isnan(value)
-            total[open_[~missed]] += value[~missed]
-            open_ = open_[missed]
-            total[open_] += np.nan_to_num(self.escape[k].get(own[missed] >> np.uint64(8)))
-        total[open_] -= np.log10(256)
-        return total
+def _before(gram: Column) -> Column:
+    """A gram without its last byte."""
+    return F.call_function("shiftrightunsigned", gram, F.lit(8))
 
 
-def build_model(nodes: list[tuple[np.ndarray, np.ndarray]]) -> ByteModel:
-    """The model from each context length's frequent grams (context and byte) and their counts.
+def build_trie(grams: DataFrame, order: int = ORDER) -> DataFrame:
+    """(k, escape, item, n, log) of every context of up to ``order`` bytes, from all (item, n) of the longest grams.
 
-    What follows a context in rarer grams counts as escaped: the context's own
-    count, known from the shorter grams, says how much that is.
+    Rows without ``escape`` are grams, a context of k bytes and the byte after
+    it, with their count and log10 share of the context.  Rows with it are the
+    contexts, with the log10 cost of an escape.
     """
-    model = ByteModel([], [])
-    for k, (grams, n) in enumerate(nodes):
-        contexts, member = np.unique(grams >> np.uint64(8), return_inverse=True)
-        coded = np.bincount(member, weights=n, minlength=len(contexts))
-        total = coded if k == 0 else np.maximum(coded, nodes[k - 1][1][np.argsort(nodes[k - 1][0])][
-            np.searchsorted(np.sort(nodes[k - 1][0]), contexts)])
-        kinds = np.bincount(member, minlength=len(contexts))
-        excluded = np.bincount(member, weights=10 ** model.log10(grams, k - 1), minlength=len(contexts))
-        escape = np.log10((total - coded + kinds) / (total + kinds)) - np.log10(np.maximum(1 - excluded, 1e-9))
-        share = np.log10(n / (total + kinds)[member])
-        model.seen.append(LogTable(grams, share))
-        model.escape.append(LogTable(contexts, escape))
-    return model
+    tails = [F.struct(F.lit(k).alias("k"), (_tail(F.col("item"), k + 1) if k < order else F.col("item")).alias("item"))
+             for k in range(order + 1)]
+    context = Window.partitionBy("k", "context")        # at most 256 rows each
+    nodes = materialize(
+        grams.select("n", F.inline(F.array(*tails))).groupBy("k", "item").agg(F.sum("n").alias("n"))
+        .withColumn("context", _before(F.col("item")))
+        .withColumns({"kinds": F.count("*").over(context), "total": F.sum("n").over(context)})
+        .withColumn("share", F.col("n") / (F.col("total") + F.col("kinds"))), "trie_nodes")
+    shorter = nodes.select((F.col("k") + 1).alias("k"), F.col("item").alias("tail"), F.col("share").alias("excluded"))
+    free = F.greatest(1 - F.sum(F.coalesce("excluded", F.lit(1 / 256))), F.lit(1e-12))
+    escapes = (nodes.withColumn("tail", _tail(F.col("item"), F.col("k"))).join(shorter, ["k", "tail"], "left")
+               .groupBy("k", F.col("context").alias("item"))
+               .agg(F.log10(F.first(F.col("kinds") / (F.col("total") + F.col("kinds"))) / free).alias("log")))
+    return materialize(
+        nodes.select("k", F.lit(False).alias("escape"), "item", "n", F.log10("share").alias("log")).unionByName(
+            escapes.select("k", F.lit(True).alias("escape"), "item", F.lit(None).cast("long").alias("n"), "log")), "trie")
+
+
+def gram_costs(asked: DataFrame, trie: DataFrame, order: int = ORDER) -> DataFrame:
+    """(gram, cost): log10 probability of each distinct ``gram``'s last byte after the bytes before it."""
+    gram = F.col("gram")
+    whole = trie.where((F.col("k") == order) & ~F.col("escape")).select(
+        F.col("item").alias("gram"), F.col("log").alias("cost"))
+    steps = [F.struct(F.lit(k).alias("k"), F.lit(escape).alias("escape"), item.alias("item"))
+             for k in range(order + 1)
+             for escape, item in ((False, _tail(gram, k + 1)), (True, _tail(_before(gram), k)))
+             if escape or k < order]
+    steps = asked.join(whole, "gram", "left_anti").select("gram", F.inline(F.array(*steps)))
+    # Very short strings are in many grams, but there are few; longer ones cannot be skewed.
+    short, key = F.col("item").between(0, 0xFFFF), ["k", "escape", "item"]
+    logs = trie.select(*key, "log")
+    found = steps.where(short).join(F.broadcast(logs.where(short)), key, "left").unionByName(
+        steps.where(~short).join(logs.where(~short), key, "left"))
+    cost = F.lit(-float(np.log10(256)))
+    for k in range(order + 1):
+        seen, escape = (F.max(F.when((F.col("k") == k) & (F.col("escape") == e), F.col("log"))) for e in (False, True))
+        cost = F.coalesce(seen, F.coalesce(escape, F.lit(0.0)) + cost)
+    return asked.join(whole, "gram").select("gram", "cost").unionByName(found.groupBy("gram").agg(cost.alias("cost")))
+
+
+def frequent_grams(trie: DataFrame, order: int, most: int) -> LogTable:
+    """Costs of the most frequent of the longest grams, ``most`` at most."""
+    grams = trie.where((F.col("k") == order) & ~F.col("escape"))
+    sizes = grams.groupBy(F.floor(8 * F.log2("n")).alias("size")).agg(F.min("n").alias("n"), F.count("*").alias("grams"))
+    least, taken = None, 0
+    for row in sorted(sizes.collect(), key=lambda r: -r.n):
+        taken += row.grams
+        if taken > most:
+            break
+        least = row.n
+    kept = grams.where(F.col("n") >= F.lit(least).cast("long")).select("item", F.col("log").cast("float")).toArrow()
+    return LogTable(kept["item"].to_numpy().view(np.uint64), kept["log"].to_numpy())
 
 
 def normalised(text: bytes | None) -> list[bytes]:
@@ -188,7 +218,18 @@ def _hashes(words) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def score_texts(documents: DataFrame, training: DataFrame, order: int = ORDER, trie_share: float = TRIE_SHARE,
+def _rare_grams(grams: np.ndarray, text: np.ndarray, n_texts: int) -> pa.Array:
+    """For each text, its distinct grams with their counts; ``text`` numbers the text of every gram, in order."""
+    order = np.lexsort((grams, text))
+    grams, text = grams[order], text[order]
+    first = np.flatnonzero(np.concatenate([[True], (grams[1:] != grams[:-1]) | (text[1:] != text[:-1])])[:len(grams)])
+    counts = np.diff(np.append(first, len(grams)))
+    return pa.ListArray.from_arrays(
+        pa.array(np.searchsorted(text[first], np.arange(n_texts + 1)), pa.int32()),
+        pa.StructArray.from_arrays([pa.array(grams[first].view(np.int64)), pa.array(counts, pa.int64())], ["gram", "n"]))
+
+
+def score_texts(documents: DataFrame, training: DataFrame, order: int = ORDER, shared_grams: int = SHARED_GRAMS,
                 word_share: float = WORD_SHARE) -> DataFrame:
     """Every document's n_tokens, n_known, train_tokens, base_score and score.
 
@@ -203,29 +244,24 @@ def score_texts(documents: DataFrame, training: DataFrame, order: int = ORDER, t
     counts = materialize(count_training(training, order), "training_counts")
     grams, words = (counts.where(F.col("kind") == kind).drop("kind") for kind in (0, 1))
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    positions = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-
-    nodes = []                              # at most 1 / trie_share grams per context length
-    for k in range(order + 1):
-        tail = F.col("item").bitwiseAND((1 << 8 * (k + 1)) - 1) if k < 7 else F.col("item")
-        kept = grams.groupBy(tail.alias("gram")).agg(F.sum("n").alias("n")).where(
-            F.col("n") >= trie_share * positions).toPandas()
-        nodes.append((kept["gram"].to_numpy(np.int64).view(np.uint64), kept["n"].to_numpy(np.int64)))
+    trie = build_trie(grams, order)
     frequent = words.where(F.col("n") >= max(word_share * tokens, 1)).toPandas()    # at most 1 / word_share words
     by_hash = np.argsort(frequent["item"].to_numpy(np.int64).view(np.uint64))
     shared = spark.sparkContext.broadcast((
-        build_model(nodes), frequent["item"].to_numpy(np.int64).view(np.uint64)[by_hash],
+        frequent_grams(trie, order, shared_grams), frequent["item"].to_numpy(np.int64).view(np.uint64)[by_hash],
         np.log10(frequent["n"].to_numpy(np.float64)[by_hash] + 0.5)))
 
     def score(batches):
-        model, known_hashes, known_logs = shared.value
+        known_grams, known_hashes, known_logs = shared.value
         for batch in batches:
             at = 0
             for block in _blocks(batch.column(1).to_pylist()):
                 texts = [normalised(t) for t in block]
                 grams, own, starts = _grams([b" ".join(w) for w in texts], order)
                 costs = np.zeros(len(grams))
-                costs[own] = model.log10(grams[own])
+                costs[own] = known_grams.get(grams[own])
+                rare_at = np.flatnonzero(np.isnan(costs))
+                costs[rare_at] = 0
                 bags = [Counter(w) for w in texts]
                 for bag in bags:
                     bag[b""] = 1
@@ -251,20 +287,25 @@ def score_texts(documents: DataFrame, training: DataFrame, order: int = ORDER, t
                     batch.column(0).slice(at, len(block)), pa.array(columns[0], pa.int64()),
                     pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64()),
                     pa.array(np.add.reduceat(costs, starts)),
-                    pa.array(columns[3], pa.list_(pa.struct([("word", pa.int64()), ("n", pa.int64())])))],
-                    names=["doc_id", "n_tokens", "known", "logs", "score", "rare"])
+                    pa.array(columns[3], pa.list_(pa.struct([("word", pa.int64()), ("n", pa.int64())]))),
+                    _rare_grams(grams[rare_at], np.searchsorted(starts, rare_at, "right") - 1, len(block))],
+                    names=["doc_id", "n_tokens", "known", "logs", "score", "rare", "rare_grams"])
                 at += len(block)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     scored = materialize(documents.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
         score, f"doc_id {kind}, n_tokens long, known long, logs double, score double, "
-               "rare array<struct<word: long, n: long>>").withColumn("row", F.monotonically_increasing_id()),
+               "rare array<struct<word: long, n: long>>, rare_grams array<struct<gram: long, n: long>>").withColumn("row", F.monotonically_increasing_id()),
         "scored_texts")
     rare = (scored.select("row", F.inline("rare")).join(words.toDF("word", "c"), "word", "left")
             .groupBy("row").agg(F.sum(F.col("n") * F.log10(F.coalesce("c", F.lit(0)) + 0.5)).alias("rare_logs"),
                                 F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("rare_known")))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    grams = scored.select("row", F.inline("rare_grams"))
+    costs = (grams.join(gram_costs(grams.select("gram").distinct(), trie, order), "gram")
+             .groupBy("row").agg(F.sum(F.col("n") * F.col("cost")).alias("rare_costs")))
+    return scored.drop("rare", "rare_grams").join(rare, "row", "left").join(costs, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
-         - F.col("n_tokens") * float(np.log10(tokens + 0.5 * (kinds + 1)))).alias("base_score"), "score")
+         - F.col("n_tokens") * float(np.log10(tokens + 0.5 * (kinds + 1)))).alias("base_score"),
+        (F.col("score") + F.coalesce("rare_costs", F.lit(0.0))).alias("score"))

@@ -260,16 +260,45 @@ def test_word_scores_and_byte_probabilities(spark, documents, empty):
     assert ppm.score_texts(empty, training).count() == 0
 
 
-def test_byte_model_is_a_distribution():
+def test_byte_model_is_a_distribution(spark):
     text = b"the cat sat on the mat and the hat\n" * 20
-    nodes = []
-    for k in range(4):
-        grams = Counter(int.from_bytes(text[i:i + k + 1], "big") for i in range(len(text) - k))
-        nodes.append((np.array(list(grams), np.uint64), np.array(list(grams.values()))))
-    model = ppm.build_model(nodes)
-    for context in (b"the", b"zzz", b"cat"):
-        ahead = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
-        assert (10 ** model.log10(ahead)).sum() == pytest.approx(1, abs=1e-3)
+    grams = Counter(int.from_bytes(text[i:i + 4], "big") for i in range(len(text) - 3))
+    trie = ppm.build_trie(spark.createDataFrame(list(grams.items()), "item long, n long"), 3)
+    contexts = (b"the", b"zzz", b"cat", b"zat")
+    ahead = [(int.from_bytes(context + bytes([b]), "big"),) for context in contexts for b in range(256)]
+    total = Counter()
+    for r in ppm.gram_costs(spark.createDataFrame(ahead, "gram long"), trie, 3).collect():
+        total[(r.gram >> 8).to_bytes(3, "big")] += 10 ** r.cost
+    assert total == {context: pytest.approx(1, abs=1e-6) for context in contexts}
+
+
+def test_byte_model_keeps_rare_contexts_of_large_corpora(spark):
+    training = ["ab " * 1_000_000, PASSAGE, PASSAGE[:90]]
+    asked = {1: PASSAGE, 2: PASSAGE[30:79] + " abba zebra", 3: "ab ab"}
+    follow: dict[bytes, Counter] = {}
+    for text in training:
+        data = b"\n" * 5 + b" ".join(text.encode().split()) + b"\n"
+        for gram, n in Counter(data[i:i + 6] for i in range(len(data) - 5)).items():
+            for k in range(6):
+                follow.setdefault(gram[5 - k:5], Counter())[gram[5]] += n
+
+    def chance(context: bytes, byte: int) -> float:
+        """The byte's share of its context, or of what shorter contexts leave free."""
+        after = follow.get(context, Counter())
+        whole = after.total() + len(after)
+        if byte in after:
+            return after[byte] / whole
+        shorter = (lambda b: chance(context[1:], b)) if context else (lambda b: 1 / 256)
+        return shorter(byte) * (len(after) / whole / (1 - sum(map(shorter, after))) if after else 1)
+
+    expected = {}
+    for i, text in asked.items():
+        data = b"\n" * 5 + text.encode() + b"\n"
+        expected[i] = pytest.approx(sum(math.log10(chance(data[j - 5:j], data[j])) for j in range(5, len(data))), rel=1e-5)
+    texts = spark.createDataFrame(list(asked.items()), "doc_id long, text string")
+    corpus = spark.createDataFrame([(t,) for t in training], "text string")
+    assert {r.doc_id: r.score for r in ppm.score_texts(texts, corpus).collect()} == expected
+    assert {r.doc_id: r.score for r in ppm.score_texts(texts, corpus, shared_grams=20).collect()} == expected
 
 
 def test_archives_round_trip_and_reject_damage(spark):
