@@ -23,7 +23,7 @@ from acuity.operators import cleaning as C
 from acuity.operators import features as FE
 from acuity.operators.imputation import impute_in_rounds
 from acuity.operators.ranks import approx_medians, exact_medians
-from acuity.plans.materialize import input_state, lasting_output, materialize_at
+from acuity.plans.materialize import lasting_output, made_from, materialize_at
 from acuity.sources.sinks import VersionedTable, read_features_csv, write_features_csv, write_manifest
 from acuity.sources.tables import read_table, read_tables
 
@@ -62,7 +62,7 @@ def run_feature_job(spark: SparkSession, location: str, output: str, with_labs:
     if not with_labs:
         names = tuple(n for n in names if n != "lab")
     tables = read_tables(spark, location, names)
-    state = input_state(spark, location)
+    state = made_from(spark, location)
     features, fills = feature_frame(tables, with_labs=with_labs)
     table = VersionedTable(spark, output)
     table.commit(features, meta={"fills": fills, "inputs": state})
@@ -73,13 +73,13 @@ def run_feature_job(spark: SparkSession, location: str, output: str, with_labs:
 
 def _published(spark: SparkSession, location: str, name: str, with_labs: bool = True) -> VersionedTable:
     table = VersionedTable(spark, lasting_output(spark, location, name))
-    if table.meta.get("inputs") != input_state(spark, location):
+    if table.meta.get("inputs") != made_from(spark, location):
         run_feature_job(spark, location, table.root, with_labs=with_labs)
     return table
 
 
 def feature_table(spark: SparkSession, location: str) -> DataFrame:
-    """The feature table for ``location``, rebuilt only when the source tables have changed."""
+    """The feature table for ``location``, rebuilt only when the source tables or the library's code have changed."""
     return _published(spark, location, "features").read(FEATURE_SCHEMA)
 
 

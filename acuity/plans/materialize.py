@@ -14,6 +14,8 @@ import hashlib
 import json
 import uuid
 from collections.abc import Callable
+from functools import cache
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,18 +59,37 @@ def input_state(spark: SparkSession, location: str) -> str:
     return hashlib.sha256(json.dumps(input_files(spark, location)).encode()).hexdigest()
 
 
+@cache
+def library_state() -> str:
+    """A digest that changes when the library's code does."""
+    digest, folders = hashlib.sha256(), [("", files("acuity"))]
+    while folders:
+        path, folder = folders.pop()
+        for entry in sorted(folder.iterdir(), key=lambda e: e.name):
+            if entry.is_dir():
+                folders.append((f"{path}{entry.name}/", entry))
+            elif entry.name.endswith(".py"):
+                digest.update(f"{path}{entry.name}\n{hashlib.sha256(entry.read_bytes()).hexdigest()}\n".encode())
+    return digest.hexdigest()
+
+
+def made_from(spark: SparkSession, location: str) -> str:
+    """What an output computed from ``location`` depends on: the tables there and the library's code."""
+    return f"{input_state(spark, location)}-{library_state()}"
+
+
 def made_once(spark: SparkSession, location: str, name: str, write: Callable[[str], None],
               settings: object = None) -> str:
     """Path of the lasting output ``name``, written by ``write(path)`` when missing or out of date.
 
-    It is out of date when the input tables or ``settings`` have changed.  A new
-    output gets a new folder and counts once it is complete.
+    It is out of date when the input tables, the library's code or ``settings``
+    have changed.  A new output gets a new folder and counts once it is complete.
     """
     root = lasting_output(spark, location, name)
-    made_from = [input_state(spark, location), json.dumps(settings, sort_keys=True)]
+    sources = [made_from(spark, location), json.dumps(settings, sort_keys=True)]
     found = read_manifest(spark, root)
-    if not found or found["made_from"] != made_from:
-        found = {"made_from": made_from, "folder": uuid.uuid4().hex}
+    if not found or found["made_from"] != sources:
+        found = {"made_from": sources, "folder": uuid.uuid4().hex}
         write(f"{root}/{found['folder']}")
         write_manifest(spark, root, found)
     return f"{root}/{found['folder']}"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from acuity.operators import features as FE
 from acuity.operators import ingest as IG
+from acuity.plans import features, materialize
 from acuity.plans.ingest import LAB_COLUMNS, latest_lab_view, merge_lab_batch
 from acuity.plans.materialize import made_once
 from acuity.sources.sinks import VersionedTable, write_text
@@ -71,6 +72,16 @@ def test_lasting_output_is_made_again_only_for_changed_inputs(spark, scratch):
     assert made_once(spark, source, "thing", write, settings={"depth": 3}) == made[2]
 
 
+def test_lasting_outputs_are_made_again_for_changed_code(spark, small, scratch, monkeypatch):
+    spark.range(3).write.parquet(f"{scratch}/tables/a.parquet")
+    made = [made_once(spark, f"{scratch}/tables", "thing", spark.range(1).write.parquet) for _ in range(2)]
+    versions = [features._published(spark, small, "features-of-changed-code").version for _ in range(2)]
+    monkeypatch.setattr(materialize, "library_state", lambda: "changed")
+    made.append(made_once(spark, f"{scratch}/tables", "thing", spark.range(1).write.parquet))
+    versions.append(features._published(spark, small, "features-of-changed-code").version)
+    assert made[0] == made[1] != made[2] and versions == [0, 0, 1]
+
+
 def test_orphans_and_quality(spark):
     patient = spark.createDataFrame([(10,), (12,)], "patientunitstayid long")
     lab = _lab(spark)
