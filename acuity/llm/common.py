@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,3 +55,16 @@ def held_out(doc_id: Column, folds: int) -> Column:
     or always held out, the same in every run.
     """
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds == 1
+
+
+def text_blocks(texts: list, size: int) -> Iterator[list]:
+    """Consecutive texts of about ``size`` bytes together; a longer text is a block of its own or ends one."""
+    block, held = [], 0
+    for text in texts:
+        block.append(text)
+        held += len(text or b"")
+        if held >= size:
+            yield block
+            block, held = [], 0
+    if block:
+        yield block

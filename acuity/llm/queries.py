@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +12,21 @@ from pyspark.sql import functions as F
 
 from acuity.llm.common import held_out, read_corpus
 from acuity.llm.decontamination import find_contamination
+from acuity.llm.exact_dedup import find_copies
 from acuity.llm.language_id import identify_languages, learn_languages
 from acuity.llm.line_dedup import attach_bitmaps, kept_lines
 from acuity.llm.mixing import plan_mix
+from acuity.llm.phrases import mine_phrases
 from acuity.llm.ppm import score_texts
 from acuity.llm.quality import assess_quality
+from acuity.llm.search import ranked_search
 from acuity.llm.simhash import near_duplicates
 from acuity.llm.suffix_dedup import remove_repeats
 from acuity.llm.token_counts import count_tokens
 from acuity.llm.warc import archive_pages
+from acuity.plans.materialize import run_dir
 from acuity.session import location_tag, work_dir
+from acuity.sources.tables import table_path
 
 
 def document_quality(spark: SparkSession, location: str) -> DataFrame:
@@ -101,3 +107,20 @@ def repeated_passage_removal(spark: SparkSession, location: str) -> DataFrame:
     """How many bytes every document loses to passages that also start earlier, and a digest of what stays."""
     return remove_repeats(read_corpus(spark, location)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, location: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words in every language."""
+    return mine_phrases(read_corpus(spark, location))
+
+
+def benchmark_search(spark: SparkSession, location: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    found = ranked_search(read_corpus(spark, location), read_corpus(spark, location, "benchmark"))
+    return found.select("item_id", "rank", F.col("doc_id").cast("long").alias("doc_id"), "score")
+
+
+def exact_copies(spark: SparkSession, location: str) -> DataFrame:
+    """Every document with the one that stays of all with its text, and how many there are."""
+    found = find_copies(spark, table_path(location, "documents"), run_dir(spark, "exact_copies", uuid.uuid4().hex))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
