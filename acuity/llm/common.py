@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,14 +60,11 @@ def held_out(doc_id: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds == 1
 
 
-def text_blocks(texts: list, size: int) -> Iterator[list]:
-    """Consecutive texts of about ``size`` bytes together; a longer text is a block of its own or ends one."""
-    block, held = [], 0
-    for text in texts:
-        block.append(text)
-        held += len(text or b"")
-        if held >= size:
-            yield block
-            block, held = [], 0
-    if block:
-        yield block
+def text_blocks(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Slices of the batch that hold about ``size`` bytes of the text in ``column``; a row is never cut."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start, held = 0, 0
+    while start < len(ends):
+        stop = max(int(np.searchsorted(ends, held + size, "right")), start + 1)
+        yield batch.slice(start, stop - start)
+        start, held = stop, ends[stop - 1]

@@ -33,7 +33,7 @@ TABLE_BITS = 28         # the bit table takes at most 2 ** 28 bits, 32 MB
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _NORMAL = bytes(10 if c in _BREAKS else 32 if c == 9 else c for c in range(256))
-_BLOCK = 8 << 20        # bytes of text handled at once
+_BLOCK = 2 << 20        # bytes of text handled at once
 _STEP, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -123,17 +123,16 @@ def phrase_counts(texts: DataFrame, longest: int = LONGEST, proposed: Proposals
             starts, kinds, found = starts[both], numbers.astype(np.int64), _longer(found[both], hashes[ends])
 
     def count(batches):
-        for batch in batches:
-            langs = batch.column(0).dictionary_encode()
+        for block in (b for batch in batches for b in text_blocks(batch, 1, _BLOCK)):
+            langs = block.column(0).dictionary_encode()
             for number, lang in enumerate(langs.dictionary.to_pylist()):
-                own = batch.column(1).filter(pc.equal(langs.indices, number))
-                for block in text_blocks(own.to_pylist(), _BLOCK):
-                    for k, phrases, n in counted(lang.encode(), _spaced(block)):
-                        for at in range(0, len(n), 100_000):
-                            part = phrases.slice(at, 100_000).cast(pa.binary()).cast(pa.string())
-                            yield pa.record_batch([
-                                pa.array([lang] * len(part), pa.string()), pa.array(np.full(len(part), k, np.int8)),
-                                part, pa.array(n[at:at + 100_000].astype(np.int64))], names=["lang", "k", "phrase", "n"])
+                texts = block.column(1).filter(pc.equal(langs.indices, number)).to_pylist()
+                for k, phrases, n in counted(lang.encode(), _spaced(texts)):
+                    for at in range(0, len(n), 50_000):
+                        part = phrases.slice(at, 50_000).cast(pa.binary()).cast(pa.string())
+                        yield pa.record_batch([
+                            pa.array([lang] * len(part), pa.string()), pa.array(np.full(len(part), k, np.int8)),
+                            part, pa.array(n[at:at + 50_000].astype(np.int64))], names=["lang", "k", "phrase", "n"])
 
     return (texts.select("lang", F.col("text").cast("binary")).mapInArrow(
         count, "lang string, k byte, phrase string, n long").groupBy("lang", "k", "phrase").agg(F.sum("n").alias("n")))

@@ -27,7 +27,7 @@ TOP = 10
 LENGTH_WEIGHT = 90        # percent of a document's length that counts against it
 SHORT_SHARE = 1 / 32      # a term is rare when at most this share of a task's documents have it
 QUERY_TERMS = 1_000_000   # about so many query terms are answered in one pass over the documents
-_BLOCK = 8 << 20          # bytes of text handled at once
+_BLOCK = 2 << 20          # bytes of text handled at once
 _POSTINGS = 4_000_000     # postings searched at once
 _NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -43,8 +43,8 @@ def count_terms(documents: DataFrame, vocabulary: pa.Array) -> DataFrame:
     def count(batches):
         asked = shared.value
         for batch in batches:
-            at = 0
-            for texts in text_blocks(batch.column(1).to_pylist(), _BLOCK):
+            for block in text_blocks(batch, 1, _BLOCK):
+                texts = block.column(1).to_pylist()
                 data = b" \n ".join((t or b"").translate(_NORMAL) for t in texts) + b" "
                 ends = np.flatnonzero(np.frombuffer(data, np.uint8) == 32) + 1
                 kind, width = (pa.binary(), np.int32) if len(data) < 1 << 31 else (pa.large_binary(), np.int64)
@@ -60,10 +60,9 @@ def count_terms(documents: DataFrame, vocabulary: pa.Array) -> DataFrame:
                 some = np.flatnonzero(lengths)
                 starts = np.searchsorted(pairs >> 32, np.append(some, len(texts)))
                 yield pa.record_batch([
-                    batch.column(0).slice(at, len(texts)).take(pa.array(some)), pa.array(lengths[some], pa.int64()),
+                    block.column(0).take(pa.array(some)), pa.array(lengths[some], pa.int64()),
                     _lists(starts, pairs & 0xFFFFFFFF, pa.int32()), _lists(starts, n, pa.int64())],
                     names=["doc_id", "n", "terms", "counts"])
-                at += len(texts)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", F.col("text").cast("binary")).mapInArrow(
