@@ -18,7 +18,6 @@ to every task; counts of rare words, which cannot be skewed, are joined.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +25,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from acuity.llm.common import text_blocks
 from acuity.plans.materialize import materialize
 
 ORDER = 5                  # bytes of the longest context; at most 7
-SHARED_GRAMS = 1_000_000   # at most so many byte grams, the most frequent, go to every task
+SHARED_GRAMS = 500_000     # at most so many byte grams, the most frequent, go to every task
 WORD_SHARE = 1e-6          # a word is frequent when it makes at least this share of all tokens
 END = 10                   # the byte that ends a text; normalised texts hold no other line feed
-_BLOCK = 2 << 20           # bytes of text handled at once
+_BLOCK = 512 << 10         # bytes of text handled at once
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -159,19 +159,6 @@ def _grams(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray, np.n
     return grams, np.cumsum(own[:-1]).astype(bool), starts
 
 
-def _blocks(texts: list) -> Iterator[list]:
-    """Consecutive texts of about one block of bytes together."""
-    block, size = [], 0
-    for text in texts:
-        block.append(text)
-        size += len(text or b"")
-        if size >= _BLOCK:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
-
-
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = (np.concatenate(side) for side in zip(*parts))
     order = np.argsort(keys)
@@ -194,17 +181,17 @@ def count_training(texts: DataFrame, order: int = ORDER) -> DataFrame:
                                        pa.array(n[at:at + 100_000])], names=["kind", "item", "n"])
 
         for batch in batches:
-            for block in _blocks(batch.column(0).to_pylist()):
-                words = [normalised(t) for t in block]
+            for block in text_blocks(batch, 0, _BLOCK):
+                words = [normalised(t) for t in block.column(0).to_pylist()]
                 grams, own, _ = _grams([b" ".join(w) for w in words], order)
                 parts[0].append(np.unique(grams[own], return_counts=True))
                 counted = Counter(w for text in words for w in text)
-                counted[b""] = len(block)
+                counted[b""] = len(words)
                 parts[1].append((_hashes(counted), np.fromiter(counted.values(), np.int64)))
                 for kind in (0, 1):
-                    if sum(len(keys) for keys, _ in parts[kind]) > 2_000_000:
+                    if sum(len(keys) for keys, _ in parts[kind]) > 1_000_000:
                         parts[kind] = [_merged(parts[kind])]
-                        if len(parts[kind][0][0]) > 1_000_000:
+                        if len(parts[kind][0][0]) > 500_000:
                             yield from rows(kind)
         for kind in (0, 1):
             if parts[kind]:
@@ -254,9 +241,8 @@ def score_texts(documents: DataFrame, training: DataFrame, order: int = ORDER, s
     def score(batches):
         known_grams, known_hashes, known_logs = shared.value
         for batch in batches:
-            at = 0
-            for block in _blocks(batch.column(1).to_pylist()):
-                texts = [normalised(t) for t in block]
+            for block in text_blocks(batch, 1, _BLOCK):
+                texts = [normalised(t) for t in block.column(1).to_pylist()]
                 grams, own, starts = _grams([b" ".join(w) for w in texts], order)
                 costs = np.zeros(len(grams))
                 costs[own] = known_grams.get(grams[own])
@@ -284,13 +270,12 @@ def score_texts(documents: DataFrame, training: DataFrame, order: int = ORDER, s
                     rows.append((sum(bag.values()), known, base, rare))
                 columns = list(zip(*rows))
                 yield pa.record_batch([
-                    batch.column(0).slice(at, len(block)), pa.array(columns[0], pa.int64()),
+                    block.column(0), pa.array(columns[0], pa.int64()),
                     pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64()),
                     pa.array(np.add.reduceat(costs, starts)),
                     pa.array(columns[3], pa.list_(pa.struct([("word", pa.int64()), ("n", pa.int64())]))),
-                    _rare_grams(grams[rare_at], np.searchsorted(starts, rare_at, "right") - 1, len(block))],
+                    _rare_grams(grams[rare_at], np.searchsorted(starts, rare_at, "right") - 1, len(texts))],
                     names=["doc_id", "n_tokens", "known", "logs", "score", "rare", "rare_grams"])
-                at += len(block)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     scored = materialize(documents.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
