@@ -32,6 +32,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of its file system, Spark's default one when it names none."""
+    fs, hpath = _fs(spark, path)
+    return str(fs.makeQualified(hpath).toString())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
