@@ -138,7 +138,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents that are not contaminated, with all their columns and repeated rows."""
+    """The documents that are not contaminated, with all their columns and repeated rows.
+
+    NULL and wordless texts are clean and stay; without benchmark items all documents do.
+    """
     bad = find_contamination(documents, benchmark, **options).where("contaminated")
     bad_id, bad_hash = fresh(documents, "bad_id"), fresh(documents, "bad_hash")
     bad = materialize(bad.select(F.col("doc_id").alias(bad_id), F.col("text_hash").alias(bad_hash)), "contaminated")

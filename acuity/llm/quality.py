@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from acuity.llm.common import WORD, fresh, let, words_of
 
-# Frequent function words of English, French, German and Spanish.
+# Frequent function words of these languages.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "a", "is", "that", "it", "for", "on", "was", "with", "as", "be", "this", "by",
     "le", "la", "les", "de", "des", "du", "et", "un", "une", "est", "que", "pour", "dans", "en", "par", "sur",
@@ -27,12 +28,16 @@ SYMBOLS = "#*$%&|<>"
 
 
 class Threshold(NamedTuple):
-    """A document passes when ``low <= measure <= high``; None leaves that side open."""
+    """A document passes when ``low <= measure <= high``; None leaves that side open.
+
+    A rule with ``languages`` judges documents in these languages only.
+    """
 
     rule: str
     measure: str
     low: float | None
     high: float | None
+    languages: tuple[str, ...] | None = None
 
 
 # The production table.  A stricter corpus changes these rows, not the code.
@@ -41,7 +46,7 @@ THRESHOLDS = (
     Threshold("word_length", "mean_word_chars", 2, 20),
     Threshold("symbols", "symbols_per_word", None, 0.1),
     Threshold("shouting", "exclamations_per_word", None, 0.3),
-    Threshold("stop_words", "stop_word_share", 0.02, None),
+    Threshold("stop_words", "stop_word_share", 0.02, None, STOP_WORD_LANGUAGES),
     Threshold("repeated_lines", "dup_line_share", None, 0.5),
     Threshold("repeated_words", "repeat_word_share", None, 0.5),
 )
@@ -113,7 +118,12 @@ def text_measures(text: Column) -> Column:
     return let(let(words_of(text), counts), ratios)
 
 
-def failed_rules(measures: Column | DataFrame, thresholds: tuple[Threshold, ...] = THRESHOLDS) -> Column:
+def language_of(documents: DataFrame) -> Column:
+    """The documents' column ``lang``, NULL for all where there is none."""
+    return F.col("lang") if "lang" in documents.columns else F.lit(None).cast("string")
+
+
+def failed_rules(measures: Column | DataFrame, lang: Column, thresholds: tuple[Threshold, ...] = THRESHOLDS) -> Column:
     """Names of the rules that the measures (a struct, or columns) break, in table order."""
     checks = []
     for t in thresholds:
@@ -122,6 +132,8 @@ def failed_rules(measures: Column | DataFrame, thresholds: tuple[Threshold, ...]
             broken = broken | (value < t.low)
         if t.high is not None:
             broken = broken | (value > t.high)
+        if t.languages is not None:
+            broken = broken & F.coalesce(lang.isin(*t.languages), F.lit(False))
         checks.append(F.when(broken, F.lit(t.rule)))
     return F.array_compact(F.array(*checks))
 
@@ -132,17 +144,23 @@ def assess_quality(documents: DataFrame, thresholds: tuple[Threshold, ...] = THR
     Columns: doc_id, the measures, ``base_failed`` (under 50 words, or over half
     of them in repeated three-word windows), ``failed_rules`` and ``kept``.
     A NULL or blank text has zero words and fails; repeated rows are judged one
-    by one; other input columns are ignored; an empty table gives no rows.
+    by one; an empty table gives no rows.  Without a language (column ``lang`` is
+    NULL or missing) the rules for certain languages are left out; other input
+    columns are ignored.
     """
-    measured = documents.select("doc_id", F.inline(F.array(text_measures(F.col("text")))))
+    lang, measures = fresh(documents, "doc_lang"), F.inline(F.array(text_measures(F.col("text"))))
+    measured = documents.select("doc_id", language_of(documents).alias(lang), measures)
     judged = measured.withColumns({
         "base_failed": (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
-        "failed_rules": failed_rules(measured, thresholds)})
+        "failed_rules": failed_rules(measured, F.col(lang), thresholds)}).drop(lang)
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
 
 def keep_good_documents(documents: DataFrame, thresholds: tuple[Threshold, ...] = THRESHOLDS) -> DataFrame:
-    """The documents that break no rule, with all their columns."""
+    """The documents that break no rule, with all their columns and repeated rows.
+
+    NULL and empty texts break the rule of length; an empty table stays empty.
+    """
     broken = fresh(documents, "broken_rules")
-    verdict = let(text_measures(F.col("text")), lambda m: F.size(failed_rules(m, thresholds)))
+    verdict = let(text_measures(F.col("text")), lambda m: F.size(failed_rules(m, language_of(documents), thresholds)))
     return documents.withColumn(broken, verdict).where(F.col(broken) == 0).drop(broken)

@@ -24,8 +24,10 @@ import pyarrow.fs
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from acuity.plans.materialize import materialize, run_dir
+from acuity.sources.sinks import full_path
 
 DICTIONARY_MAGIC = 0x184D2A5D
 _SAMPLE = 200                 # records whose payloads train an archive's dictionary
@@ -119,7 +121,7 @@ def read_archive(source) -> Iterator[Record]:
 
 
 def _open(path: str, mode: str):
-    files, inner = pyarrow.fs.FileSystem.from_uri(path) if ":" in path else (pyarrow.fs.LocalFileSystem(), path)
+    files, inner = pyarrow.fs.FileSystem.from_uri(path)
     if mode == "r":
         return files.open_input_stream(inner)
     files.create_dir(inner.rsplit("/", 1)[0], recursive=True)
@@ -132,8 +134,11 @@ def page_records(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     Of equal payloads of at least ``min_revisit_bytes``, the largest page_id is
     the response; ``refers_to`` names it for the others and is NULL for
     responses.  Repeated rows of the largest id are all responses, and so are
-    equal payloads whose ids are all NULL.
+    equal payloads whose ids are all NULL.  Other ids than whole numbers are
+    refused, as records could not name them.
     """
+    if not isinstance(pages.schema["page_id"].dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        raise TypeError(f"page_id must be a whole number, not {pages.schema['page_id'].dataType.simpleString()}")
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     hashed = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
     first = (hashed.where(F.octet_length("payload") >= min_revisit_bytes)
@@ -143,7 +148,12 @@ def page_records(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
 
 
 def write_archives(records: DataFrame, folder: str, captured: str = "1970-01-01T00:00:00Z") -> DataFrame:
-    """Write ``page_records`` as archives, one per task, and return their paths and record counts."""
+    """Write ``page_records`` as archives, one per task, and return their paths and record counts.
+
+    A folder without a scheme lies on Spark's default file system, for the tasks too.
+    """
+    folder = full_path(records.sparkSession, folder)
+
     def write(batches):
         def rows():
             for batch in batches:
@@ -177,7 +187,7 @@ def write_archives(records: DataFrame, folder: str, captured: str = "1970-01-01T
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """The records of the archives in column ``path``, validated.
+    """The records of the archives in column ``path``, validated; every archive has a task of its own.
 
     Columns: page_id, url, record_type, refers_to, payload_bytes and
     payload_digest (both of the full payload, also for revisits) and payload
@@ -218,7 +228,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    return archives.select("path").repartition("path").mapInArrow(
+    # From one list, rows are dealt out in turn, one to a task; a number keeps the tasks from being merged again.
+    tasks = archives.select("path").coalesce(1).repartition(max(1, archives.count()))
+    return tasks.mapInArrow(
         read, "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
               "payload_digest string, payload binary")
 

@@ -65,6 +65,20 @@ def test_quality_counts_match_plain_python(documents, empty):
     assert quality.keep_good_documents(documents).columns == documents.columns
 
 
+def test_clean_texts_in_any_language_are_kept(spark):
+    draw = np.random.default_rng(7)
+    texts = {lang: " ".join(draw.choice(w.split(), 120)) + "." for lang, w in {     # made-up texts of real words
+        "ru": "и в не на человек время дело жизнь день рука работа слово место вопрос сторона страна мир случай дом",
+        "el": "και το να η άνθρωπος χρόνος ζωή ημέρα χέρι δουλειά λέξη μέρος ερώτηση χώρα κόσμος σπίτι νερό φως",
+        "en": "the of and to people time life day hand work word place question side country world house water",
+        "none": "zug blen torv mipp drast folk wenn grup hast lomp trin vask plod"}.items()}
+    rows = [(1, texts["ru"], "ru"), (2, texts["el"], "el"), (3, texts["en"], "en"), (4, texts["none"], "en"), (5, texts["ru"], None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id: r.kept for r in quality.assess_quality(documents).collect()} == {1: True, 2: True, 3: True, 4: False, 5: True}
+    assert {r.doc_id for r in quality.keep_good_documents(documents).collect()} == {1, 2, 3, 5}
+    assert quality.keep_good_documents(documents.drop("lang")).count() == 5
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, documents, empty):
     rows = [(i, words(i, 5 + i % 40), "big" if i % 3 else f"s{i % 4}") for i in range(900)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -324,6 +338,18 @@ def test_archives_round_trip_and_reject_damage(spark):
         warc.decode_record(warc.encode_record(headers, b"abc") + b"x")
 
 
+def test_every_archive_is_read_by_a_task_of_its_own(spark, scratch):
+    pages = spark.createDataFrame([(k, f"http://{k}", words(k, 30), "x") for k in range(400)] + [(400, "http://long", "é" * 3_000_000, "x")],
+                                  "page_id long, url string, html string, payload string").repartition(5)
+    archives = warc.write_archives(warc.page_records(pages).repartition(4), f"{scratch}/archives")
+    assert archives.count() > 1 and all(r.path.startswith("file:/") for r in archives.collect())
+    read = warc.read_archives(archives).withColumn("task", F.spark_partition_id())
+    assert read.select("task").distinct().count() == archives.count()
+    assert read.agg(F.count("*"), F.max("payload_bytes")).first()[:] == (401, 6_000_000)
+    with pytest.raises(TypeError):
+        warc.page_records(pages.withColumn("page_id", F.col("page_id").cast("string")))
+
+
 def test_stages_run_over_a_table_location(spark, small):
     import corpus_pipeline
 
