@@ -33,7 +33,7 @@ TABLE_BITS = 28         # the bit table takes at most 2 ** 28 bits, 32 MB
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _NORMAL = bytes(10 if c in _BREAKS else 32 if c == 9 else c for c in range(256))
-_BLOCK = 2 << 20        # bytes of text handled at once
+_BLOCK = 1 << 20        # bytes of text handled at once
 _STEP, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -98,9 +98,9 @@ def phrase_counts(texts: DataFrame, longest: int = LONGEST, proposed: Proposals
         hashes = _word_hashes(words.to_pylist(), lang) if now else np.zeros(len(words), np.uint64)
         at_word = hashes[ids]
         if old is None:
-            yield 0, pa.array([b""], words.type), np.array([real.sum()])
+            yield pa.array([b""], words.type), np.array([real.sum()])
             numbers, n = np.unique(ids[real], return_counts=True)
-            yield 1, words.take(pa.array(numbers)), n
+            yield words.take(pa.array(numbers)), n
         # The phrases of one length: where they start, their numbers, hashes and texts, and which an earlier pass had.
         starts, kinds, found, names = np.flatnonzero(real), ids[real], at_word[real], words
         had = np.full(len(starts), old is not None)
@@ -117,9 +117,9 @@ def phrase_counts(texts: DataFrame, longest: int = LONGEST, proposed: Proposals
             names = pc.binary_join_element_wise(names.take(pa.array(unique >> 32)),
                                                 words.take(pa.array(unique & 0xFFFFFFFF)), pa.scalar(b" ", words.type))
             if k == longest:
-                yield k, names, n
+                yield names, n
                 return
-            yield k, names.filter(pa.array(~had[first])), n[~had[first]]
+            yield names.filter(pa.array(~had[first])), n[~had[first]]
             starts, kinds, found = starts[both], numbers.astype(np.int64), _longer(found[both], hashes[ends])
 
     def count(batches):
@@ -127,47 +127,46 @@ def phrase_counts(texts: DataFrame, longest: int = LONGEST, proposed: Proposals
             langs = block.column(0).dictionary_encode()
             for number, lang in enumerate(langs.dictionary.to_pylist()):
                 texts = block.column(1).filter(pc.equal(langs.indices, number)).to_pylist()
-                for k, phrases, n in counted(lang.encode(), _spaced(texts)):
+                for phrases, n in counted(lang.encode(), _spaced(texts)):
                     for at in range(0, len(n), 50_000):
                         part = phrases.slice(at, 50_000).cast(pa.binary()).cast(pa.string())
                         yield pa.record_batch([
-                            pa.array([lang] * len(part), pa.string()), pa.array(np.full(len(part), k, np.int8)),
-                            part, pa.array(n[at:at + 50_000].astype(np.int64))], names=["lang", "k", "phrase", "n"])
+                            pa.array([lang] * len(part), pa.string()), part, pa.array(n[at:at + 50_000].astype(np.int64))],
+                            names=["lang", "phrase", "n"])
 
-    return (texts.select("lang", F.col("text").cast("binary")).mapInArrow(
-        count, "lang string, k byte, phrase string, n long").groupBy("lang", "k", "phrase").agg(F.sum("n").alias("n")))
+    k = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return (texts.select("lang", F.col("text").cast("binary")).mapInArrow(count, "lang string, phrase string, n long")
+            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).select("lang", k.alias("k"), "phrase", "n"))
 
 
-def _hashed(phrases: DataFrame) -> DataFrame:
-    """The hash of every phrase, as the counting tasks make it."""
-    def hashes(batches):
-        for batch in batches:
-            langs, texts = (batch.column(i).to_pylist() for i in (0, 1))
-            out = np.zeros(len(langs), np.uint64)
-            with np.errstate(over="ignore"):
-                for i, (lang, text) in enumerate(zip(langs, texts)):
-                    first, *rest = _word_hashes(text.encode().split(b" "), lang.encode())
-                    for word in rest:
-                        first = _longer(first, word)
-                    out[i] = first
-            yield pa.record_batch([pa.array(out.view(np.int64))], names=["hash"])
-
-    return phrases.select("lang", "phrase").mapInArrow(hashes, "hash long")
+def _table(phrases: DataFrame, bits: int, known: Proposals | None = None) -> Proposals | None:
+    """The bit table of the phrases that are not ``known``, None without any.
 
+    Only its 2 ** ``bits`` bits reach the driver, whatever the number of phrases.
+    """
+    shared = phrases.sparkSession.sparkContext.broadcast(known)
 
-def _table(hashes: DataFrame, bits: int) -> Proposals:
-    """The bit table of phrase hashes; only its 2 ** ``bits`` bits reach the driver, whatever the number of phrases."""
     def places(batches):
         for batch in batches:
-            at = (batch.column(0).to_numpy().view(np.uint64) * _SPREAD) >> np.uint64(64 - bits)
+            hashes = np.zeros(batch.num_rows, np.uint64)
+            with np.errstate(over="ignore"):
+                for i, (lang, text) in enumerate(zip(*(batch.column(c).to_pylist() for c in (0, 1)))):
+                    whole, *rest = _word_hashes(text.encode().split(b" "), lang.encode())
+                    for word in rest:
+                        whole = _longer(whole, word)
+                    hashes[i] = whole
+            if shared.value is not None:
+                hashes = hashes[~shared.value.has(hashes)]
+            at = (hashes * _SPREAD) >> np.uint64(64 - bits)
             yield pa.record_batch([pa.array(at.astype(np.int64) + 1)], names=["place"])     # bitmaps count from 1
 
-    pieces = (hashes.mapInArrow(places, "place long").groupBy(F.bitmap_bucket_number("place").alias("piece"))
+    pieces = (phrases.select("lang", "phrase").mapInArrow(places, "place long")
+              .groupBy(F.bitmap_bucket_number("place").alias("piece"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
     table = np.zeros((1 << bits) // 8, np.uint8)
     for piece in pieces:
         table[(piece["piece"] - 1) * 4096:piece["piece"] * 4096] = np.frombuffer(piece["bits"], np.uint8)
-    return Proposals(bits, table)
+    return Proposals(bits, table) if pieces else None
 
 
 def frequent_phrases(documents: DataFrame, support: int = SUPPORT, longest: int = LONGEST,
@@ -182,22 +181,15 @@ def frequent_phrases(documents: DataFrame, support: int = SUPPORT, longest: int
     proposals = materialize(phrase_counts(sample, longest - 1).where((F.col("k") > 0) & (F.col("n") >= sample_support)),
                             "proposed_phrases")
     bits = min(TABLE_BITS, max(15, (16 * proposals.count()).bit_length()))
-    proposed, before, parts = _table(_hashed(proposals), bits), None, []
+    proposed, before, parts = _table(proposals, bits) or Proposals(bits, np.zeros((1 << bits) // 8, np.uint8)), None, []
     while True:
         part = materialize(phrase_counts(texts, longest, proposed, before)
                            .where((F.col("k") == 0) | (F.col("n") >= support)), "counted_phrases")
         parts.append(part)
-        shared = documents.sparkSession.sparkContext.broadcast(proposed)
-
-        def unproposed(batches, shared=shared):
-            for batch in batches:
-                yield batch.filter(pa.array(~shared.value.has(batch.column(0).to_numpy().view(np.uint64))))
-
-        failures = materialize(_hashed(part.where(F.col("k").between(1, longest - 1)))
-                               .mapInArrow(unproposed, "hash long"), "border_failures")
-        if failures.isEmpty():
+        failures = _table(part.where(F.col("k").between(1, longest - 1)), bits, proposed)
+        if failures is None:
             break
-        proposed, before = proposed | _table(failures, bits), proposed
+        proposed, before = proposed | failures, proposed
     found = parts[0]
     for part in parts[1:]:
         found = found.unionByName(part)

@@ -228,8 +228,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    # From one list, rows are dealt out in turn, one to a task; a number keeps the tasks from being merged again.
-    tasks = archives.select("path").coalesce(1).repartition(max(1, archives.count()))
+    # Ranges of names deal the archives out evenly, and their number keeps the tasks from being merged again.
+    tasks = archives.select("path").repartitionByRange(max(1, archives.count()), "path")
     return tasks.mapInArrow(
         read, "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
               "payload_digest string, payload binary")

@@ -342,7 +342,7 @@ def test_every_archive_is_read_by_a_task_of_its_own(spark, scratch):
     pages = spark.createDataFrame([(k, f"http://{k}", words(k, 30), "x") for k in range(400)] + [(400, "http://long", "é" * 3_000_000, "x")],
                                   "page_id long, url string, html string, payload string").repartition(5)
     archives = warc.write_archives(warc.page_records(pages).repartition(4), f"{scratch}/archives")
-    assert archives.count() > 1 and all(r.path.startswith("file:/") for r in archives.collect())
+    assert archives.count() == 4 and all(r.path.startswith("file:/") for r in archives.collect())
     read = warc.read_archives(archives).withColumn("task", F.spark_partition_id())
     assert read.select("task").distinct().count() == archives.count()
     assert read.agg(F.count("*"), F.max("payload_bytes")).first()[:] == (401, 6_000_000)

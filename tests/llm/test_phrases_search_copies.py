@@ -72,8 +72,8 @@ def test_a_missed_phrase_is_counted_in_one_later_pass(spark, phrase_rows):
     documents = spark.createDataFrame(phrase_rows, PHRASE_SCHEMA)
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     everything = {r[:3]: r.n for r in phrases.phrase_counts(texts).collect()}
-    halves = [phrases._table(phrases._hashed(spark.createDataFrame(
-        [k for i, k in enumerate(everything) if k[1] in (1, 2) and i % 2 == side], "lang string, k int, phrase string")), 20)
+    halves = [phrases._table(spark.createDataFrame(
+        [k for i, k in enumerate(everything) if k[1] in (1, 2) and i % 2 == side], "lang string, k int, phrase string"), 20)
         for side in (0, 1)]
     first = phrases.phrase_counts(texts, proposed=halves[0]).collect()
     second = phrases.phrase_counts(texts, proposed=halves[0] | halves[1], before=halves[0]).collect()
