@@ -95,6 +95,11 @@ def phrase_counts(texts: DataFrame, longest: int = LONGEST, proposed: Proposals
         real = ids >= 0
         if not real.any():
             return
+
+        def joined(heads: pa.Array, kinds: np.ndarray) -> pa.Array:
+            return pc.binary_join_element_wise(heads.take(pa.array(kinds >> 32)), words.take(pa.array(kinds & 0xFFFFFFFF)),
+                                               pa.scalar(b" ", words.type))
+
         hashes = _word_hashes(words.to_pylist(), lang) if now else np.zeros(len(words), np.uint64)
         at_word = hashes[ids]
         if old is None:
@@ -105,22 +110,20 @@ def phrase_counts(texts: DataFrame, longest: int = LONGEST, proposed: Proposals
         starts, kinds, found, names = np.flatnonzero(real), ids[real], at_word[real], words
         had = np.full(len(starts), old is not None)
         for k in range(2, longest + 1):
-            ready = now.has(found) if now else np.ones(len(starts), bool)
-            known = had & old.has(found) if old else had
-            both = np.flatnonzero((starts[1:] == starts[:-1] + 1) & ready[1:] & ready[:-1])
-            ends = ids[starts[both] + k - 1]
-            pairs, had = kinds[both] << 32 | ends, known[both] & known[both + 1]
-            if k == longest:
-                unique, n = np.unique(pairs[~had], return_counts=True)
-            else:
-                unique, first, numbers, n = np.unique(pairs, return_index=True, return_inverse=True, return_counts=True)
-            names = pc.binary_join_element_wise(names.take(pa.array(unique >> 32)),
-                                                words.take(pa.array(unique & 0xFFFFFFFF)), pa.scalar(b" ", words.type))
-            if k == longest:
-                yield names, n
-                return
-            yield names.filter(pa.array(~had[first])), n[~had[first]]
-            starts, kinds, found = starts[both], numbers.astype(np.int64), _longer(found[both], hashes[ends])
+            if old:
+                had &= old.has(found)
+            if now:
+                ready = now.has(found)
+                starts, kinds, found, had = starts[ready], kinds[ready], found[ready], had[ready]
+            if k > 2:
+                unique, kinds = np.unique(kinds, return_inverse=True)
+                names = joined(names, unique)
+            both = np.flatnonzero(starts[1:] == starts[:-1] + 1)
+            starts, had = starts[both], had[both] & had[both + 1]
+            ends = ids[starts + k - 1]
+            kinds, found = kinds[both] << 32 | ends, _longer(found[both], hashes[ends])
+            unique, n = np.unique(kinds[~had], return_counts=True)
+            yield joined(names, unique), n
 
     def count(batches):
         for block in (b for batch in batches for b in text_blocks(batch, 1, _BLOCK)):
@@ -130,13 +133,15 @@ def phrase_counts(texts: DataFrame, longest: int = LONGEST, proposed: Proposals
                 for phrases, n in counted(lang.encode(), _spaced(texts)):
                     for at in range(0, len(n), 50_000):
                         part = phrases.slice(at, 50_000).cast(pa.binary()).cast(pa.string())
-                        yield pa.record_batch([
-                            pa.array([lang] * len(part), pa.string()), part, pa.array(n[at:at + 50_000].astype(np.int64))],
-                            names=["lang", "phrase", "n"])
-
-    k = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
-    return (texts.select("lang", F.col("text").cast("binary")).mapInArrow(count, "lang string, phrase string, n long")
-            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).select("lang", k.alias("k"), "phrase", "n"))
+                        yield pa.record_batch([pc.binary_join_element_wise(part, lang, "\n"),
+                                               pa.array(n[at:at + 50_000].astype(np.int64))], names=["key", "n"])
+
+    # One short key, the phrase and its language, makes grouping cheaper; no phrase holds a line feed.
+    phrase = F.substring_index("key", "\n", 1)
+    return (texts.select("lang", F.col("text").cast("binary")).mapInArrow(count, "key string, n long")
+            .groupBy("key").agg(F.sum("n").alias("n"))
+            .select(F.expr("substring(key, instr(key, '\n') + 1)").alias("lang"),
+                    F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " "))).alias("k"), phrase.alias("phrase"), "n"))
 
 
 def _table(phrases: DataFrame, bits: int, known: Proposals | None = None) -> Proposals | None:

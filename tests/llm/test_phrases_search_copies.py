@@ -34,7 +34,7 @@ PHRASE_SCHEMA = "lang string, text string, phrase string, n string"
 def phrase_rows():
     draw = random.Random(1)
     vocabulary = [f"w{i}" for i in range(30)] + ["É", "x.", "B", "b,", "A\tA", "\x0bq", "a  a"]
-    rows = [(draw.choice(["en", "fr", None, ""]), invented(draw, vocabulary, draw.randint(0, 60)), "mine", "7")
+    rows = [(draw.choice(["en", "fr", None, "", "e\nn"]), invented(draw, vocabulary, draw.randint(0, 60)), "mine", "7")
             for _ in range(300)]
     return [*rows, ("en", None, None, None), ("en", "", "", ""), ("de", " \t.,;\n", "", ""),
             ("long", "again and " * 30_000, "", ""), *[("fr", "to be. or not", "", "")] * 12]
