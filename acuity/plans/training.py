@@ -1,15 +1,15 @@
 """The training job and its steps: split, encode, fit, tune, evaluate, persist, reload.
 
 Fitting runs on MLlib (L-BFGS logistic regression, the distributed random
-forest learner).  The random search fits its (candidate, fold) pairs
-concurrently from a small driver thread pool, as ``CrossValidator`` does with
-``parallelism``; each fit is itself a distributed job over the cached
-training rows.  Only models, category lists, medians and metric rows reach
-the driver.
+forest learner).  The random search needs many small forests instead of a
+large one, so its tasks grow whole trees on a bounded sample; the setting that
+wins is fitted by MLlib on all training rows.  Only models, category lists,
+medians, metric rows and that sample reach the driver.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import random
@@ -18,7 +18,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,15 +25,20 @@ from pyspark.sql import types as T
 from acuity.functions import presets as P
 from acuity.operators import evaluation as E
 from acuity.operators import training as TM
+from acuity.operators.forest_search import Fold, binned, held_out_scores
 from acuity.operators.scoring import risk_tier
 from acuity.operators.ranks import exact_medians
 from acuity.plans.cohort import CALIBRATION, FAIRNESS, calibration_arrays, fairness_rows
 from acuity.plans.features import feature_table
-from acuity.plans.materialize import cached_output, made_once, materialize, run_dir
-from acuity.sources.sinks import read_json_document, write_json_document, write_table, write_text
+from acuity.plans.materialize import lasting_output, made_from, made_once, materialize, run_dir
+from acuity.sources.sinks import BatchLog, read_json_document, write_json_document, write_table, write_text
 from acuity.sources.tables import read_table
 
-SEARCH_PARALLELISM = 8
+SEARCH_ROWS = 50_000        # stays that the random search fits and judges forests on, at most
+SEARCH_TOGETHER = 6         # settings that enter the ledger of the search at once
+SCORE_SCHEMA = T.StructType([
+    T.StructField("candidate", T.IntegerType()), T.StructField("fold", T.IntegerType()), T.StructField("key", T.LongType()),
+    T.StructField("label", T.IntegerType()), T.StructField("probability", T.DoubleType())])
 LOG = logging.getLogger(__name__)
 
 
@@ -263,50 +267,51 @@ def search_candidates(n_draws: int = P.SEARCH_DRAWS, seed: int = P.SEED) -> list
     return [grid[i] for i in picks]
 
 
-def _fold_auc(fit_rows: DataFrame, held: DataFrame, n_features: int, params: dict,
-              candidate: int, fold: int) -> tuple[int, int, float]:
-    """Fit one setting on the fitting folds and score its held-out rows; only the AUC outlives the model."""
-    model = TM.forest_estimator(params, n_features).fit(fit_rows)
-    scored = model.transform(held).select(
-        F.lit(candidate).alias("candidate"), F.lit(fold).alias("fold"), F.col("label").cast("int"),
-        vector_to_array(F.col("probability")).getItem(1).alias("probability"))
-    found = E.roc_auc(scored, "label", "probability", ["candidate", "fold"]).collect()
-    auc = found[0]["roc_auc"] if found else None
-    return candidate, fold, float("nan") if auc is None else float(auc)
+def search_folds(train: DataFrame, folds: int, most: int = SEARCH_ROWS) -> list[Fold]:
+    """Each fold's encoded fitting and held-out rows; encodings are learned on all its fitting rows.
+
+    Of a larger training table, about ``most`` stays chosen by key take part.
+    """
+    encodings = TM.fit_encodings_by_group(train, "fold", list(range(folds)))
+    n = train.count()
+    if n > most:
+        train = train.where(F.pmod(F.xxhash64(P.KEY), F.lit(1 << 30)) < int(most / n * (1 << 30)))
+    rows = train.orderBy(P.KEY).select(P.KEY, F.col(P.LABEL).cast("int"), "fold", *[
+        F.array(*encodings[f].values()).alias(f"x{f}") for f in range(folds)]).toArrow()
+    keys, labels, fold = (rows[c].to_numpy() for c in (P.KEY, P.LABEL, "fold"))
+    out = []
+    for f in range(folds):
+        x = rows[f"x{f}"].combine_chunks().flatten().to_numpy().reshape(len(keys), -1)
+        held = fold == f
+        fitting, judged = binned(x[~held], x[held])
+        out.append(Fold(fitting, labels[~held], judged, keys[held], labels[held]))
+    return out
+
+
+def search_scores(spark: SparkSession, location: str, candidates: list[dict], folds: int) -> DataFrame:
+    """The held-out risks of every setting, from a ledger that a stopped search goes on with."""
+    settings = json.dumps([made_from(spark, location), candidates, folds], sort_keys=True)
+    ledger = BatchLog(spark, lasting_output(
+        spark, location, f"forest-search-ledger/{hashlib.sha256(settings.encode()).hexdigest()}"), SCORE_SCHEMA)
+    prepared = None
+    for first in range(0, len(candidates), SEARCH_TOGETHER):
+        if not ledger.has(first):
+            prepared = prepared or search_folds(fold_table(spark, location), folds)
+            some = {c: candidates[c] for c in range(first, min(first + SEARCH_TOGETHER, len(candidates)))}
+            ledger.write(held_out_scores(spark, prepared, some), first)
+    return ledger.read()
 
 
 def random_search(spark: SparkSession, location: str, candidates: list[dict] | None = None,
-                  folds: int = P.N_FOLDS, parallelism: int = SEARCH_PARALLELISM) -> DataFrame:
+                  folds: int = P.N_FOLDS) -> DataFrame:
     """Fold AUC of every (candidate, fold) pair, summarised per candidate.
 
-    Each fold's encoding and weights are learned on its four fitting folds in
-    one grouped pass; the encoded fitting and held-out rows of every fold are
-    cached once and shared by all candidates, whose fits run concurrently.  Each
-    fit is scored at once and released, so no plan ever holds more than one forest.
+    Every setting is fitted on each fold's other folds, and its risks for the
+    fold enter the ledger; one grouped pass over the ledger gives all AUCs.
     """
     candidates = candidates or search_candidates()
-    train = fold_table(spark, location)
-    encodings = TM.fit_encodings_by_group(train, "fold", list(range(folds)))
-    n_train = train.count()
-    prepared = {}
-    for f in range(folds):
-        enc = encodings[f]
-        fit_rows = TM.encoded_vectors(TM.training_partitions(train.where(F.col("fold") != f), n_train), enc).cache()
-        held = TM.encoded_vectors(TM.training_partitions(train.where(F.col("fold") == f), n_train), enc,
-                                  weighted=False).cache()
-        fit_rows.count()
-        held.count()
-        prepared[f] = (fit_rows, held, len(enc.names))
-    try:
-        jobs = [(ci, f) for ci in range(len(candidates)) for f in range(folds)]
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            scores = list(pool.map(
-                lambda j: _fold_auc(*prepared[j[1]], candidates[j[0]], j[0], j[1]), jobs))
-    finally:
-        for fit_rows, held, _ in prepared.values():
-            fit_rows.unpersist()
-            held.unpersist()
-    fold_df = spark.createDataFrame(scores, "candidate int, fold int, auc double")
+    fold_df = E.roc_auc(search_scores(spark, location, candidates, folds), "label", "probability",
+                        ["candidate", "fold"]).withColumnRenamed("roc_auc", "auc")
     summary = fold_df.groupBy("candidate").agg(F.avg("auc").alias("cv_auc_mean"),
                                                F.stddev_pop("auc").alias("cv_auc_std"))
     rows = {r["candidate"]: r for r in summary.collect()}
@@ -400,13 +405,13 @@ def train_and_evaluate(spark: SparkSession, location: str) -> DataFrame:
            fairness_rows(fair, P.FOREST), fairness_rows(fair, P.LOGISTIC),
            calibration_arrays(cal, P.FOREST), calibration_arrays(cal, P.LOGISTIC))
     doc = spark.createDataFrame([row], METRICS_SCHEMA)
-    path = cached_output(spark, location, "model-metrics.json")
+    path = lasting_output(spark, location, "model-metrics.json")
     write_json_document(doc, path)
     importance = forest.stages[-1].featureImportances.toArray().tolist()
     imp = spark.createDataFrame(list(zip(enc.names, importance)), "feature string, importance double")
     ranked = imp.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))
     write_table(ranked.withColumn("top10", F.col("rank") <= 10),
-                cached_output(spark, location, "forest-importance"))
+                lasting_output(spark, location, "forest-importance"))
     return read_json_document(spark, path, METRICS_SCHEMA)
 
 
@@ -417,7 +422,7 @@ def score_with_trained_models(spark: SparkSession, location: str) -> DataFrame:
     a = TM.positive_probability(forest, f, [P.KEY]).withColumn("model", F.lit(P.FOREST))
     b = TM.positive_probability(logistic, f, [P.KEY]).withColumn("model", F.lit(P.LOGISTIC))
     scored = a.unionByName(b)
-    out = cached_output(spark, location, "trained-model-scores")
+    out = lasting_output(spark, location, "trained-model-scores")
     write_table(scored.select(P.KEY, "model", "probability",
                               risk_tier(F.col("probability") * 100).alias("tier")), out)
     return spark.read.parquet(out)

@@ -197,6 +197,9 @@ class BatchLog:
         self.spark, self.root = spark, root.rstrip("/")
         self.schema = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
 
+    def has(self, batch_id: int) -> bool:
+        return str(batch_id) in (read_manifest(self.spark, self.root) or {})
+
     def write(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> None:
         folders = read_manifest(self.spark, self.root) or {}
         if str(batch_id) in folders:
