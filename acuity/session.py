@@ -29,6 +29,7 @@ def local_session(cores: int | str = "*", app: str = "acuity",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.ui.retainedExecutions", "10")     # plans of finished queries fill the heap of long sessions
         .config("spark.driver.memory", memory)
         .getOrCreate()
     )

@@ -16,6 +16,12 @@ def spark():
                .config("spark.default.parallelism", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", "4g")
+               # A long session otherwise keeps the plans and tasks of its last thousand queries in memory.
+               .config("spark.sql.ui.retainedExecutions", "10")
+               .config("spark.ui.retainedJobs", "50")
+               .config("spark.ui.retainedStages", "50")
+               .config("spark.ui.retainedTasks", "1000")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="acuity-tests-"))
                .getOrCreate())
