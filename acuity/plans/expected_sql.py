@@ -1,24 +1,33 @@
 """Expected-result SQL (DuckDB dialect) stating what several queries return, used as test oracles.
 
 Each entry is a complete query over the source tables registered as views
-under their own names.  The shared per-stay blocks live in ``sql/_rollups.sql``;
-term-by-term SQL (unpivoting features for the coefficient table) is generated
+under their own names.  The shared per-stay blocks live in ``sql/_rollups.sql``
+and ``sql/_features.sql``; queries on feature rows also need a view ``labs`` with
+the lab columns of every stay (``WITH_LABS`` names these queries).  Term-by-term SQL (unpivoting features for the coefficient table) is generated
 from the clinical preset so it names every feature explicitly.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from acuity.functions import presets as P
 
-_ROLLUPS = (Path(__file__).parent / "sql" / "_rollups.sql").read_text()
-_ROLLUPS = "\n".join(line for line in _ROLLUPS.splitlines() if not line.startswith("--"))
+
+
+def _blocks(name: str) -> str:
+    text = (Path(__file__).parent / "sql" / name).read_text()
+    return "\n".join(line for line in text.splitlines() if not line.startswith("--"))
+
+
+_ROLLUPS, _FEATURES = _blocks("_rollups.sql"), _blocks("_features.sql")
 
 
 def _with(select: str) -> str:
     # RECURSIVE lets the forest walk refer to itself; the other blocks are ordinary CTEs.
-    return f"WITH RECURSIVE {_ROLLUPS}\n{select}"
+    features = f",\n{_FEATURES}" if re.search(r"\b(raw|clean|fills|features)\b", select) else ""
+    return f"WITH RECURSIVE {_ROLLUPS}{features}\n{select}"
 
 
 def _term_values(source: str, key: str = "patientunitstayid") -> str:
@@ -238,7 +247,6 @@ SELECT patientunitstayid,
        CAST(CASE WHEN hospitaldischargestatus = 'Expired' THEN 1 ELSE 0 END AS INTEGER) AS target_mortality
 FROM patient""",
     "vitals_rollup": _with("SELECT * FROM vit"),
-    "lab_pivot": _with("SELECT * FROM labs"),
     "medication_summary": _with("SELECT * FROM meds"),
     "apache_first_score": _with("""
 SELECT patientunitstayid, apachepatientresultsid, apacheversion, acutephysiologyscore, apachescore,
@@ -544,3 +552,5 @@ LEFT JOIN w_forest f USING (sweep_key)
 LEFT JOIN w_logit l USING (sweep_key)
 WHERE s.model_choice IN ('Random Forest', 'Logistic Regression')"""),
 }
+
+WITH_LABS = frozenset(name for name, sql in QUERIES.items() if "JOIN labs" in sql)

@@ -23,8 +23,8 @@ from acuity.operators import cleaning as C
 from acuity.operators import features as FE
 from acuity.operators.imputation import impute_in_rounds
 from acuity.operators.ranks import approx_medians, exact_medians
-from acuity.plans.materialize import lasting_output, made_from, materialize_at
-from acuity.sources.sinks import VersionedTable, read_features_csv, write_features_csv, write_manifest
+from acuity.plans.materialize import lasting_output, made_from, run_dir
+from acuity.sources.sinks import VersionedTable, read_features_csv, write_features_csv, write_manifest, write_table
 from acuity.sources.tables import read_table, read_tables
 
 LOG = logging.getLogger(__name__)
@@ -39,14 +39,17 @@ FEATURE_SCHEMA = T.StructType(
     + [T.StructField(c, T.DoubleType()) for c in P.SCORE_COLUMNS])
 
 
-def feature_frame(tables: dict[str, DataFrame], with_labs: bool = True) -> tuple[DataFrame, dict]:
+def feature_frame(tables: dict[str, DataFrame], with_labs: bool = True, path: str | None = None) -> tuple[DataFrame, dict]:
     """Cleaned and filled feature rows for the given source frames, and the fill values used.
 
-    The cleaned, unfilled rows are written once to this run's scratch area and
-    every statistics pass reads that copy; ``fills["_clean_path"]`` names it.
+    The cleaned, unfilled rows are written once to the new folder ``path`` (by
+    default in this run's scratch area) and every statistics pass reads that
+    copy; ``fills["_clean_path"]`` names it.
     """
-    clean, path = materialize_at(C.clean_raw(FE.assemble_raw(tables, with_labs=with_labs)),
-                                 "clean-features")
+    raw = FE.assemble_raw(tables, with_labs=with_labs)
+    path = path or run_dir(raw.sparkSession, "scratch", f"clean-features-{uuid.uuid4().hex}")
+    write_table(C.clean_raw(raw), path, mode="errorifexists")
+    clean = raw.sparkSession.read.parquet(path)
     fills = C.fill_values(clean)
     return C.apply_fills(clean, fills), dict(fills, _clean_path=path)
 
@@ -63,7 +66,7 @@ def run_feature_job(spark: SparkSession, location: str, output: str, with_labs:
         names = tuple(n for n in names if n != "lab")
     tables = read_tables(spark, location, names)
     state = made_from(spark, location)
-    features, fills = feature_frame(tables, with_labs=with_labs)
+    features, fills = feature_frame(tables, with_labs, f"{output}/unfilled/{uuid.uuid4().hex}")
     table = VersionedTable(spark, output)
     table.commit(features, meta={"fills": fills, "inputs": state})
     counts = {int(r[P.LABEL]): int(r["count"]) for r in table.read().groupBy(P.LABEL).count().collect()}

@@ -27,22 +27,17 @@ def run_dir(spark: SparkSession, *parts: str) -> str:
     return work_dir(spark, "runs", spark.sparkContext.applicationId, *parts)
 
 
-def materialize_at(df: DataFrame, name: str) -> tuple[DataFrame, str]:
-    """Write ``df`` as Parquet under this application's scratch area; the read-back frame and its path."""
-    spark = df.sparkSession
-    path = run_dir(spark, "scratch", f"{name}-{uuid.uuid4().hex[:12]}")
-    write_table(df, path, mode="errorifexists")
-    return spark.read.parquet(path), path
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under this application's scratch area and return the read-back frame."""
-    return materialize_at(df, name)[0]
+    path = run_dir(df.sparkSession, "scratch", f"{name}-{uuid.uuid4().hex[:12]}")
+    write_table(df, path, mode="errorifexists")
+    return df.sparkSession.read.parquet(path)
 
 
 def cached_output(spark: SparkSession, location: str, name: str) -> str:
-    """Where this application keeps the output ``name`` computed from ``location``."""
-    return run_dir(spark, "outputs", location_tag(location), name)
+    """Where this application keeps the output ``name`` computed from the tables now at ``location``."""
+    state = hashlib.sha256(made_from(spark, location).encode()).hexdigest()[:16]
+    return run_dir(spark, "outputs", location_tag(location), state, name)
 
 
 def has_output(spark: SparkSession, path: str) -> bool:

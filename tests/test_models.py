@@ -160,3 +160,20 @@ def test_deep_tree_path_matches_pattern_table(forest):
     tabulated = paths.attributions(x, len(NAMES), paths.pattern_table(), scatter)
     assert np.allclose(direct, tabulated, atol=1e-15)
     assert np.allclose(direct.sum(axis=1) + paths.base_value, fa.predict_trees(x).mean(axis=1), atol=1e-12)
+
+
+def test_changed_tables_give_new_scores_in_the_same_session(spark, small, scratch):
+    from acuity.plans import cohort, features
+
+    for name in ("vitalperiodic", "lab", "medication", "apachepatientresult", "forest_nodes", "logit_coefficients"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    patients = spark.read.parquet(f"{small}/patient.parquet")
+    patients.write.parquet(f"{scratch}/patient.parquet")
+    assert cohort.cohort_risk_scores(spark, scratch).count() == 2 * patients.count()
+    half = patients.where("patientunitstayid % 2 = 0")
+    half.write.mode("overwrite").parquet(f"{scratch}/patient.parquet")
+    assert cohort.cohort_risk_scores(spark, scratch).count() == 2 * half.count()
+    # The unfilled rows stand beside the feature table, not in this application's scratch area.
+    assert features.feature_fill_values(spark, scratch).count() == 23
+    stored = features._published(spark, scratch, "features")
+    assert stored.meta["fills"]["_clean_path"].startswith(f"{stored.root}/unfilled/")
