@@ -9,12 +9,13 @@ application and shared by the evaluation queries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from acuity.functions import presets as P
 from acuity.operators import evaluation as E
+from acuity.operators import features as FE
 from acuity.operators import scoring as S
 from acuity.operators import trees as TR
 from acuity.operators.daily import daily_features
@@ -149,6 +150,27 @@ def recalibrated_risk(spark: SparkSession, location: str) -> DataFrame:
     return forest.unionByName(logistic).drop(P.LABEL)
 
 
+def hospital_benchmark(spark: SparkSession, location: str) -> DataFrame:
+    """Deaths per model and hospital against those that the recalibrated risks of its patients explain.
+
+    ``z`` measures the difference in standard deviations.  Sums below 1e-9 count as 0, and 0 divides nothing.
+    """
+    hospitals = read_table(spark, location, "patient").select(
+        P.KEY, "hospitalid", FE.label_column(F.col("hospitaldischargestatus")).alias("died"))
+    p = F.col("calibrated_probability")
+    sums = recalibrated_risk(spark, location).join(hospitals, P.KEY).groupBy("model", "hospitalid").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("died").cast("long").alias("observed"),
+        F.sum(p).alias("expected"), F.sum(p * (1 - p)).alias("variance"))
+
+    def settled(c: Column) -> Column:
+        return F.when(F.abs(c) < 1e-9, F.lit(0.0)).otherwise(c)
+
+    expected, variance = settled(F.col("expected")), settled(F.col("variance"))
+    return sums.select("model", "hospitalid", "n", "observed", expected.alias("expected"),
+                       (F.col("observed") / F.nullif(expected, F.lit(0.0))).alias("ratio"),
+                       (settled(F.col("observed") - F.col("expected")) / F.sqrt(F.nullif(variance, F.lit(0.0)))).alias("z"))
+
+
 def compare_models(spark: SparkSession, location: str) -> DataFrame:
     """Forest and logistic AUC side by side, their gap and the better model."""
     auc = E.roc_auc(scored_cohort(spark, location), P.LABEL, "probability", ["model"])

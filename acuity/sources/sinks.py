@@ -271,8 +271,7 @@ class BucketedTable:
             # Small buckets share a task and a large one is split over several, so files keep their size as data grows.
             write_table(rows.hint("rebalance", "bucket"), f"{self.root}/c={commit}",
                         partition_by=["bucket"], mode="errorifexists")
-            written = {str(b) for b in touched
-                       if path_exists(self.spark, f"{self.root}/c={commit}/bucket={b}")}
+            written = {d.removeprefix("bucket=") for d in list_dirs(self.spark, f"{self.root}/c={commit}")}
             for b in touched:
                 if str(b) in written:
                     m["bucket_commit"][str(b)] = commit

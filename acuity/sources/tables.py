@@ -132,7 +132,12 @@ def register_views(tables: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def query_tables(spark: SparkSession, tables: dict[str, DataFrame], sql: str) -> DataFrame:
-    """Run SQL over the given tables, registered as views under their names."""
+def query_tables(spark: SparkSession, tables: dict[str, DataFrame], sql: str,
+                 values: dict[str, object] | None = None) -> DataFrame:
+    """Run SQL over the given tables, registered as views under their names.
+
+    ``values`` fill the text's ``:name`` parameters.  They reach Spark as
+    literals, never as SQL, whatever characters they hold.
+    """
     register_views(tables)
-    return spark.sql(sql)
+    return spark.sql(sql, args=values or {})

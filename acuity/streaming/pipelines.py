@@ -1,11 +1,11 @@
 """Structured Streaming jobs: vitals rollup, lab corrections and request scoring.
 
-Each micro-batch is reduced to what it adds (partial aggregates per stay, the
-latest version per lab result, scored requests) and stored as one batch of a
-log; the current table merges the log.  Every one of these merges ignores
-order, so rows may arrive as late as they like.  The query checkpoint knows
-which files were read, and the log skips a batch that it already holds, which
-together count every row once.
+Each micro-batch is reduced to what it adds: partial aggregates per stay, merged
+into a table of current values; or the latest version per lab result and scored
+requests, stored as one batch of a log that is merged when read.  Every one of
+these merges ignores order, so rows may arrive as late as they like.  The query
+checkpoint knows which files were read, and table and log skip a batch that they
+already hold, which together count every row once.
 
 Copies of a reading or request share its event time.  The ids seen so far are
 stored by the day of that time, and a batch looks up only the days it touches.
@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from acuity.functions import presets as P
 from acuity.operators.features import not_nan
 from acuity.operators.ingest import merge_latest, merge_versions
-from acuity.sources.sinks import BatchLog
+from acuity.sources.sinks import BatchLog, BucketedTable
 from acuity.sources.tables import SCHEMAS
 
 
@@ -45,25 +45,27 @@ _NO_DAY = dt.date(1970, 1, 1)      # holds ids without an event time
 
 
 class SeenIds:
-    """Ids that earlier batches had, stored by the day of their event time."""
+    """Ids that earlier batches had, stored by the month and, within files, by the day of their event time."""
 
     def __init__(self, spark: SparkSession, root: str, key: str, time: str, kind: T.DataType):
         self.key, self.time = key, time
         self.log = BatchLog(spark, root, T.StructType([
-            T.StructField(key, kind), T.StructField("day", T.DateType())]))
+            T.StructField(key, kind), T.StructField("day", T.DateType()), T.StructField("month", T.DateType())]))
 
     def unseen(self, batch: DataFrame) -> DataFrame:
         """The batch's rows, one per id, without those of earlier batches; column ``day`` is added."""
         rows = batch.withColumn("day", F.coalesce(F.to_date(self.time), F.lit(_NO_DAY))).dropDuplicates([self.key])
         days = [r.day for r in rows.select("day").distinct().collect()]
-        seen = self.log.read().where(F.col("day").isin(days)).select(
+        months = sorted({day.replace(day=1) for day in days})
+        seen = self.log.read().where(F.col("month").isin(months) & F.col("day").isin(days)).select(
             F.col(self.key).alias("seen_id"), F.col("day").alias("seen_day"))
         return rows.join(seen, F.col(self.key).eqNullSafe(F.col("seen_id")) & (F.col("day") == F.col("seen_day")),
                          "left_anti")
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Remember the ids of ``unseen`` rows; call it after everything else of the batch is stored."""
-        self.log.write(rows.select(self.key, "day").hint("rebalance", "day"), batch_id, partition_by=["day"])
+        ids = rows.select(self.key, "day", F.trunc("day", "month").alias("month")).hint("rebalance", "month")
+        self.log.write(ids.sortWithinPartitions("month", "day"), batch_id, partition_by=["month"])
 
 
 def run_available(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
@@ -76,12 +78,6 @@ def run_available(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFr
 
 # ---- vitals ------------------------------------------------------------------------------
 
-VITALS_PARTIAL = T.StructType([
-    T.StructField(P.KEY, T.LongType()), T.StructField("max_heart_rate", T.DoubleType()),
-    T.StructField("min_systolic_bp", T.DoubleType()), T.StructField("diastolic_sum", T.DoubleType()),
-    T.StructField("diastolic_n", T.LongType()), T.StructField("n_readings", T.LongType())])
-
-
 def vitals_partials(readings: DataFrame) -> DataFrame:
     """Per stay: peak heart rate, lowest systolic, diastolic sum and count, reading count."""
     dia = not_nan("systemicdiastolic")
@@ -92,27 +88,37 @@ def vitals_partials(readings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_readings"))
 
 
-def vitals_view(partials: DataFrame) -> DataFrame:
-    """The rollup of every stay from the partial aggregates of all batches."""
-    return partials.groupBy(P.KEY).agg(
+def merge_vitals(current: DataFrame | None, readings: DataFrame) -> DataFrame:
+    """Current vitals per stay after new readings; sums and counts are kept so that means can go on."""
+    fresh = vitals_partials(readings)
+    rows = fresh if current is None else current.select(*fresh.columns).unionByName(fresh)
+    sums = ("diastolic_sum", "diastolic_n", "n_readings")
+    return rows.groupBy(P.KEY).agg(
         F.max("max_heart_rate").alias("max_heart_rate"), F.min("min_systolic_bp").alias("min_systolic_bp"),
-        (F.sum("diastolic_sum") / F.sum("diastolic_n")).alias("avg_diastolic_bp"),
-        F.sum("n_readings").alias("n_readings"))
+        *[F.sum(c).alias(c) for c in sums]
+    ).withColumn("avg_diastolic_bp", F.expr("diastolic_sum / nullif(diastolic_n, 0)"))
+
+
+VITALS = f"{P.KEY} long, max_heart_rate double, min_systolic_bp double, avg_diastolic_bp double, n_readings long"
 
 
 def run_vitals_rollup(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
-    """Per-stay vitals over all readings received so far, each reading id counted once."""
-    partials = BatchLog(spark, f"{root}/partials", VITALS_PARTIAL)
+    """Per-stay vitals over all readings received so far, each reading id counted once.
+
+    Every batch upserts the stays it touches into the table ``<root>/current``.
+    """
+    current = BucketedTable(spark, f"{root}/current", P.KEY, buckets=8)
     ids = SeenIds(spark, f"{root}/ids", "vitalperiodicid", "recorded_at",
                   SCHEMAS["vitalperiodic"]["vitalperiodicid"].dataType)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         fresh = ids.unseen(df)
-        partials.write(vitals_partials(fresh), batch_id)
+        current.merge(fresh, lambda stored: merge_vitals(stored, fresh), str(batch_id))
         ids.add(fresh, batch_id)
 
     run_available(source, f"{root}/checkpoint", on_batch)
-    return vitals_view(partials.read())
+    schema = T.StructType.fromDDL(VITALS)
+    return current.read(schema=schema) or spark.createDataFrame([], schema)
 
 
 # ---- labs --------------------------------------------------------------------------------
