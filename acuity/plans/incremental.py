@@ -258,7 +258,7 @@ def split_batches(tables: dict[str, DataFrame], n: int) -> Iterable[tuple[str, d
                              for name, df in tables.items()}
 
 
-def incremental_feature_refresh(spark: SparkSession, location: str, n_batches: int = 3) -> DataFrame:
+def incremental_feature_refresh(spark: SparkSession, location: str, n_batches: int = 2) -> DataFrame:
     """The feature table maintained over arriving batches of the five tables.
 
     The tables at ``location`` arrive in ``n_batches`` hash-split batches
