@@ -120,7 +120,12 @@ def array_std_pop(arr: Column, mean: Column) -> Column:
 
 def spread_interval(p: Column, tree_probs: Column, z: float = P.SPREAD_Z) -> tuple[Column, Column]:
     """Between-tree spread band around ``p`` in percent: clip(p -/+ min(1, z * sd), 0, 1) * 100."""
-    h = F.least(F.lit(1.0), F.lit(z) * array_std_pop(tree_probs, p))
+    return spread_band(p, array_std_pop(tree_probs, p), z)
+
+
+def spread_band(p: Column, deviation: Column, z: float = P.SPREAD_Z) -> tuple[Column, Column]:
+    """The same from the trees' population standard deviation."""
+    h = F.least(F.lit(1.0), F.lit(z) * deviation)
     low = F.greatest(F.lit(0.0), p - h) * F.lit(100.0)
     high = F.least(F.lit(1.0), p + h) * F.lit(100.0)
     return low, high

@@ -1,4 +1,4 @@
-"""Vectorised tree-ensemble kernels run inside ``mapInArrow``: scoring and TreeSHAP.
+"""Scoring and explaining rows with forests, by vectorised kernels inside ``mapInArrow``.
 
 A forest of dozens of trees compiled to nested ``CASE WHEN`` exceeds the JVM's
 64 KB method limit and falls back to slow interpretation, so tree traversal
@@ -8,24 +8,21 @@ row in a batch descends one level per step, and nothing is shuffled.  Spark
 still partitions the rows and feeds the batches; the encoded inputs are
 computed JVM-side before the hand-off.
 
-TreeSHAP uses the path-dependent game (Lundberg et al., 2020).  For each leaf
-with value ``v`` and the distinct features ``j`` on its path, let ``z_j`` be the
-product of child-over-parent cover ratios on ``j``'s splits and ``o_j`` whether
-the row satisfies all of ``j``'s conditions.  The leaf adds, to feature ``i``,
-``v (o_i - z_i) * integral_0^1 prod_{j != i} (z_j (1 - u) + o_j u) du``;
-the integrand is a polynomial of degree below the path length, so a
-Gauss-Legendre rule with ``ceil(d / 2)`` nodes is exact.  Because ``o`` is
-binary, each leaf's attributions are tabulated once per model for all
-``2**d`` satisfaction patterns, and a row costs one lookup per leaf.
+A forest that is too large for a task stays in its node table (``ForestTable``).
+Blocks of whole trees then pass over the rows one after another, each adding to
+running results that the rows carry along.  A task holds one block at a time,
+and the rows are never shuffled or repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,9 +30,10 @@ from pyspark.sql import types as T
 from acuity.functions import presets as P
 from acuity.operators.scoring import (LinearModel, TreeEnsemble, encoded_value, risk_tier,
                                       spread_interval)
+from acuity.operators.tree_shap import ROW_CHUNK, LeafTable
+from acuity.session import ensure_checkpoint_dir
 
-ROW_CHUNK = 1024
-MAX_TABULATED_SLOTS = 10  # 2**10 satisfaction patterns per leaf
+BLOCK_NODES = 200_000     # nodes of a forest that a task holds at a time
 
 
 @dataclass
@@ -79,6 +77,38 @@ class ForestArrays:
                    np.array(right, np.int64), np.array(value), np.array(cover),
                    np.array(roots, np.int64), depth)
 
+    @classmethod
+    def from_nodes(cls, nodes: pa.Table, features: Sequence[str]) -> "ForestArrays":
+        """From node rows, by the rules of ``from_ensemble``; repeated rows count once."""
+        tree, number = nodes["tree_id"].to_numpy().astype(np.int64), nodes["node_id"].to_numpy().astype(np.int64)
+        ids, tree = np.unique(tree, return_inverse=True)
+        width = number.max() + 1
+        place, first = np.unique(tree * width + number, return_index=True)
+        nodes = nodes.take(pa.array(first))
+        start = place // width * width
+
+        def child(column: str) -> tuple[np.ndarray, np.ndarray]:
+            wanted = pc.fill_null(nodes[column].cast(pa.int64()), -1).to_numpy()
+            at = np.minimum(np.searchsorted(place, start + wanted), place.size - 1)
+            return at, (wanted >= 0) & (wanted < width) & (place[at] == start + wanted)
+
+        (left, has_left), (right, has_right) = child("left_child"), child("right_child")
+        split = pc.fill_null(pc.index_in(nodes["feature"].cast(pa.string()), pa.array(features, pa.string())), -1).to_numpy()
+        inner = (split >= 0) & has_left & has_right
+        roots = np.flatnonzero(place == start)
+        if roots.size < ids.size:
+            raise ValueError("a tree has no root node (node_id 0)")
+        depth, level = 0, roots[inner[roots]]
+        while level.size:
+            depth += 1
+            level = np.concatenate([left[level], right[level]])
+            level = level[inner[level]]
+        itself = np.arange(place.size)
+        threshold, value, cover = (pc.fill_null(nodes[c].cast(pa.float64()), np.nan).to_numpy()
+                                   for c in ("threshold", "value", "cover"))
+        return cls(list(features), np.where(inner, split, -1).astype(np.int64), np.where(inner, threshold, np.nan),
+                   np.where(inner, left, itself), np.where(inner, right, itself), value, cover, roots, depth)
+
     def predict_trees(self, x: np.ndarray) -> np.ndarray:
         """Leaf value of every tree for every row: shape (rows, trees).  NaN inputs go right."""
         rows = np.arange(x.shape[0])[:, None]
@@ -92,6 +122,43 @@ class ForestArrays:
         return self.value[node]
 
 
+@dataclass(frozen=True)
+class ForestTable:
+    """A forest of any size, left in its node table and read in blocks of whole trees.
+
+    The table should be stored: every block is one filtered read of it.
+    """
+
+    nodes: DataFrame
+    blocks: tuple[tuple[int, int], ...]     # first and last tree id
+    n_trees: int
+    features: frozenset[str]
+
+    @classmethod
+    def of(cls, nodes: DataFrame, block_nodes: int = BLOCK_NODES) -> "ForestTable":
+        """Blocks of at most ``block_nodes`` nodes; a larger tree is a block of its own."""
+        sizes = nodes.groupBy("tree_id").agg(F.count(F.lit(1)).alias("n")).orderBy("tree_id").collect()
+        if not sizes:
+            raise ValueError("the node table holds no tree")
+        blocks, room = [], 0
+        for tree, n in sizes:
+            if not blocks or n > room:
+                blocks.append((tree, tree))
+                room = block_nodes
+            blocks[-1] = (blocks[-1][0], tree)
+            room -= n
+        names = nodes.where(F.col("feature").isNotNull()).select("feature").distinct().collect()
+        return cls(nodes, tuple(blocks), len(sizes), frozenset(r[0] for r in names))
+
+    def split_features(self) -> set[str]:
+        return set(self.features)
+
+    def arrays(self, block: int, features: Sequence[str]) -> ForestArrays:
+        rows = self.nodes.where(F.col("tree_id").between(*self.blocks[block]))
+        return ForestArrays.from_nodes(rows.select("tree_id", "node_id", "feature", "threshold", "left_child",
+                                                   "right_child", "cover", "value").toArrow(), features)
+
+
 def _is_leaf(tree: dict, nid: int) -> bool:
     """A node is inner only with a split feature and two children present in the tree."""
     f, _, lc, rc, _, _ = tree[nid]
@@ -181,186 +248,95 @@ def both_models(features: DataFrame, forest: TreeEnsemble, logistic: LinearModel
                        risk_tier(risk).alias("tier"), "low_percent", "high_percent")
 
 
-# ---- TreeSHAP -------------------------------------------------------------------------------
+# ---- blocks of trees ------------------------------------------------------------------------
 
 
-@dataclass
-class LeafPaths:
-    """Every leaf's path, padded to ``d`` distinct-feature slots.
+def _add_blocks(df: DataFrame, models: Sequence[Callable[[], object]], features: Sequence[str], keep: Sequence[str],
+                results: Sequence[T.StructField], add: Callable) -> DataFrame:
+    """``keep`` and ``results`` columns; ``add(model, x, results so far or None)`` gives the next results.
 
-    For leaf ``l`` and slot ``s``: ``slot_feat[l, s]`` (-1 when unused) and
-    ``z[l, s]``; conditions are ``(group = leaf * slots + slot, feature, threshold,
-    goes_left)``, sorted by group.
+    ``models`` load one block of trees each.  Between two blocks the rows are
+    checkpointed, so the earlier block is finished with and can be dropped.
     """
-
-    value: np.ndarray
-    slot_feat: np.ndarray
-    z: np.ndarray
-    cond_group: np.ndarray       # leaf * slots + slot, sorted
-    cond_feat: np.ndarray
-    cond_thr: np.ndarray
-    cond_left: np.ndarray
-    slots: int
-    n_trees: int
-    base_value: float
-
-    @classmethod
-    def from_arrays(cls, fa: ForestArrays) -> "LeafPaths":
-        leaves = []   # (value, [(feature, threshold, left, ratio)])
-        base = 0.0
-        for root in fa.roots:
-            stack = [(int(root), [])]
-            tree_leaves = []
-            while stack:
-                node, path = stack.pop()
-                f = fa.feat[node]
-                if f < 0:
-                    tree_leaves.append((fa.value[node], fa.cover[node], path))
-                    continue
-                c = fa.cover[node]
-                for child, is_left in ((fa.left[node], True), (fa.right[node], False)):
-                    ratio = fa.cover[child] / c if c > 0 else 0.0
-                    stack.append((int(child), path + [(int(f), fa.thr[node], is_left, ratio)]))
-            total = sum(cv for _, cv, _ in tree_leaves)
-            if total > 0:
-                base += sum(v * cv for v, cv, _ in tree_leaves) / total
-            leaves += [(v, path) for v, _, path in tree_leaves]
-        n_trees = max(len(fa.roots), 1)
-        slots = max([len({p[0] for p in path}) for _, path in leaves] + [1])
-        n = len(leaves)
-        value = np.zeros(n)
-        slot_feat = np.full((n, slots), -1, np.int64)
-        z = np.ones((n, slots))
-        cl, cs, cf, ct, cleft = [], [], [], [], []
-        for li, (v, path) in enumerate(leaves):
-            value[li] = v
-            slot_of: dict[int, int] = {}
-            for f, t, is_left, ratio in path:
-                s = slot_of.setdefault(f, len(slot_of))
-                slot_feat[li, s] = f
-                z[li, s] *= ratio
-                cl.append(li)
-                cs.append(s)
-                cf.append(f)
-                ct.append(t)
-                cleft.append(is_left)
-        group = np.array(cl, np.int64) * slots + np.array(cs, np.int64)
-        order = np.argsort(group, kind="stable")
-        return cls(value, slot_feat, z, group[order], np.array(cf, np.int64)[order],
-                   np.array(ct)[order], np.array(cleft, bool)[order], slots, n_trees,
-                   base / n_trees)
-
-    def pattern_table(self) -> np.ndarray:
-        """Attribution of every leaf to its slots for each of the ``2**slots`` satisfaction patterns.
-
-        ``o`` is binary per slot, so the per-row Shapley integral only depends
-        on which slots the row satisfies: precomputing ``table[leaf, pattern,
-        slot]`` once per model turns per-row work into a lookup.
-        """
-        n_leaves, slots = self.value.size, self.slots
-        bits = (np.arange(2 ** slots)[:, None] >> np.arange(slots)[None, :]) & 1   # (patterns, slots)
-        used = self.slot_feat >= 0
-        nodes, weights = np.polynomial.legendre.leggauss(max(1, (slots + 1) // 2))
-        table = np.zeros((n_leaves, 2 ** slots, slots))
-        for p in range(2 ** slots):
-            o = np.where(used, bits[p][None, :].astype(float), 1.0)               # (leaves, slots)
-            integral = np.zeros((n_leaves, slots))
-            for u, w in zip((nodes + 1) / 2, weights / 2):
-                factor = self.z * (1 - u) + o * u
-                ones = np.ones((n_leaves, 1))
-                prefix = np.cumprod(np.concatenate([ones, factor[:, :-1]], axis=1), axis=1)
-                rev = factor[:, ::-1]
-                suffix = np.cumprod(np.concatenate([ones, rev[:, :-1]], axis=1), axis=1)[:, ::-1]
-                integral += w * prefix * suffix
-            table[:, p, :] = self.value[:, None] * (o - self.z) * integral * used
-        return table
-
-    def attributions(self, x: np.ndarray, n_features: int, table: np.ndarray | None = None,
-                     scatter: np.ndarray | None = None) -> np.ndarray:
-        """SHAP values (rows, n_features) of the mean-over-trees prediction."""
-        scatter = self.scatter(n_features) if scatter is None else scatter
-        if table is None and self.slots > MAX_TABULATED_SLOTS:
-            return self._direct(x, scatter)
-        table = self.pattern_table() if table is None else table
-        rows, n_leaves, slots = x.shape[0], self.value.size, self.slots
-        o = self._satisfied(x)                                              # (leaves, slots, rows)
-        weights = (1 << np.arange(slots))[None, :, None]
-        pattern = (o * weights).sum(axis=1)                                 # (leaves, rows)
-        picked = table[np.arange(n_leaves)[None, :], pattern.T]             # (rows, leaves, slots)
-        return picked.reshape(rows, n_leaves * slots) @ scatter / self.n_trees
-
-    def _satisfied(self, x: np.ndarray) -> np.ndarray:
-        """o[l, s, r]: row r meets every condition of slot s on leaf l's path (unused slots: 1)."""
-        rows, n_leaves, slots = x.shape[0], self.value.size, self.slots
-        xv = np.ascontiguousarray(x.T)[self.cond_feat]
-        le = xv <= self.cond_thr[:, None]
-        meets = np.where(self.cond_left[:, None], le, ~le)
-        groups, starts = np.unique(self.cond_group, return_index=True)
-        o = np.ones((n_leaves * slots, rows), dtype=bool)
-        if groups.size:
-            o[groups] = np.logical_and.reduceat(meets, starts, axis=0)
-        return o.reshape(n_leaves, slots, rows)
-
-    def _direct(self, x: np.ndarray, scatter: np.ndarray) -> np.ndarray:
-        """Deep trees: integrate each row's products directly (Gauss-Legendre, exact)."""
-        rows, n_leaves, slots = x.shape[0], self.value.size, self.slots
-        o = self._satisfied(x).transpose(2, 0, 1).astype(float)            # (rows, leaves, slots)
-        used = self.slot_feat >= 0
-        o = np.where(used[None], o, 1.0)
-        z = self.z[None]
-        nodes, weights = np.polynomial.legendre.leggauss(max(1, (slots + 1) // 2))
-        ones = np.ones((rows, n_leaves, 1))
-        integral = np.zeros((rows, n_leaves, slots))
-        for u, w in zip((nodes + 1) / 2, weights / 2):
-            factor = z * (1 - u) + o * u
-            prefix = np.cumprod(np.concatenate([ones, factor[:, :, :-1]], axis=2), axis=2)
-            rev = factor[:, :, ::-1]
-            suffix = np.cumprod(np.concatenate([ones, rev[:, :, :-1]], axis=2), axis=2)[:, :, ::-1]
-            integral += w * prefix * suffix
-        phi = self.value[None, :, None] * (o - z) * integral * used[None]
-        return phi.reshape(rows, -1) @ scatter / self.n_trees
-
-    def scatter(self, n_features: int) -> np.ndarray:
-        """0/1 matrix from (leaf, slot) to the slot's feature."""
-        flat = self.slot_feat.reshape(-1)
-        out = np.zeros((flat.size, n_features))
-        ok = flat >= 0
-        out[np.arange(flat.size)[ok], flat[ok]] = 1.0
-        return out
-
-
-def forest_attributions(df: DataFrame, forest: TreeEnsemble, features: Sequence[str],
+    names = [f"_x{i}" for i in range(len(features))]
+    rows, shipped = encoded_inputs(df, features, keep), None
+    inputs = [rows.schema[c] for c in names]
+    kept = [rows.schema[c] for c in keep]
+    if len(models) > 1:
+        ensure_checkpoint_dir(df.sparkSession)
+    for i, load in enumerate(models):
+        if shipped is not None:
+            rows = rows.checkpoint()
+            shipped.destroy()
+        shipped = df.sparkSession.sparkContext.broadcast(load())
+        schema = T.StructType([*kept, *(inputs if i + 1 < len(models) else ()), *results])
+        rows = rows.mapInArrow(partial(_add_block, shipped, names, schema.names, [r.name for r in results], add), schema)
+    return rows
+
+
+def _add_block(shipped, names: list[str], out: list[str], results: list[str], add: Callable,
+               batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROW_CHUNK):
+            rows = batch.slice(start, ROW_CHUNK)
+            so_far = [rows.column(c) for c in results] if results[0] in batch.schema.names else None
+            added = dict(zip(results, add(shipped.value, _value_matrix(rows, names), so_far)))
+            yield pa.RecordBatch.from_arrays([added[c] if c in added else rows.column(c) for c in out], names=out)
+
+
+def forest_risk(df: DataFrame, forest: ForestTable, keep: Sequence[str]) -> DataFrame:
+    """``keep`` columns plus ``probability`` (mean over trees) and ``tree_spread``, the trees' standard deviation.
+
+    Each block adds its trees' mean and squared deviations to those of the blocks before.
+    """
+    features = sorted(forest.split_features())
+    models = [partial(forest.arrays, i, features) for i in range(len(forest.blocks))]
+    results = [T.StructField(c, T.DoubleType()) for c in ("probability", "_squares", "_trees")]
+    summed = _add_blocks(df, models, features, keep, results, _add_votes)
+    return summed.select(*keep, "probability", F.sqrt(F.col("_squares") / F.col("_trees")).alias("tree_spread"))
+
+
+def _add_votes(trees: ForestArrays, x: np.ndarray, so_far: list[pa.Array] | None) -> list[pa.Array]:
+    votes = trees.predict_trees(x)
+    n, mean = votes.shape[1], votes.mean(axis=1)
+    squares = ((votes - mean[:, None]) ** 2).sum(axis=1)
+    if so_far is not None:
+        before, before_squares, before_n = (c.to_numpy() for c in so_far)
+        apart, total = mean - before, before_n + n
+        mean = before + apart * n / total
+        squares = before_squares + squares + apart ** 2 * before_n * n / total
+        n = total
+    return [pa.array(mean), pa.array(squares), pa.array(np.broadcast_to(np.float64(n), mean.shape))]
+
+
+def forest_attributions(df: DataFrame, forest: TreeEnsemble | ForestTable, features: Sequence[str],
                         keep: Sequence[str]) -> DataFrame:
     """``keep`` columns plus ``attributions array<double>`` aligned with ``features`` and ``base_value``.
 
+    TreeSHAP values of the mean over trees (``acuity.operators.tree_shap``).
     ``features`` lists every encoded name to report (features the forest never
-    splits on get 0).  Rows are processed in chunks to bound kernel memory.
+    splits on get 0).
     """
     features = list(features)
     missing = forest.split_features() - set(features)
     if missing:
         raise ValueError(f"forest splits on features not listed: {sorted(missing)}")
-    paths = LeafPaths.from_arrays(ForestArrays.from_ensemble(forest, features))
-    inputs = encoded_inputs(df, features, keep)
-    names = [f"_x{i}" for i in range(len(features))]
-    schema = T.StructType([inputs.schema[c] for c in keep] + [
-        T.StructField("attributions", T.ArrayType(T.DoubleType())),
-        T.StructField("base_value", T.DoubleType())])
-    n_features = len(features)
-    tabulate = paths.slots <= MAX_TABULATED_SLOTS
-    shipped = df.sparkSession.sparkContext.broadcast(
-        (paths, paths.pattern_table() if tabulate else None, paths.scatter(n_features)))
-
-    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        paths, table, scatter = shipped.value
-        for batch in batches:
-            x = _value_matrix(batch, names)
-            phi = np.vstack([paths.attributions(x[i:i + ROW_CHUNK], n_features, table, scatter)
-                             for i in range(0, max(x.shape[0], 1), ROW_CHUNK)]) \
-                if x.shape[0] else np.zeros((0, n_features))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in keep]
-                + [_list_array(phi), pa.array(np.full(x.shape[0], paths.base_value))],
-                names=list(keep) + ["attributions", "base_value"])
+    if isinstance(forest, ForestTable):
+        n_trees, loads = forest.n_trees, [partial(forest.arrays, i, features) for i in range(len(forest.blocks))]
+    else:
+        n_trees, loads = len(forest.trees), [partial(ForestArrays.from_ensemble, forest, features)]
+    results = [T.StructField("attributions", T.ArrayType(T.DoubleType())), T.StructField("base_value", T.DoubleType())]
+    return _add_blocks(df, [partial(_leaves, load) for load in loads], features, keep, results,
+                       partial(_add_attributions, max(n_trees, 1)))
+
+
+def _leaves(load: Callable[[], ForestArrays]) -> LeafTable:
+    return LeafTable.from_arrays(load())
+
 
-    return inputs.mapInArrow(explain, schema)
+def _add_attributions(n_trees: int, leaves: LeafTable, x: np.ndarray, so_far: list[pa.Array] | None) -> list[pa.Array]:
+    parts, base = leaves.attributions(x) / n_trees, np.full(x.shape[0], leaves.base / n_trees)
+    if so_far is not None:
+        parts += so_far[0].flatten().to_numpy().reshape(parts.shape)
+        base += so_far[1].to_numpy()
+    return [_list_array(parts), pa.array(base)]

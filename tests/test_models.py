@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from acuity.operators import explain as X
 from acuity.operators import scoring as S
 from acuity.operators import trees as TR
+from acuity.operators.tree_shap import LeafTable
 
 # A made-up three-tree forest for the tests.
 NODES = [
@@ -148,18 +149,70 @@ def test_linear_contributions_add_up(spark):
     assert sorted((r["feature"], r["contribution"]) for r in rows) == [("age", 5.0), ("gender_Male", 0.3)]
 
 
-def test_deep_tree_path_matches_pattern_table(forest):
-    rng = np.random.default_rng(1)
-    fa = TR.ForestArrays.from_ensemble(forest, NAMES)
-    paths = TR.LeafPaths.from_arrays(fa)
-    x = np.column_stack([rng.integers(0, 2, 200), rng.integers(0, 2, 200), rng.integers(0, 2, 200),
-                         rng.uniform(40, 120, 200), rng.uniform(20, 95, 200), rng.uniform(50, 200, 200),
-                         rng.uniform(0.2, 8, 200)]).astype(float)
-    scatter = paths.scatter(len(NAMES))
-    direct = paths._direct(x, scatter)
-    tabulated = paths.attributions(x, len(NAMES), paths.pattern_table(), scatter)
-    assert np.allclose(direct, tabulated, atol=1e-15)
-    assert np.allclose(direct.sum(axis=1) + paths.base_value, fa.predict_trees(x).mean(axis=1), atol=1e-12)
+def _grown(rng, tree, depth, features):
+    """Node rows of a made-up tree with consistent covers."""
+    rows, queue = [], [(0, 0, 1000.0)]
+    numbers = itertools.count(1)
+    while queue:
+        node, level, cover = queue.pop()
+        if level == depth or (level and rng.random() < 0.15):
+            rows.append((tree, node, None, None, None, None, cover, float(rng.random()), level))
+            continue
+        left, right, share = next(numbers), next(numbers), float(rng.uniform(0.05, 0.95))
+        rows.append((tree, node, str(rng.choice(features)), float(rng.normal()), left, right, cover, 0.5, level))
+        queue += [(left, level + 1, cover * share), (right, level + 1, cover * (1 - share))]
+    return rows
+
+
+def test_blocks_of_trees_give_the_whole_forest(spark, scratch):
+    from acuity.sources.tables import SCHEMAS
+
+    rng = np.random.default_rng(5)
+    features = [f"f{i}" for i in range(14)]
+    nodes = [row for tree in (3, 4, 8, 9, 20) for row in _grown(rng, tree, 11 if tree == 8 else 5, features)]
+    spark.createDataFrame(nodes + nodes[:7], SCHEMAS["forest_nodes"]).write.parquet(f"{scratch}/nodes")    # some rows twice
+    table = TR.ForestTable.of(spark.read.parquet(f"{scratch}/nodes"), block_nodes=100)
+    assert len(table.blocks) >= 3 and table.n_trees == 5
+    whole = S.TreeEnsemble.from_table(spark.read.parquet(f"{scratch}/nodes"))
+    # Made-up rows: gaps, and the same key twice.
+    values = rng.normal(size=(1500, len(features)))
+    values[rng.random(values.shape) < 0.05] = np.nan
+    df = spark.createDataFrame([(i // 2, *map(float, v)) for i, v in enumerate(values)],
+                               "k long, " + ", ".join(f"{f} double" for f in features))
+    expected = TR.forest_scores(df, whole, ["k"]).withColumn(
+        "tree_spread", S.array_std_pop(F.col("tree_probabilities"), F.col("probability"))).toPandas()
+    got = TR.forest_risk(df, table, ["k"]).toPandas()
+    assert list(got.k) == list(expected.k)
+    assert np.allclose(got.probability, expected.probability, atol=1e-12)
+    assert np.allclose(got.tree_spread, expected.tree_spread, atol=1e-12)
+    one, many = (TR.forest_attributions(df, forest, features, ["k"]).toPandas() for forest in (whole, table))
+    assert np.allclose(np.stack(one.attributions), np.stack(many.attributions), atol=1e-12)
+    assert np.allclose(many.base_value + np.stack(many.attributions).sum(axis=1), expected.probability, atol=1e-9)
+
+
+def test_long_paths_match_the_recursive_definition():
+    # One made-up tree whose paths test up to nine features, some of them twice.
+    rng = np.random.default_rng(11)
+    features = [f"f{i}" for i in range(9)]
+    tree = {r[1]: r[2:8] for r in _grown(rng, 0, 12, features)}
+    x = rng.normal(size=(3, 9))
+
+    def worth(node, known, row):
+        f, cut, left, right, cover, value = tree[node]
+        if f is None:
+            return value
+        j = features.index(f)
+        if known >> j & 1:
+            return worth(left if row[j] <= cut else right, known, row)
+        return sum(tree[c][4] / cover * worth(c, known, row) for c in (left, right))
+
+    got = LeafTable.from_arrays(TR.ForestArrays.from_ensemble(S.TreeEnsemble((tree,), (0,)), features)).attributions(x)
+    for row, parts in zip(x, got):
+        worths = [worth(0, known, row) for known in range(2 ** 9)]
+        for j in range(9):
+            brute = sum(math.factorial(k.bit_count()) * math.factorial(8 - k.bit_count()) / math.factorial(9)
+                        * (worths[k | 1 << j] - worths[k]) for k in range(2 ** 9) if not k >> j & 1)
+            assert math.isclose(parts[j], brute, abs_tol=1e-12)
 
 
 def test_changed_tables_give_new_scores_in_the_same_session(spark, small, scratch):
