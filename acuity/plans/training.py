@@ -14,10 +14,11 @@ import json
 import logging
 import random
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,9 +32,11 @@ from acuity.operators.ranks import exact_medians
 from acuity.plans.cohort import CALIBRATION, FAIRNESS, calibration_arrays, fairness_rows
 from acuity.plans.features import feature_table
 from acuity.plans.materialize import lasting_output, made_from, made_once, materialize, run_dir
-from acuity.sources.sinks import BatchLog, read_json_document, write_json_document, write_table, write_text
+from acuity.sources.sinks import (BatchLog, read_json_document, read_text, write_json_document, write_table,
+                                  write_text)
 from acuity.sources.tables import read_table
 
+ENCODING = "encoding.json"  # what a saved model learned of its inputs, beside it
 SEARCH_ROWS = 50_000        # stays that the random search fits and judges forests on, at most
 SEARCH_TOGETHER = 6         # settings that enter the ledger of the search at once
 SCORE_SCHEMA = T.StructType([
@@ -102,10 +105,23 @@ def balanced_weights(spark: SparkSession, location: str) -> DataFrame:
 # ---- fitting -------------------------------------------------------------------------------
 
 
-def _fit_logistic(rows: DataFrame) -> tuple[PipelineModel, TM.Encoding]:
-    enc = TM.fit_encoding(rows)
-    n = rows.count()
-    return TM.fit_pipeline(rows, enc, TM.logistic_estimator(float(n), tol=1e-9)), enc
+def _trained(spark: SparkSession, location: str, name: str, estimator: Callable[[int, int], Estimator],
+             settings: object = None) -> tuple[PipelineModel, TM.Encoding]:
+    """A model of the training split and its encoding, fitted and saved once; later calls only load both.
+
+    ``estimator(rows, features)`` gives the learner for a training split of that size.
+    """
+    def fit(path: str) -> None:
+        train = split_table(spark, location).where(F.col("split") == "train").cache()
+        try:
+            enc = TM.fit_encoding(train)
+            TM.fit_pipeline(train, enc, estimator(train.count(), len(enc.names))).save(path)
+            write_text(spark, f"{path}/{ENCODING}", enc.to_json())
+        finally:
+            train.unpersist()
+
+    path = made_once(spark, location, f"models/{name}", fit, settings)
+    return PipelineModel.load(path), TM.Encoding.from_json(read_text(spark, f"{path}/{ENCODING}"))
 
 
 def _coefficients_frame(spark: SparkSession, model: PipelineModel, enc: TM.Encoding) -> DataFrame:
@@ -115,12 +131,7 @@ def _coefficients_frame(spark: SparkSession, model: PipelineModel, enc: TM.Encod
 
 def trained_logistic(spark: SparkSession, location: str) -> tuple[PipelineModel, TM.Encoding]:
     """The logistic model fitted on the training split, saved once and reloaded after, also by other applications."""
-    train = split_table(spark, location).where(F.col("split") == "train").cache()
-    try:
-        path = made_once(spark, location, "models/logistic", lambda path: _fit_logistic(train)[0].save(path))
-        return PipelineModel.load(path), TM.fit_encoding(train)
-    finally:
-        train.unpersist()
+    return _trained(spark, location, "logistic", lambda rows, _: TM.logistic_estimator(float(rows), tol=1e-9))
 
 
 def test_auc(spark: SparkSession, location: str, model: PipelineModel) -> float | None:
@@ -238,14 +249,7 @@ def trained_forest(spark: SparkSession, location: str, params: dict | None = Non
                    name: str = "forest") -> tuple[PipelineModel, TM.Encoding]:
     """A forest fitted on the training split with ``params`` (the published best by default), saved like the logistic model."""
     params = params or P.BEST_FOREST
-    train = split_table(spark, location).where(F.col("split") == "train").cache()
-    try:
-        enc = TM.fit_encoding(train)
-        path = made_once(spark, location, f"models/{name}", lambda path: TM.fit_pipeline(
-            train, enc, TM.forest_estimator(params, len(enc.names))).save(path), settings=params)
-        return PipelineModel.load(path), enc
-    finally:
-        train.unpersist()
+    return _trained(spark, location, name, lambda _, features: TM.forest_estimator(params, features), params)
 
 
 def train_forest(spark: SparkSession, location: str) -> DataFrame:
@@ -350,6 +354,17 @@ def tuned_forest(spark: SparkSession, location: str) -> tuple[PipelineModel, TM.
     return trained_forest(spark, location, _params_of(best), name="tuned-forest")
 
 
+def tuned_forest_nodes(spark: SparkSession, location: str) -> tuple[DataFrame, list[str]]:
+    """The tuned forest's stored node table, trees in order, and its encoded feature names."""
+    forest, enc = tuned_forest(spark, location)
+
+    def export(path: str) -> None:
+        nodes = export_forest(spark, forest.stages[-1], enc.names, run_dir(spark, "scratch", f"trees-{uuid.uuid4().hex}"))
+        write_table(nodes.repartitionByRange("tree_id").sortWithinPartitions("tree_id"), path, mode="errorifexists")
+
+    return spark.read.parquet(made_once(spark, location, "models/tuned-forest-nodes", export)), enc.names
+
+
 # ---- the whole training job ----------------------------------------------------------------
 
 METRICS_SCHEMA = T.StructType([

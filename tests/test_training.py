@@ -157,3 +157,26 @@ def test_a_stopped_search_goes_on_where_it_was(spark, small, monkeypatch):
             p, q = (fold.probability[fold.label == y].round(12).to_numpy() for y in (1, 0))
             aucs.append(((p[:, None] > q).sum() + (p[:, None] == q).sum() / 2) / (len(p) * len(q)))
         assert len(aucs) == 2 and math.isclose(np.mean(aucs), r.cv_auc_mean, rel_tol=1e-9)
+
+
+def test_saved_forest_scores_and_explains_from_its_nodes(spark, small, scratch, monkeypatch):
+    from acuity.operators import trees as TR
+    from acuity.plans.features import feature_table
+
+    params = {"n_estimators": 12, "max_depth": None, "max_features": "log2"}
+    first, learned = training.trained_forest(spark, small, params, name="small-forest")
+    # Loading learns nothing again.
+    monkeypatch.setattr(TM, "fit_encoding", None)
+    model, encoding = training.trained_forest(spark, small, params, name="small-forest")
+    assert encoding == learned and model.uid == first.uid
+    training.export_forest(spark, model.stages[-1], encoding.names, f"{scratch}/trees").write.parquet(f"{scratch}/nodes")
+    forest = TR.ForestTable.of(spark.read.parquet(f"{scratch}/nodes"), block_nodes=60)
+    assert forest.n_trees == 12 and len(forest.blocks) > 1
+    stays = feature_table(spark, small)
+    fitted = {r[0]: r[1] for r in TM.positive_probability(model, stays, [P.KEY]).collect()}
+    scored = TR.forest_risk(stays, forest, [P.KEY, *P.CATEGORICAL, *P.NUMERIC_FEATURES])
+    found = TR.forest_attributions(scored, forest, encoding.names, [P.KEY, "probability"]).collect()
+    assert len(found) == len(fitted) > 0
+    for r in found:
+        assert math.isclose(r["probability"], fitted[r[P.KEY]], abs_tol=1e-9)
+        assert math.isclose(r["base_value"] + sum(r["attributions"]), fitted[r[P.KEY]], abs_tol=1e-9)
