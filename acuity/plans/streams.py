@@ -32,7 +32,7 @@ SCORED = ("request_id long, model_choice string, is_valid boolean, messages arra
 
 def streaming_vitals_rollup(spark: SparkSession, location: str) -> DataFrame:
     """Per-stay vitals maintained from the monitor-reading stream."""
-    source = SP.table_stream(spark, location, "vitalperiodic", files_per_trigger=1)
+    source = SP.table_stream(spark, location, "vitalperiodic")
     return SP.run_vitals_rollup(spark, source, lasting_output(spark, location, "stream-vitals"))
 
 

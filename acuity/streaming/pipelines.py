@@ -14,7 +14,8 @@ stored by the day of that time, and a batch looks up only the days it touches.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +29,20 @@ from acuity.sources.sinks import BatchLog, BucketedTable
 from acuity.sources.tables import SCHEMAS
 
 
+BATCH_BYTES = 1 << 30       # a micro-batch has a fixed cost, so a backlog is cut by size, however many files it has
+
+
 def table_stream(spark: SparkSession, location: str, name: str, files_per_trigger: int | None = None,
                  path: str | None = None) -> DataFrame:
-    """A stream over the Parquet files of one table (a folder, or the single file ``<name>.parquet``)."""
+    """A stream over the Parquet files of one table (a folder, or the single file ``<name>.parquet``).
+
+    A micro-batch takes up to ``BATCH_BYTES`` of files, or ``files_per_trigger`` files when given.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if path is not None:
         return reader.parquet(path)
     base = location.rstrip("/")
@@ -68,6 +77,16 @@ class SeenIds:
         self.log.write(ids.sortWithinPartitions("month", "day"), batch_id, partition_by=["month"])
 
 
+@contextmanager
+def kept(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, computed once for all that a batch does with them."""
+    rows = rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def run_available(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
     """Process everything available now in micro-batches, then stop."""
     q = (stream.writeStream.option("checkpointLocation", checkpoint)
@@ -112,9 +131,9 @@ def run_vitals_rollup(spark: SparkSession, source: DataFrame, root: str) -> Data
                   SCHEMAS["vitalperiodic"]["vitalperiodicid"].dataType)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        fresh = ids.unseen(df)
-        current.merge(fresh, lambda stored: merge_vitals(stored, fresh), str(batch_id))
-        ids.add(fresh, batch_id)
+        with kept(ids.unseen(df)) as fresh:
+            current.merge(fresh, lambda stored: merge_vitals(stored, fresh), str(batch_id))
+            ids.add(fresh, batch_id)
 
     run_available(source, f"{root}/checkpoint", on_batch)
     schema = T.StructType.fromDDL(VITALS)
@@ -149,11 +168,11 @@ def run_request_scoring(spark: SparkSession, source: DataFrame, root: str,
     ids = SeenIds(spark, f"{root}/ids", "request_id", "submitted_at", source.schema["request_id"].dataType)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        fresh = ids.unseen(df)
-        scored.write(score_batch(fresh.drop("day")), batch_id)
-        own = scored.read().where((F.col("batch") == batch_id) & ~F.col("is_valid"))
-        quarantine.write(own.select("request_id", "model_choice", "messages"), batch_id)
-        ids.add(fresh, batch_id)
+        with kept(ids.unseen(df)) as fresh:
+            scored.write(score_batch(fresh.drop("day")), batch_id)
+            own = scored.read().where((F.col("batch") == batch_id) & ~F.col("is_valid"))
+            quarantine.write(own.select("request_id", "model_choice", "messages"), batch_id)
+            ids.add(fresh, batch_id)
 
     run_available(source, f"{root}/checkpoint", on_batch)
     return scored.read().drop("batch")

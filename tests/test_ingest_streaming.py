@@ -120,6 +120,18 @@ def test_vitals_stream_equals_batch_and_resumes(spark, small, scratch, oldest_fi
         pd.testing.assert_frame_equal(pdf, want, check_dtype=False)
 
 
+def test_a_backlog_of_small_files_is_one_batch(spark, small, scratch):
+    from acuity.plans import streams
+    from acuity.plans.materialize import lasting_output
+
+    vitals = spark.read.schema(SCHEMAS["vitalperiodic"]).parquet(f"{small}/vitalperiodic.parquet")
+    vitals.repartition(6).write.parquet(f"{scratch}/vitalperiodic.parquet")
+    got = streams.streaming_vitals_rollup(spark, scratch)
+    root = lasting_output(spark, scratch, "stream-vitals")
+    assert SP.BucketedTable(spark, f"{root}/current", "patientunitstayid").batches == ["0"]
+    assert got.agg({"n_readings": "sum"}).first()[0] == vitals.select("vitalperiodicid").distinct().count()
+
+
 def test_lab_stream_in_any_order(spark, small, scratch):
     lab = spark.read.schema(SCHEMAS["lab"]).parquet(f"{small}/lab.parquet")
     src = _split_files(spark, lab, "labid", f"{scratch}/src", 3)
