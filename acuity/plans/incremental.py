@@ -33,7 +33,7 @@ from acuity.operators import features as FE
 from acuity.plans.materialize import input_state, lasting_output, materialize
 from acuity.sources.sinks import BatchLog, BucketedTable, VersionedTable
 from acuity.sources.tables import CLINICAL_TABLES, SCHEMAS, read_tables
-from acuity.streaming.pipelines import SeenIds, merge_vitals
+from acuity.streaming.pipelines import SeenIds, kept, merge_vitals
 
 KEY = P.KEY
 # A batch that names many stays touches every bucket; more buckets only pay where batches name few.
@@ -117,9 +117,9 @@ class StayState:
         return self._merge("patients", rows.select(*PATIENT.names), batch_id, lambda all_: all_.dropDuplicates([KEY]))
 
     def _readings(self, rows: DataFrame, batch_id: str) -> DataFrame:
-        fresh = self.reading_ids.unseen(rows)
-        self.tables["vitals"].merge(fresh, lambda cur: merge_vitals(cur, fresh), batch_id)
-        self.reading_ids.add(fresh, len(self.absorbed()))
+        with kept(self.reading_ids.unseen(rows)) as fresh:
+            self.tables["vitals"].merge(fresh, lambda cur: merge_vitals(cur, fresh), batch_id)
+            self.reading_ids.add(fresh, len(self.absorbed()))
         return rows     # not only fresh ones: a repeated batch finds its own ids among those seen
 
     def _labs(self, rows: DataFrame, batch_id: str) -> DataFrame:

@@ -107,7 +107,7 @@ def streaming_stay_risk(spark: SparkSession, location: str) -> DataFrame:
     models = digest([fills, files_of("forest_nodes", "logit_coefficients")])
     return run_stay_risk(
         StayState(spark, root), read_tables(spark, location, static),
-        {name: SP.table_stream(spark, location, name, files_per_trigger=1)
+        {name: SP.table_stream(spark, location, name)
          for name in ("vitalperiodic", "lab", "medication")},
         lambda raw: both_models(apply_fills(clean_raw(raw), fills), forest, logistic),
         BucketedTable(spark, f"{root}/risks-{models}", P.KEY, BUCKETS))
