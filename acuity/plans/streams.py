@@ -51,7 +51,7 @@ def streaming_request_scoring(spark: SparkSession, location: str) -> DataFrame:
         checked = checked_requests(spark, location, requests=batch)
         return score_checked(checked, fills, forest, logistic).select(*OUTPUT_COLUMNS)
 
-    source = SP.table_stream(spark, location, "risk_requests", files_per_trigger=1)
+    source = SP.table_stream(spark, location, "risk_requests")
     out = SP.run_request_scoring(spark, source, lasting_output(spark, location, "stream-requests"),
                                  score_batch, T.StructType.fromDDL(SCORED))
     return out.select(*OUTPUT_COLUMNS)
