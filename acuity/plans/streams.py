@@ -38,7 +38,7 @@ def streaming_vitals_rollup(spark: SparkSession, location: str) -> DataFrame:
 
 def streaming_lab_latest(spark: SparkSession, location: str) -> DataFrame:
     """Latest version of each lab result maintained from the lab stream."""
-    source = SP.table_stream(spark, location, "lab", files_per_trigger=1)
+    source = SP.table_stream(spark, location, "lab")
     return SP.run_lab_latest(spark, source, lasting_output(spark, location, "stream-labs"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pandas as pd
@@ -132,6 +133,19 @@ def test_a_backlog_of_small_files_is_one_batch(spark, small, scratch):
     assert got.agg({"n_readings": "sum"}).first()[0] == vitals.select("vitalperiodicid").distinct().count()
 
 
+@pytest.mark.parametrize("query", ["streaming_lab_latest", "streaming_request_scoring", "streaming_stay_risk"])
+def test_many_small_files_arrive_together(spark, small, scratch, query):
+    from acuity.plans import streams
+    from acuity.plans.materialize import lasting_output
+
+    for name, schema in SCHEMAS.items():
+        rows = spark.read.schema(schema).parquet(f"{small}/{name}.parquet")
+        rows.repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    assert getattr(streams, query)(spark, scratch).count() > 0
+    logs = glob.glob(f"{lasting_output(spark, scratch, '')}/**/offsets", recursive=True)
+    assert logs and all(sum(f.isdigit() for f in os.listdir(log)) == 1 for log in logs)
+
+
 def test_lab_stream_in_any_order(spark, small, scratch):
     lab = spark.read.schema(SCHEMAS["lab"]).parquet(f"{small}/lab.parquet")
     src = _split_files(spark, lab, "labid", f"{scratch}/src", 3)
