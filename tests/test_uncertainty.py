@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from acuity.functions import presets as P
+from acuity.operators import imputation
 from acuity.operators import uncertainty as U
 from acuity.operators.daily import first_day
 from acuity.operators.imputation import impute_in_rounds
@@ -121,6 +122,21 @@ def test_imputation_in_rounds_matches_a_direct_solution(spark):
     assert np.allclose(np.array([r[1:4] for r in got]), now, atol=1e-9) and all(r[4] is None for r in got)
 
 
+def test_imputation_deals_its_numbers_over_tasks(spark, monkeypatch):
+    stored, store = [], imputation.materialize
+
+    def kept(df, name):
+        stored.append(store(df, name))
+        return stored[-1]
+
+    monkeypatch.setattr(imputation, "TASK_ROWS", 100)
+    monkeypatch.setattr(imputation, "materialize", kept)
+    df = spark.range(1000).coalesce(1).selectExpr("'text' AS t", "CAST(id AS double) AS a", "IF(id % 5 = 0, NULL, 2.0 * id) AS b")
+    got = imputation.impute_in_rounds(df, ["a", "b"], {"b": 7.0}, rounds=2).collect()
+    assert len(got) == 1000 and all(math.isclose(r.b, min(2 * r.a, 1998), abs_tol=3) for r in got)
+    assert len(stored[0].inputFiles()) == 10 and all("t" not in rows.columns for rows in stored)
+
+
 def test_small_forest_search_summarises_folds_and_marks_the_best(spark, small):
     grid = [{"n_estimators": n, "max_depth": 3, "min_samples_split": 2, "min_samples_leaf": leaf, "max_features": "sqrt"}
             for n, leaf in ((3, 1), (6, 4))]
