@@ -33,7 +33,7 @@ from acuity.operators import features as FE
 from acuity.plans.materialize import input_state, lasting_output, materialize
 from acuity.sources.sinks import BatchLog, BucketedTable, VersionedTable
 from acuity.sources.tables import CLINICAL_TABLES, SCHEMAS, read_tables
-from acuity.streaming.pipelines import SeenIds, kept, merge_vitals
+from acuity.streaming.pipelines import READING, SeenIds, kept, merge_vitals
 
 KEY = P.KEY
 # A batch that names many stays touches every bucket; more buckets only pay where batches name few.
@@ -117,27 +117,29 @@ class StayState:
         return self._merge("patients", rows.select(*PATIENT.names), batch_id, lambda all_: all_.dropDuplicates([KEY]))
 
     def _readings(self, rows: DataFrame, batch_id: str) -> DataFrame:
-        with kept(self.reading_ids.unseen(rows)) as fresh:
+        with kept(self.reading_ids.unseen(rows.select(*READING))) as fresh:
             self.tables["vitals"].merge(fresh, lambda cur: merge_vitals(cur, fresh), batch_id)
             self.reading_ids.add(fresh, len(self.absorbed()))
         return rows     # not only fresh ones: a repeated batch finds its own ids among those seen
 
     def _labs(self, rows: DataFrame, batch_id: str) -> DataFrame:
-        incoming = rows.groupBy("labid").agg(
-            F.max_by(F.struct(*LAB.names), "recorded_at").alias("latest"), F.collect_set(KEY).alias("stays"))
+        incoming = materialize(rows.groupBy("labid").agg(
+            F.max_by(F.struct(*LAB.names), "recorded_at").alias("latest"), F.collect_set(KEY).alias("stays")), "new-labs")
         self._merge("lab_versions", incoming, batch_id, lambda all_: all_.groupBy("labid").agg(
             F.max_by("latest", F.col("latest.recorded_at")).alias("latest"),
             F.array_distinct(F.flatten(F.collect_list("stays"))).alias("stays")))
-        known = rows_of(self.tables["lab_versions"], rows.select("labid").distinct(), *_STATE["lab_versions"])
+        known = rows_of(self.tables["lab_versions"], incoming.select("labid"), *_STATE["lab_versions"])
         values = known.select("labid", "latest", F.explode("stays").alias("stay")).select(
             F.col("stay").alias(KEY), *[F.col(f"latest.{c}") for c in LAB.names if c != KEY], "labid",
             F.col("stay").eqNullSafe(F.col(f"latest.{KEY}")).alias("here"))
+        values = materialize(values, "changed-labs")
         value = F.struct(*[c for c in values.columns if c not in (KEY, "labid")])
         return self._merge("lab_values", values, batch_id, lambda all_: all_.groupBy(KEY, "labid").agg(
             F.max_by(value, "recorded_at").alias("v")).select(KEY, "labid", "v.*"))
 
     def _drugs(self, rows: DataFrame, batch_id: str) -> DataFrame:
-        return self._merge("drug_names", rows.select(*DRUG.names).distinct(), batch_id, lambda all_: all_.distinct())
+        names = materialize(rows.select(*DRUG.names).distinct(), "new-drugs")
+        return self._merge("drug_names", names, batch_id, lambda all_: all_.distinct())
 
     def _scores(self, rows: DataFrame, batch_id: str) -> DataFrame:
         return self._merge("first_score", rows.select(*SCORE.names), batch_id, FE.first_score)

@@ -63,8 +63,9 @@ class SeenIds:
 
     def unseen(self, batch: DataFrame) -> DataFrame:
         """The batch's rows, one per id, without those of earlier batches; column ``day`` is added."""
-        rows = batch.withColumn("day", F.coalesce(F.to_date(self.time), F.lit(_NO_DAY))).dropDuplicates([self.key])
+        rows = batch.withColumn("day", F.coalesce(F.to_date(self.time), F.lit(_NO_DAY)))
         days = [r.day for r in rows.select("day").distinct().collect()]
+        rows = rows.dropDuplicates([self.key])
         months = sorted({day.replace(day=1) for day in days})
         seen = self.log.read().where(F.col("month").isin(months) & F.col("day").isin(days)).select(
             F.col(self.key).alias("seen_id"), F.col("day").alias("seen_day"))
@@ -97,6 +98,10 @@ def run_available(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFr
 
 # ---- vitals ------------------------------------------------------------------------------
 
+# What the rollup needs of a reading; the other columns are not carried through its shuffles.
+READING = ("vitalperiodicid", P.KEY, "recorded_at", "heartrate", "systemicsystolic", "systemicdiastolic")
+
+
 def vitals_partials(readings: DataFrame) -> DataFrame:
     """Per stay: peak heart rate, lowest systolic, diastolic sum and count, reading count."""
     dia = not_nan("systemicdiastolic")
@@ -131,7 +136,7 @@ def run_vitals_rollup(spark: SparkSession, source: DataFrame, root: str) -> Data
                   SCHEMAS["vitalperiodic"]["vitalperiodicid"].dataType)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        with kept(ids.unseen(df)) as fresh:
+        with kept(ids.unseen(df.select(*READING))) as fresh:
             current.merge(fresh, lambda stored: merge_vitals(stored, fresh), str(batch_id))
             ids.add(fresh, batch_id)
 

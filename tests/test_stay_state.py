@@ -77,6 +77,19 @@ def test_state_equals_batch_whatever_the_order(spark, scratch, newest_first):
     assert _plain(state.raw(_static(spark)["patient"].select(P.KEY)).select(*want.columns)) == _plain(want)
 
 
+def test_a_batch_of_labs_is_read_once(spark, scratch):
+    labs, read = _events(spark)["lab"][1], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    state = StayState(spark, f"{scratch}/state", buckets=4)
+    changed = state.absorb("labs", {"lab": labs.mapInArrow(counted, labs.schema)})
+    assert _plain(changed) == [(1,), (2,)] and read.value == 3
+
+
 def test_risk_stream_equals_batch_after_restart(spark, small, scratch):
     tables = read_tables(spark, small)
     names = ("vitalperiodic", "lab", "medication")
