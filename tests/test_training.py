@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from acuity.functions import presets as P
 from acuity.operators import forest_search
@@ -132,6 +133,41 @@ def test_searched_trees_split_like_a_plain_tree(monkeypatch, min_split, min_leaf
     assert np.mean(np.abs(votes / 2 - plain) < 1e-9) > 0.9        # equally good splits may fall differently
 
 
+def test_settings_that_share_trees_vote_as_if_grown_alone():
+    draw = np.random.default_rng(5)
+    x, held = (draw.integers(0, 120, (n, 1)).astype(np.uint8) for n in (900, 200))
+    y = (x[:, 0] % 40 + draw.normal(0, 15, 900) > 30).astype(int)
+    fold = forest_search.Fold(x, y, held, np.arange(200), np.zeros(200, int))
+    draws = np.array([np.bincount(draw.integers(0, 900, 900), minlength=900) for _ in range(5)])
+    settings = [(5, None, 2), (3, 4, 2), (5, 2, 30), (2, None, 60), (4, 6, 10)]
+    together = forest_search.shared_votes(fold, draws, 1, 2, settings, draw)
+    for votes, (trees, depth, split) in zip(together, settings):
+        alone = forest_search.grow_and_vote(fold, draws[:trees], 1, depth, split, 2, draw)
+        assert np.allclose(votes, alone) and votes.std() > 0
+
+
+def test_every_training_stay_takes_part_in_the_search(spark):
+    n = 50_100
+    stays = spark.range(n).select(
+        F.col("id").alias(P.KEY), (F.col("id") % 7 == 0).cast("int").alias(P.LABEL), (F.col("id") % 2).cast("int").alias("fold"),
+        *[F.lit("a").alias(c) for c in P.CATEGORICAL], *[(F.col("id") % (i + 2)).cast("double").alias(c)
+                                                         for i, c in enumerate(P.NUMERIC_FEATURES)])
+    setting = {"n_estimators": 2, "max_depth": 3, "min_samples_split": 2, "min_samples_leaf": 1, "max_features": "sqrt"}
+    scored = training.held_out_scores(spark, training.search_folds(stays, 2), {0: setting})
+    assert scored.agg(F.count_distinct("key"), F.count("*")).first()[:] == (n, n)
+
+
+def test_folds_too_large_for_a_task_are_scored_too(spark, small, monkeypatch):
+    grid = [{"n_estimators": 8, "max_depth": depth, "min_samples_split": 2, "min_samples_leaf": 4, "max_features": "sqrt"}
+            for depth in (2, 5)]
+    usual = training.search_scores(spark, small, grid, 2).toPandas()
+    monkeypatch.setattr(training, "FOLD_ROWS", 10)
+    large = training.search_scores(spark, small, grid, 2, together=2).toPandas()
+    both = usual.merge(large, on=["candidate", "fold", "key", "label"])
+    assert len(both) == len(usual) == len(large) and large.probability.between(0, 1).all()
+    assert np.corrcoef(both.probability_x, both.probability_y)[0, 1] > 0.5
+
+
 def test_a_stopped_search_goes_on_where_it_was(spark, small, monkeypatch):
     grid = [{"n_estimators": n, "max_depth": 3, "min_samples_split": 2, "min_samples_leaf": 1, "max_features": "log2"}
             for n in (3, 5, 7)]
